@@ -13,6 +13,7 @@ from pricelens.operators.filters import (
 )
 from pricelens.operators.headers import drop_header, split_header
 from pricelens.operators.observe import log_rows, preview, preview_rows, tap
+from pricelens.operators.once import compute_once
 from pricelens.operators.projections import (
     extract_field,
     format_pairs,
@@ -24,6 +25,7 @@ from pricelens.operators.projections import (
 __all__ = [
     "BUDGET_CEILING",
     "BUDGET_MAKES",
+    "compute_once",
     "count_by_value",
     "drop_header",
     "extract_field",

@@ -20,6 +20,7 @@ from pricelens.functions import (
     split_fields,
     ticker_of_file,
 )
+from pricelens.operators.once import compute_once
 
 # Reasons given to ad lines, in the order they are tested.
 AD_REASONS = ("blank", "header", "no_price", "bad_price", "ok")
@@ -39,7 +40,7 @@ def classify_ad_lines(lines: DataFrame, header: str = CAR_HEADER) -> DataFrame:
     """
     value = F.col("value")
     price_text = field(value, 1)
-    return (
+    classified = (
         lines.withColumn("car", field(value, 0))
         .withColumn("price_text", price_text)
         .withColumn("price", finite_decimal(F.col("price_text")))
@@ -52,6 +53,7 @@ def classify_ad_lines(lines: DataFrame, header: str = CAR_HEADER) -> DataFrame:
             .otherwise(F.lit("ok")),
         )
     )
+    return compute_once(classified)
 
 
 def classify_quote_lines(lines: DataFrame, header: str = QUOTE_HEADER) -> DataFrame:
@@ -82,7 +84,7 @@ def classify_quote_lines(lines: DataFrame, header: str = QUOTE_HEADER) -> DataFr
         .when(~numbers_ok, F.lit("bad_number"))
         .otherwise(F.lit("ok"))
     )
-    return typed.withColumn("reason", reason).drop("_parts")
+    return compute_once(typed.withColumn("reason", reason).drop("_parts"))
 
 
 def valid_quotes(lines: DataFrame, header: str = QUOTE_HEADER) -> DataFrame:
