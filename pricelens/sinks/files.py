@@ -52,7 +52,17 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
 
 
 def replace_file(spark: SparkSession, source: str, target: str) -> None:
-    """Move ``source`` onto ``target``, replacing a file already there."""
+    """Move ``source`` onto ``target``, replacing a file already there.
+
+    ``source`` must lie in a staging folder of this run: on checksummed
+    file systems its hidden ``.crc`` companion there is dropped first, so
+    the target arrives alone."""
+    fs, src_path = _fs_and_path(spark, source)
+    crc = _jvm(spark).org.apache.hadoop.fs.Path(
+        src_path.getParent(), "." + src_path.getName() + ".crc"
+    )
+    if fs.exists(crc):
+        fs.delete(crc, False)
     jvm = _jvm(spark)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     src = jvm.org.apache.hadoop.fs.Path(source)
