@@ -45,13 +45,18 @@ def preview(
     return shown
 
 
-def _log_partition(rows) -> None:
+def _log_batches(batches):
     logger = logging.getLogger("pricelens.results")
-    for row in rows:
-        logger.info("%s", row[0])
+    for batch in batches:
+        for text in batch.column(0).to_pylist():
+            logger.info("%s", text)
+    return iter(())
 
 
 def log_rows(df: DataFrame) -> None:
-    """Log every row's first column on the executors, where the rows are;
-    nothing is gathered on the driver."""
-    df.foreachPartition(_log_partition)
+    """Log every row's first column (as text, logger ``pricelens.results``,
+    level INFO) on the executors, where the rows are; nothing is gathered
+    on the driver.  Runs as a DataFrame action, so observations on ``df``
+    are reported when it finishes."""
+    first = df.select(df[df.columns[0]].cast("string").alias("value"))
+    first.mapInArrow(_log_batches, "value STRING").write.format("noop").mode("overwrite").save()
