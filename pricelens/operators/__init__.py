@@ -1,7 +1,7 @@
 """Operators: DataFrame -> DataFrame steps that the jobs are composed of."""
 
 from pricelens.operators.aggregates import count_by_value, frequency_lines, mean_by_key
-from pricelens.operators.deliveries import latest_delivery, latest_per_key
+from pricelens.operators.deliveries import distinct_lines, latest_delivery, latest_per_key
 from pricelens.operators.filters import (
     BUDGET_CEILING,
     BUDGET_MAKES,
@@ -27,6 +27,7 @@ __all__ = [
     "BUDGET_MAKES",
     "compute_once",
     "count_by_value",
+    "distinct_lines",
     "drop_header",
     "extract_field",
     "format_pairs",

@@ -18,21 +18,37 @@ def latest_delivery(
     lines: DataFrame,
     file: str = "file",
     landed_at: str = "landed_at",
-    line_no: str = "line_no",
     dedupe: bool = True,
 ) -> DataFrame:
     """Rows of each file's latest delivery; with ``dedupe`` identical copies
-    (same file, line and landing time) collapse to one.
+    (a delivery listed twice) collapse to one.
 
     The latest landing time per file is a small aggregate (one row per
-    file) joined back with a left-semi join: adaptive execution broadcasts
-    it when its measured size allows and otherwise shuffles with skew-split
-    partitions, so a huge file does not land in one task.  The copies are
-    dropped by a partial + final aggregate on the line's identity.
+    file) joined back with a left-semi join: it is broadcast when its
+    estimated or, under adaptive execution, measured size is below the
+    broadcast threshold, and otherwise both sides shuffle with skewed
+    partitions split, so a huge file does not land in one task.
+
+    Copies are whole-row duplicates, so ``dedupe`` is a ``distinct``: a
+    hash aggregate keyed by the row that combines copies map-side.  Select
+    the columns a job needs before deduplicating (see ``distinct_lines``)
+    to keep that shuffle small.
     """
     newest = lines.groupBy(file).agg(F.max(landed_at).alias(landed_at))
-    current = lines.join(newest, [file, landed_at], "left_semi")
-    return current.dropDuplicates([file, line_no, landed_at]) if dedupe else current
+    current = lines.join(newest, [file, landed_at], "left_semi").select(*lines.columns)
+    return current.distinct() if dedupe else current
+
+
+def distinct_lines(
+    rows: DataFrame, columns: Sequence[str], identity: Sequence[str] = ("file", "line_no", "landed_at")
+) -> DataFrame:
+    """One row per line identity, keeping ``columns`` derived from the line.
+
+    Rows equal in ``identity`` are copies of one line, so their derived
+    columns are equal too and grouping by identity plus columns drops the
+    copies without carrying the raw line through the shuffle."""
+    keep = list(identity) + [c for c in columns if c not in identity]
+    return rows.select(*keep).distinct()
 
 
 def latest_per_key(

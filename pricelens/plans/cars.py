@@ -14,11 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.functions import CAR_HEADER, is_data_line
+from pricelens.functions import CAR_HEADER, field, is_data_line, require
 from pricelens.operators import (
     BUDGET_CEILING,
     BUDGET_MAKES,
     count_by_value,
+    distinct_lines,
     drop_header,
     extract_field,
     keep_keys,
@@ -150,23 +151,22 @@ def ad_file_summary(lines: DataFrame, header: str = CAR_HEADER) -> DataFrame:
 def ad_latest_delivery(lines: DataFrame) -> DataFrame:
     """Current content of every ad file: the lines of its latest delivery,
     identical copies collapsed; earlier deliveries leave nothing."""
-    current = latest_delivery(lines)
-    return current.select("file", "line_no", "value", "landed_at", "source")
+    return latest_delivery(lines.select("file", "line_no", "value", "landed_at", "source"))
 
 
 def car_avg_price_latest(lines: DataFrame, header: str = CAR_HEADER) -> DataFrame:
     """Mean and number of readable prices per make over the current content
     of each file (re-deliveries and listed-twice copies count once)."""
-    listings, _ = ad_ingest(latest_delivery(lines), header)
-    return listings.groupBy("car").agg(
-        F.avg("price").alias("avg_price"), F.count(F.lit(1)).alias("n")
-    )
+    listings, _ = ad_ingest(latest_delivery(lines, dedupe=False), header)
+    priced = distinct_lines(listings, ["car", "price"])
+    return priced.groupBy("car").agg(F.avg("price").alias("avg_price"), F.count(F.lit(1)).alias("n"))
 
 
 def car_listing_counts_latest(lines: DataFrame, header: str = CAR_HEADER) -> DataFrame:
     """Ad lines per make over the current content of each file."""
-    counts, _ = car_listing_counts(latest_delivery(lines), header)
-    return counts
+    current = latest_delivery(lines, dedupe=False).where(is_data_line("value", header))
+    makes = current.withColumn("car", require(field("value", 0), F.col("value"), "no field 0"))
+    return count_by_value(distinct_lines(makes, ["car"]).select("car"), "car")
 
 
 # ---- reference SQL (DuckDB dialect) for tests --------------------------------
