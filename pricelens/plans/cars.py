@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions import CAR_HEADER, field, is_data_line, require
@@ -154,6 +154,33 @@ def ad_latest_delivery(lines: DataFrame) -> DataFrame:
     return latest_delivery(lines.select("file", "line_no", "value", "landed_at", "source"))
 
 
+def ad_price_corrections(lines: DataFrame) -> DataFrame:
+    """Lines of re-delivered ad files whose text changed between the
+    previous and the latest delivery of the file (same line number).
+
+    Deliveries are ranked per file on the small table of distinct
+    (file, landed_at) pairs.  One join tags the lines of each file's two
+    newest deliveries with their rank, and one aggregate per
+    (file, line_no) puts the two versions of a line side by side; copies
+    of a delivery carry the same text, so taking the maximum keeps it."""
+    rows = lines.select("file", "line_no", "landed_at", "value")
+    deliveries = rows.select("file", "landed_at").distinct()
+    newest_first = Window.partitionBy("file").orderBy(F.col("landed_at").desc())
+    ranked = deliveries.withColumn("rank", F.row_number().over(newest_first)).where(F.col("rank") <= 2)
+    tagged = rows.join(ranked, ["file", "landed_at"])
+
+    def of(rank: int, column: str):
+        return F.max(F.when(F.col("rank") == rank, F.col(column)))
+
+    versions = tagged.groupBy("file", "line_no").agg(
+        of(2, "landed_at").alias("previous_landed_at"),
+        of(1, "landed_at").alias("landed_at"),
+        of(2, "value").alias("previous_value"),
+        of(1, "value").alias("value"),
+    )
+    return versions.where(F.col("value") != F.col("previous_value"))
+
+
 def car_avg_price_latest(lines: DataFrame, header: str = CAR_HEADER) -> DataFrame:
     """Mean and number of readable prices per make over the current content
     of each file (re-deliveries and listed-twice copies count once)."""
@@ -220,6 +247,24 @@ CAR_AVG_PRICE_LATEST_SQL = (
     f"{_LATEST} SELECT car, avg(price) AS avg_price, count(*) AS n FROM ad_classified "
     "WHERE reason = 'ok' GROUP BY car"
 )
+AD_PRICE_CORRECTIONS_SQL = """
+WITH deliveries AS (SELECT DISTINCT file, landed_at FROM ad_lines),
+ranked AS (
+  SELECT file, landed_at, row_number() OVER (PARTITION BY file ORDER BY landed_at DESC) AS rank
+  FROM deliveries
+),
+latest AS (
+  SELECT DISTINCT a.file, a.line_no, a.landed_at, a.value
+  FROM ad_lines a JOIN ranked r ON a.file = r.file AND a.landed_at = r.landed_at WHERE r.rank = 1
+),
+previous AS (
+  SELECT DISTINCT a.file, a.line_no, a.landed_at, a.value
+  FROM ad_lines a JOIN ranked r ON a.file = r.file AND a.landed_at = r.landed_at WHERE r.rank = 2
+)
+SELECT l.file, l.line_no, p.landed_at AS previous_landed_at, l.landed_at,
+       p.value AS previous_value, l.value
+FROM latest l JOIN previous p ON l.file = p.file AND l.line_no = p.line_no
+WHERE l.value <> p.value"""
 CAR_LISTING_COUNTS_LATEST_SQL = (
     f"{_LATEST} SELECT car, count(*) AS n FROM ad_classified WHERE {_DATA} GROUP BY car"
 )

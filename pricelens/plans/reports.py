@@ -74,15 +74,10 @@ def run_car_listing_counts_latest(spark, input_path, output_prefix, fmt="parquet
     return write_delimited(counts, output_prefix, ["car", "n"])
 
 
-def run_car_budget_listings(spark, input_path, output_dir=None, fmt="text", emit=print) -> None:
-    """Budget listings of four makes; printed (``emit``) or written to a
-    folder.  Fails on an unreadable price of those makes."""
-    kept = cars.car_budget_listings(load_lines(spark, input_path, fmt))
-    if output_dir:
-        write_lines(kept, output_dir)
-    else:
-        for row in kept.toLocalIterator():
-            emit(row.value)
+def run_car_budget_listings(spark, input_path, output_dir, fmt="text") -> str:
+    """Budget listings of four makes, written unchanged as text lines to a
+    folder in parallel.  Fails on an unreadable price of those makes."""
+    return write_lines(cars.car_budget_listings(load_lines(spark, input_path, fmt)), output_dir)
 
 
 def run_car_budget_listings_valid(spark, input_path, output_dir, fmt="text") -> str:

@@ -133,6 +133,41 @@ def ticker_monthly_avg_close(lines: DataFrame, header: str = QUOTE_HEADER) -> Da
     )
 
 
+def ticker_monthly_ohlc(lines: DataFrame, header: str = QUOTE_HEADER) -> DataFrame:
+    """Monthly candles per ticker over the corrected quotes: the open of the
+    month's first trading day, the highest high, the lowest low, the close
+    of its last trading day, and the number of trading days.
+
+    One aggregate keyed by (ticker, month); first and last days are picked
+    with ``min_by`` / ``max_by`` on the date, combined map-side."""
+    days = latest_quotes(valid_quotes(lines, header))
+    return days.groupBy("ticker", F.date_format("trade_date", "yyyy-MM").alias("month")).agg(
+        F.min_by("open", "trade_date").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "trade_date").alias("close"),
+        F.count(F.lit(1)).alias("n_days"),
+    )
+
+
+def ticker_quote_flags(lines: DataFrame, header: str = QUOTE_HEADER) -> DataFrame:
+    """Per ticker, over the corrected quotes: trading days, days with High
+    below Low, days whose Close lies outside [Low, High], and days with zero
+    volume -- the usual signs of a bad quote feed."""
+    days = latest_quotes(valid_quotes(lines, header))
+
+    def n(cond):
+        return F.count(F.when(cond, F.lit(1)))
+
+    high, low, close = F.col("high"), F.col("low"), F.col("close")
+    return days.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        n(high < low).alias("n_high_below_low"),
+        n((close > high) | (close < low)).alias("n_close_outside"),
+        n(F.col("volume") == 0).alias("n_zero_volume"),
+    )
+
+
 def duplicate_trade_dates(lines: DataFrame, header: str = QUOTE_HEADER) -> DataFrame:
     """Dates that occur on more than one data line of one delivery (file at
     one landing time), with their number of lines."""
@@ -195,6 +230,17 @@ STOCK_MONTHLY_AVG_CLOSE_2020_SQL = (
     f"WITH {_MONTH_CLOSE} SELECT month, avg(close) AS avg_price FROM month_close "
     "WHERE starts_with(value, '2020') AND month IS NOT NULL AND close IS NOT NULL GROUP BY month"
 )
+TICKER_MONTHLY_OHLC_SQL = (
+    f"WITH {QUOTE_LATEST_SQL} SELECT ticker, strftime(trade_date, '%Y-%m') AS month, "
+    "arg_min(open, trade_date) AS open, max(high) AS high, min(low) AS low, "
+    "arg_max(close, trade_date) AS close, count(*) AS n_days FROM quote_latest GROUP BY ALL"
+)
+TICKER_QUOTE_FLAGS_SQL = (
+    f"WITH {QUOTE_LATEST_SQL} SELECT ticker, count(*) AS n_days, "
+    "count(*) FILTER (WHERE high < low) AS n_high_below_low, "
+    "count(*) FILTER (WHERE close > high OR close < low) AS n_close_outside, "
+    "count(*) FILTER (WHERE volume = 0) AS n_zero_volume FROM quote_latest GROUP BY ticker"
+)
 STOCK_ROWS_PER_DATE_SQL = (
     f"SELECT {field_sql('value', 0)} AS trade_date, count(*) AS n FROM quote_lines "
     f"WHERE {_QUOTE_DATA} GROUP BY 1"

@@ -115,6 +115,10 @@ def ad_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cars.ad_file_summary(_ads(spark, tables_dir))
 
 
+def ad_price_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cars.ad_price_corrections(_ads(spark, tables_dir))
+
+
 def extract_field(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract_field_op(drop_header(_ads(spark, tables_dir)), 0, "car")
 
@@ -177,6 +181,14 @@ def ticker_monthly_avg_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stocks.ticker_monthly_avg_close(_quotes(spark, tables_dir))
 
 
+def ticker_monthly_ohlc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stocks.ticker_monthly_ohlc(_quotes(spark, tables_dir))
+
+
+def ticker_quote_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stocks.ticker_quote_flags(_quotes(spark, tables_dir))
+
+
 def parse_month_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_month_value_op(drop_header(_quotes(spark, tables_dir), QUOTE_HEADER))
 

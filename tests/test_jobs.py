@@ -128,3 +128,35 @@ def test_pair_frequencies(spark, lines):
     assert got == [(1, "4200", 2), (1, "4200.0", 1), (1, "9100.25", 1), (2, "1", 2)]
     means = {r.car: r.avg_price for r in pairs.pair_mean_by_key(lines(PAIRS)).collect()}
     assert means == {"Opel": (4200 + 9100.25) / 2, "Fiat": 4200.0, "Seat": 4200.0}
+
+
+def test_ticker_candles_and_flags(spark):
+    rows = [
+        ("quotes/ABC/2020.csv", 1, "2020-03-03,5,9,4,8,8,0", "2021-01-01 00:00:00"),
+        ("quotes/ABC/2020.csv", 2, "2020-03-02,3,4,6,5,5,10", "2021-01-01 00:00:00"),
+        ("quotes/ABC/2020.csv", 3, "2020-03-31,7,20,1,9,9,10", "2021-01-01 00:00:00"),
+        ("quotes/ABC/2020.csv", 3, "2020-03-31,7,20,1,11,11,10", "2021-02-01 00:00:00"),
+    ]
+    df = spark.createDataFrame(rows, "file STRING, line_no BIGINT, value STRING, landed_at STRING")
+    df = df.selectExpr("file", "line_no", "value", "to_timestamp_ntz(landed_at) AS landed_at")
+    (candle,) = stocks.ticker_monthly_ohlc(df).collect()
+    assert tuple(candle) == ("ABC", "2020-03", 3.0, 20.0, 1.0, 11.0, 3)
+    (flags,) = stocks.ticker_quote_flags(df).collect()
+    assert tuple(flags) == ("ABC", 3, 1, 1, 1)
+
+
+def test_ad_price_corrections(spark):
+    rows = [
+        ("ads/a.csv", 1, "Ford,100", "2021-01-01 00:00:00"),
+        ("ads/a.csv", 2, "Kia,5", "2021-01-01 00:00:00"),
+        ("ads/a.csv", 1, "Ford,150", "2021-02-01 00:00:00"),
+        ("ads/a.csv", 2, "Kia,5", "2021-02-01 00:00:00"),
+        ("ads/a.csv", 1, "Ford,160", "2021-03-01 00:00:00"),
+        ("ads/a.csv", 2, "Kia,5", "2021-03-01 00:00:00"),
+        ("ads/a.csv", 2, "Kia,5", "2021-03-01 00:00:00"),
+        ("ads/b.csv", 1, "Ford,1", "2021-01-01 00:00:00"),
+    ]
+    df = spark.createDataFrame(rows, "file STRING, line_no BIGINT, value STRING, landed_at STRING")
+    df = df.selectExpr("file", "line_no", "value", "to_timestamp_ntz(landed_at) AS landed_at")
+    got = [(r.file, r.line_no, r.previous_value, r.value) for r in cars.ad_price_corrections(df).collect()]
+    assert got == [("ads/a.csv", 1, "Ford,150", "Ford,160")]

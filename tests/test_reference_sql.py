@@ -46,6 +46,9 @@ CASES = {
     "drop_header": (tq.drop_header_query, tq.DROP_HEADER_SQL),
     "split_header": (tq.split_header_query, tq.SPLIT_HEADER_SQL),
     "keep_keys": (tq.keep_keys_query, tq.KEEP_KEYS_SQL),
+    "ticker_monthly_ohlc": (tq.ticker_monthly_ohlc, stocks.TICKER_MONTHLY_OHLC_SQL),
+    "ticker_quote_flags": (tq.ticker_quote_flags, stocks.TICKER_QUOTE_FLAGS_SQL),
+    "ad_price_corrections": (tq.ad_price_corrections, cars.AD_PRICE_CORRECTIONS_SQL),
 }
 
 
