@@ -17,11 +17,25 @@ def _keys(key: str | Sequence[str]) -> list[str]:
 
 
 def mean_by_key(
-    df: DataFrame, key: str | Sequence[str], value: str, name: str = "avg_price"
+    df: DataFrame,
+    key: str | Sequence[str],
+    value: str,
+    name: str = "avg_price",
+    exact_scale: int | None = None,
 ) -> DataFrame:
     """Unweighted mean of ``value`` per key; NULL values are skipped, NaN
-    makes the mean NaN, duplicates and zeros count."""
-    return df.groupBy(*_keys(key)).agg(F.avg(value).alias(name))
+    makes the mean NaN, duplicates and zeros count.
+
+    With ``exact_scale=s`` the values are summed exactly as
+    ``DECIMAL(18, s)`` (rounded to ``s`` decimals first) and the sum is
+    divided by the count as a double, so the mean does not depend on the
+    order in which partial sums meet.  NaN and infinities cannot be held
+    as decimals, so keep the default for inputs that may contain them.
+    """
+    if exact_scale is None:
+        return df.groupBy(*_keys(key)).agg(F.avg(value).alias(name))
+    exact = F.sum(F.col(value).cast(f"decimal(18,{int(exact_scale)})")).cast("double")
+    return df.groupBy(*_keys(key)).agg((exact / F.count(value)).alias(name))
 
 
 def count_by_value(df: DataFrame, column: str | Sequence[str], name: str = "n") -> DataFrame:

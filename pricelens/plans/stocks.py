@@ -35,11 +35,17 @@ OPEN_CEILING = BUDGET_CEILING
 QUOTE_COLUMNS = ("ticker", "trade_date", "open", "high", "low", "close", "adj_close", "volume")
 
 
-def stock_monthly_avg_close(lines: DataFrame, header: str = QUOTE_HEADER) -> DataFrame:
+def stock_monthly_avg_close(
+    lines: DataFrame, header: str = QUOTE_HEADER, year: str | None = None
+) -> DataFrame:
     """Mean close per month number, years and files pooled, as the original
     job does: a data line without a month or a numeric close (NaN and
-    Infinity count as numbers) fails the job."""
-    return mean_by_key(parse_month_value(drop_header(lines, header)), "month", "close_price")
+    Infinity count as numbers) fails the job.  With ``year`` only lines
+    starting with that text are read."""
+    data = drop_header(lines, header)
+    if year is not None:
+        data = data.where(F.col("value").startswith(year))
+    return mean_by_key(parse_month_value(data), "month", "close_price")
 
 
 def month_close(lines: DataFrame, header: str = QUOTE_HEADER) -> DataFrame:

@@ -79,6 +79,8 @@ def test_ad_validation_jobs(spark):
 def test_stock_monthly_avg_close(lines):
     got = {r.month: r.avg_price for r in stocks.stock_monthly_avg_close(lines(STOCK)).collect()}
     assert got == {"03": 22.0, "04": 25.0}
+    got = {r.month: r.avg_price for r in stocks.stock_monthly_avg_close(lines(STOCK), year="2020").collect()}
+    assert got == {"03": 13.0, "04": 25.0}
     means, left_out = stocks.stock_monthly_avg_close_valid(lines(STOCK + ["2020-05-01,1,1,1"]), year="2020")
     assert {r.month: r.avg_price for r in means.collect()} == {"03": 13.0, "04": 25.0}
     assert [r.reason for r in left_out.collect()] == ["no_close"]

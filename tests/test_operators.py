@@ -181,3 +181,9 @@ def test_latest_per_key(spark):
     df = spark.createDataFrame(rows, "t STRING, d STRING, landed_at INT, line_no INT, close DOUBLE")
     got = sorted((r.t, r.d, r.close) for r in latest_per_key(df, ["t", "d"]).collect())
     assert got == [("A", "d1", 3.0), ("B", "d1", 9.0)]
+
+
+def test_mean_by_key_exact_scale(spark):
+    df = spark.createDataFrame([("a", 0.1), ("a", 0.2), ("a", 0.3), ("b", None)], "k STRING, v DOUBLE")
+    got = {r.k: r.m for r in mean_by_key(df, "k", "v", "m", exact_scale=2).collect()}
+    assert got == {"a": 0.6 / 3, "b": None}  # exact sum 0.60, then a double division
