@@ -7,7 +7,6 @@ once, keyed by ``list_id`` where the answer is per list.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pricelens.functions import as_column, field, finite_decimal, require
 from pricelens.operators import count_by_value, frequency_lines, mean_by_key

@@ -21,7 +21,7 @@ from pricelens.operators import log_rows, preview, tap
 from pricelens.plans import cars, pairs, stocks
 from pricelens.plans.tables import update_latest_delivery_table, upsert_quote_lines
 from pricelens.sinks import write_delimited, write_lines, write_table
-from pricelens.sources import LINES_SCHEMA, read_lines
+from pricelens.sources import read_lines
 
 log = logging.getLogger(__name__)
 
@@ -175,4 +175,3 @@ def run_preview(spark, input_path, n=20, fmt="text", emit: Callable[[str], objec
     return preview(drop_header(load_lines(spark, input_path, fmt)), n, emit)
 
 
-__all__ = [name for name in dir() if name.startswith("run_")] + ["load_lines", "LINES_SCHEMA"]

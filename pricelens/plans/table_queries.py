@@ -13,7 +13,6 @@ run) use a fresh folder under the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricelens.functions import QUOTE_HEADER
 from pricelens.operators import (
