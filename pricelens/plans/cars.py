@@ -101,14 +101,15 @@ def ad_ingest(lines: DataFrame, header: str = CAR_HEADER) -> tuple[DataFrame, Da
 def car_avg_price_valid(lines: DataFrame, header: str = CAR_HEADER) -> DataFrame:
     """Mean price per make over lines with a readable price (finite decimal);
     unreadable lines are left to the quarantine of ``ad_ingest``."""
-    listings, _ = ad_ingest(lines, header)
-    return mean_by_key(listings, "car", "price", "avg_price")
+    valid = classify_ad_lines(lines, header, ["car", "price", "reason"]).where(F.col("reason") == "ok")
+    return mean_by_key(valid, "car", "price", "avg_price")
 
 
 def car_make_summary(lines: DataFrame, header: str = CAR_HEADER) -> DataFrame:
     """Per make, in one aggregate: data lines, lines with a readable price
     and the mean of those prices (NULL when there are none)."""
-    data = classify_ad_lines(lines, header).where(is_data_line("value", header))
+    classified = classify_ad_lines(lines, header, ["car", "price", "reason"])
+    data = classified.where(~F.col("reason").isin("blank", "header"))
     return data.groupBy("car").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count("price").alias("n_priced"),
@@ -119,13 +120,13 @@ def car_make_summary(lines: DataFrame, header: str = CAR_HEADER) -> DataFrame:
 def ad_reject_counts(lines: DataFrame, header: str = CAR_HEADER) -> DataFrame:
     """Number of ad lines per validation outcome (``blank``, ``header``,
     ``no_price``, ``bad_price``, ``ok``)."""
-    return count_by_value(classify_ad_lines(lines, header).select("reason"), "reason")
+    return count_by_value(classify_ad_lines(lines, header, ["reason"]), "reason")
 
 
 def ad_price_token_frequency(lines: DataFrame, header: str = CAR_HEADER) -> DataFrame:
     """How often each raw price text (field 1, unchanged) occurs on data
     lines; lines without field 1 are skipped."""
-    data = classify_ad_lines(drop_header(lines, header), header)
+    data = classify_ad_lines(drop_header(lines, header), header, ["price_text"])
     tokens = data.where(F.col("price_text").isNotNull()).select(F.col("price_text").alias("token"))
     return count_by_value(tokens, "token")
 
@@ -133,7 +134,7 @@ def ad_price_token_frequency(lines: DataFrame, header: str = CAR_HEADER) -> Data
 def ad_file_summary(lines: DataFrame, header: str = CAR_HEADER) -> DataFrame:
     """Per delivery (file, landed_at): lines, blank lines, header lines,
     data lines and data lines with a readable price."""
-    classified = classify_ad_lines(lines, header)
+    classified = classify_ad_lines(lines, header, ["file", "landed_at", "reason"])
     reason = F.col("reason")
 
     def n(cond):
@@ -184,8 +185,9 @@ def ad_price_corrections(lines: DataFrame) -> DataFrame:
 def car_avg_price_latest(lines: DataFrame, header: str = CAR_HEADER) -> DataFrame:
     """Mean and number of readable prices per make over the current content
     of each file (re-deliveries and listed-twice copies count once)."""
-    listings, _ = ad_ingest(latest_delivery(lines, dedupe=False), header)
-    priced = distinct_lines(listings, ["car", "price"])
+    current = latest_delivery(lines, dedupe=False)
+    classified = classify_ad_lines(current, header, [*LINEAGE, "car", "price", "reason"])
+    priced = distinct_lines(classified.where(F.col("reason") == "ok"), ["car", "price"])
     return priced.groupBy("car").agg(F.avg("price").alias("avg_price"), F.count(F.lit(1)).alias("n"))
 
 

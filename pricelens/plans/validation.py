@@ -6,6 +6,8 @@ table and the quarantine of a job always partition its data lines.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,13 +32,16 @@ QUOTE_REASONS = ("blank", "header", "field_count", "bad_date", "bad_number", "ok
 QUOTE_FIELDS = ("trade_date", "open", "high", "low", "close", "adj_close", "volume")
 
 
-def classify_ad_lines(lines: DataFrame, header: str = CAR_HEADER) -> DataFrame:
+def classify_ad_lines(
+    lines: DataFrame, header: str = CAR_HEADER, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Add ``car``, ``price_text``, ``price`` and ``reason`` to ad lines.
 
     ``car`` is field 0 as it is, ``price_text`` field 1 as it is (NULL when
     the line has no field 1) and ``price`` its value when it is a finite
     decimal literal.  ``reason`` is ``blank``, ``header``, ``no_price``,
-    ``bad_price`` or ``ok``.
+    ``bad_price`` or ``ok``.  ``columns`` keeps only those columns, so rows
+    carried to later steps stay narrow (the raw line can be kilobytes).
     """
     value = F.col("value")
     price_text = field(value, 1)
@@ -53,10 +58,14 @@ def classify_ad_lines(lines: DataFrame, header: str = CAR_HEADER) -> DataFrame:
             .otherwise(F.lit("ok")),
         )
     )
+    if columns is not None:
+        classified = classified.select(*columns)
     return compute_once(classified)
 
 
-def classify_quote_lines(lines: DataFrame, header: str = QUOTE_HEADER) -> DataFrame:
+def classify_quote_lines(
+    lines: DataFrame, header: str = QUOTE_HEADER, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Add ``ticker``, the seven typed fields and ``reason`` to quote lines.
 
     A data line is valid when it splits at commas into exactly seven
@@ -64,7 +73,7 @@ def classify_quote_lines(lines: DataFrame, header: str = QUOTE_HEADER) -> DataFr
     decimals and field 6 a 64-bit integer, white space around fields
     ignored.  ``reason`` is ``blank``, ``header``, ``field_count``,
     ``bad_date``, ``bad_number`` or ``ok``; typed fields of a line that is
-    not ``ok`` may be NULL.
+    not ``ok`` may be NULL.  ``columns`` keeps only those columns.
     """
     value = F.col("value")
     parts = split_fields(value)
@@ -84,15 +93,19 @@ def classify_quote_lines(lines: DataFrame, header: str = QUOTE_HEADER) -> DataFr
         .when(~numbers_ok, F.lit("bad_number"))
         .otherwise(F.lit("ok"))
     )
-    return compute_once(typed.withColumn("reason", reason).drop("_parts"))
+    classified = typed.withColumn("reason", reason).drop("_parts")
+    if columns is not None:
+        classified = classified.select(*columns)
+    return compute_once(classified)
 
 
 def valid_quotes(lines: DataFrame, header: str = QUOTE_HEADER) -> DataFrame:
     """Typed rows of the valid quote lines, with lineage."""
+    columns = ("ticker", "file", "line_no", "landed_at", *QUOTE_FIELDS)
     return (
-        classify_quote_lines(lines, header)
+        classify_quote_lines(lines, header, (*columns, "reason"))
         .where(F.col("reason") == "ok")
-        .select("ticker", "file", "line_no", "landed_at", *QUOTE_FIELDS)
+        .select(*columns)
     )
 
 

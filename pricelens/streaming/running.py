@@ -23,7 +23,7 @@ from pricelens.plans.validation import classify_ad_lines
 
 def car_price_running(lines: DataFrame, header: str = CAR_HEADER) -> DataFrame:
     """Per make: mean and number of readable prices so far."""
-    valid = classify_ad_lines(lines, header).where(F.col("reason") == "ok")
+    valid = classify_ad_lines(lines, header, ["car", "price", "reason"]).where(F.col("reason") == "ok")
     return valid.groupBy("car").agg(F.avg("price").alias("avg_price"), F.count(F.lit(1)).alias("n"))
 
 
