@@ -5,23 +5,29 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
 
-def tap(df: DataFrame, name: str = "tap") -> tuple[DataFrame, Observation]:
-    """Pass ``df`` through unchanged while counting its rows.
+def tap(
+    df: DataFrame, observation: Observation | str = "tap", *metrics: Column
+) -> tuple[DataFrame, Observation]:
+    """Pass ``df`` through unchanged while recording metrics in flight.
 
-    Returns the passed-on DataFrame and a fresh ``Observation``; its
-    ``get`` holds ``{'n_rows': N}`` once an action has consumed the
-    passed-on rows.  Each call starts from zero.  Note that an observed
-    plan keeps filters placed after it from reaching the scan, so tap only
-    where the metric is wanted.
+    ``metrics`` are aggregate columns with aliases; by default the row
+    count ``n_rows``.  Returns the passed-on DataFrame and the
+    ``Observation`` (a new one when a name is given), whose ``get`` holds
+    the metrics once a DataFrame action has consumed the passed-on rows.
+    Each call starts from zero.  An observed plan keeps filters placed
+    after it from reaching the scan, so tap only where the metric is wanted.
     """
-    observation = Observation(name)
-    return df.observe(observation, F.count(F.lit(1)).alias("n_rows")), observation
+    if isinstance(observation, str):
+        observation = Observation(observation)
+    if not metrics:
+        metrics = (F.count(F.lit(1)).alias("n_rows"),)
+    return df.observe(observation, *metrics), observation
 
 
 def preview_rows(lines: DataFrame, n: int = 20, column: str = "value") -> DataFrame:

@@ -31,6 +31,7 @@ from pricelens.operators import (
     valid_price_at_most,
 )
 from pricelens.operators.filters import key_in
+from pricelens.plans.pairs import token_frequency
 from pricelens.plans.validation import (
     AD_CLASSIFIED_SQL,
     LATEST_ADS_SQL,
@@ -56,6 +57,12 @@ def car_listing_counts(lines: DataFrame, header: str = CAR_HEADER) -> tuple[Data
     return count_by_value(extract_field(kept, 0, "car"), "car"), rejected
 
 
+def car_price_frequency(pairs_lines: DataFrame) -> DataFrame:
+    """``'price:count'`` lines over the price text (field 1, compared as
+    text) of ``make,price`` lines."""
+    return token_frequency(pairs_lines)
+
+
 def car_budget_listings(
     lines: DataFrame,
     makes: Sequence[str] = BUDGET_MAKES,

@@ -21,6 +21,7 @@ from pricelens.operators import (
     split_header,
     valid_price_at_most,
 )
+from pricelens.plans.pairs import token_frequency
 from pricelens.plans.validation import (
     QUOTE_CLASSIFIED_SQL,
     QUOTE_FIELDS,
@@ -90,6 +91,12 @@ def stock_rows_per_date(lines: DataFrame, header: str = QUOTE_HEADER) -> tuple[D
     return count_by_value(extract_field(kept, 0, "trade_date"), "trade_date"), rejected
 
 
+def stock_value_frequency(pairs_lines: DataFrame) -> DataFrame:
+    """``'value:count'`` lines over the mean text (field 1, compared as
+    text) of ``month,mean`` lines."""
+    return token_frequency(pairs_lines)
+
+
 def stock_open_at_most(
     lines: DataFrame, ceiling: float = OPEN_CEILING, header: str = QUOTE_HEADER
 ) -> DataFrame:

@@ -149,6 +149,9 @@ def test_tap_counts_rows_per_run(lines):
     passed2, obs2 = tap(df)
     passed2.write.format("noop").mode("overwrite").save()
     assert obs2.get["n_rows"] == len(CAR_ADS)
+    passed3, obs3 = tap(df, "blank_lines", F.count(F.when(F.col("value") == "", 1)).alias("n_blank"))
+    passed3.write.format("noop").mode("overwrite").save()
+    assert obs3.get == {"n_blank": 1}
 
 
 def test_preview_sorted_by_code_point(lines):
