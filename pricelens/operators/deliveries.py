@@ -19,10 +19,18 @@ def latest_delivery(
     file: str = "file",
     landed_at: str = "landed_at",
     dedupe: bool = True,
+    deliveries: DataFrame | None = None,
 ) -> DataFrame:
     """Rows of each file's latest delivery; with ``dedupe`` identical copies
     (a delivery listed twice) collapse to one.
 
+    ``deliveries`` are the rows that decide which delivery is the latest
+    (default: ``lines`` itself).  Pass all raw lines when ``lines`` has
+    already been narrowed to parsed, valid rows: a delivery replaces the
+    file even if none of its lines is valid.  Narrowing first is what keeps
+    the join cheap at scale, since only the parsed columns then cross the
+    network.
+
     The latest landing time per file is a small aggregate (one row per
     file) joined back with a left-semi join: it is broadcast when its
     estimated or, under adaptive execution, measured size is below the
@@ -34,7 +42,8 @@ def latest_delivery(
     the columns a job needs before deduplicating (see ``distinct_lines``)
     to keep that shuffle small.
     """
-    newest = lines.groupBy(file).agg(F.max(landed_at).alias(landed_at))
+    source = lines if deliveries is None else deliveries
+    newest = source.groupBy(file).agg(F.max(landed_at).alias(landed_at))
     current = lines.join(newest, [file, landed_at], "left_semi").select(*lines.columns)
     return current.distinct() if dedupe else current
 

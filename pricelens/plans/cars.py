@@ -191,18 +191,25 @@ def ad_price_corrections(lines: DataFrame) -> DataFrame:
 
 def car_avg_price_latest(lines: DataFrame, header: str = CAR_HEADER) -> DataFrame:
     """Mean and number of readable prices per make over the current content
-    of each file (re-deliveries and listed-twice copies count once)."""
-    current = latest_delivery(lines, dedupe=False)
-    classified = classify_ad_lines(current, header, [*LINEAGE, "car", "price", "reason"])
+    of each file (re-deliveries and listed-twice copies count once).
+
+    Lines are parsed where they are read; only (lineage, make, price) of
+    valid lines are deduplicated and then matched to the latest delivery of
+    their file, which is decided over all lines."""
+    classified = classify_ad_lines(lines, header, [*LINEAGE, "car", "price", "reason"])
     priced = distinct_lines(classified.where(F.col("reason") == "ok"), ["car", "price"])
-    return priced.groupBy("car").agg(F.avg("price").alias("avg_price"), F.count(F.lit(1)).alias("n"))
+    current = latest_delivery(priced, dedupe=False, deliveries=lines.select("file", "landed_at"))
+    return current.groupBy("car").agg(F.avg("price").alias("avg_price"), F.count(F.lit(1)).alias("n"))
 
 
 def car_listing_counts_latest(lines: DataFrame, header: str = CAR_HEADER) -> DataFrame:
     """Ad lines per make over the current content of each file."""
-    current = latest_delivery(lines, dedupe=False).where(is_data_line("value", header))
-    makes = current.withColumn("car", require(field("value", 0), F.col("value"), "no field 0"))
-    return count_by_value(distinct_lines(makes, ["car"]).select("car"), "car")
+    data = lines.where(is_data_line("value", header))
+    makes = data.withColumn("car", require(field("value", 0), F.col("value"), "no field 0"))
+    current = latest_delivery(
+        distinct_lines(makes, ["car"]), dedupe=False, deliveries=lines.select("file", "landed_at")
+    )
+    return count_by_value(current.select("car"), "car")
 
 
 # ---- reference SQL (DuckDB dialect) for tests --------------------------------

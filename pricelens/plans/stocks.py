@@ -4,12 +4,15 @@ filters, typed ingest with quarantine, and the corrected quote table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions import QUOTE_HEADER, field, finite_decimal, is_data_line, month_of_line
 from pricelens.operators import (
     BUDGET_CEILING,
+    compute_once,
     count_by_value,
     drop_header,
     extract_field,
@@ -49,11 +52,14 @@ def stock_monthly_avg_close(
     return mean_by_key(parse_month_value(data), "month", "close_price")
 
 
-def month_close(lines: DataFrame, header: str = QUOTE_HEADER) -> DataFrame:
+def month_close(
+    lines: DataFrame, header: str = QUOTE_HEADER, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Data lines with ``month``, ``close`` (finite decimal field 4 or NULL)
-    and ``reason``: ``no_month``, ``no_close``, ``bad_close`` or ``ok``."""
+    and ``reason``: ``no_month``, ``no_close``, ``bad_close`` or ``ok``.
+    ``columns`` keeps only those columns; each line is parsed once."""
     close_text = field("value", 4)
-    return (
+    rows = (
         drop_header(lines, header)
         .withColumn("month", month_of_line("value"))
         .withColumn("close", finite_decimal(close_text))
@@ -65,6 +71,9 @@ def month_close(lines: DataFrame, header: str = QUOTE_HEADER) -> DataFrame:
             .otherwise(F.lit("ok")),
         )
     )
+    if columns is not None:
+        rows = rows.select(*columns)
+    return compute_once(rows)
 
 
 def stock_monthly_avg_close_valid(
@@ -191,9 +200,10 @@ def duplicate_trade_dates(lines: DataFrame, header: str = QUOTE_HEADER) -> DataF
 def stock_monthly_avg_close_by_file(lines: DataFrame, header: str = QUOTE_HEADER) -> DataFrame:
     """Mean close and number of used lines per file and month number over
     each file's latest delivery (all its rows) and readable lines only."""
-    current = latest_delivery(lines, dedupe=False)
-    used = month_close(current, header).where(F.col("reason") == "ok")
-    return used.groupBy("file", "month").agg(
+    used = month_close(lines, header, ["file", "landed_at", "month", "close", "reason"])
+    used = used.where(F.col("reason") == "ok").drop("reason")
+    current = latest_delivery(used, dedupe=False, deliveries=lines.select("file", "landed_at"))
+    return current.groupBy("file", "month").agg(
         F.avg("close").alias("avg_close"), F.count(F.lit(1)).alias("n")
     )
 

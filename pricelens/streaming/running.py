@@ -35,7 +35,7 @@ def car_counts_running(lines: DataFrame, header: str = CAR_HEADER) -> DataFrame:
 
 def month_close_running(lines: DataFrame, header: str = QUOTE_HEADER) -> DataFrame:
     """Per month number: mean close over readable quote lines so far."""
-    used = month_close(lines, header).where(F.col("reason") == "ok")
+    used = month_close(lines, header, ["month", "close", "reason"]).where(F.col("reason") == "ok")
     return used.groupBy("month").agg(F.avg("close").alias("avg_price"))
 
 
