@@ -49,3 +49,45 @@ def test_ingest_and_quarantine_tables(spark, tmp_path):
 def test_token_frequency_records_metric(spark, tmp_path):
     (tmp_path / "pairs.csv").write_text("Opel,4200\nFiat,4200\nSeat,4200.0\n")
     assert reports.run_token_frequency(spark, str(tmp_path / "pairs.csv")) == 3
+
+
+TABLES = {"ad": "ad_lines.parquet", "quote": "quote_lines.parquet"}
+
+
+@pytest.mark.parametrize(
+    "job,table,header,extra",
+    [
+        (reports.run_car_avg_price_latest, "ad", "car,avg_price,n", {}),
+        (reports.run_car_listing_counts_latest, "ad", "car,n", {}),
+        (reports.run_ticker_monthly_avg_close, "quote", "ticker,month,avg_close,n_days", {}),
+        (reports.run_car_avg_price_valid, "ad", "car,avg_price", {"quarantine_path": "q"}),
+        (reports.run_stock_monthly_avg_close_valid, "quote", "month,avg_price", {"left_out_path": "q", "year": "2020"}),
+        (reports.run_stock_rows_per_date, "quote", "trade_date,n", {"rejected_path": "q", "fmt": "parquet"}),
+    ],
+    ids=lambda v: getattr(v, "__name__", None),
+)
+def test_reports_from_tables(spark, tmp_path, job, table, header, extra):
+    src = os.path.join(data_dir("sf0.001"), TABLES[table])
+    extra = {k: (str(tmp_path / v) if k.endswith("_path") else v) for k, v in extra.items()}
+    out = job(spark, src, str(tmp_path / "report"), **extra)
+    assert out == str(tmp_path / "report.csv")
+    text = open(out, encoding="utf-8").read().splitlines()
+    assert text[0] == header and len(text) > 1
+    for key, path in extra.items():
+        if key.endswith("_path"):
+            assert spark.read.parquet(path).count() > 0
+
+
+def test_line_folders_and_merges(spark, tmp_path):
+    ads = os.path.join(data_dir("sf0.001"), "ad_lines.parquet")
+    quotes = os.path.join(data_dir("sf0.001"), "quote_lines.parquet")
+    out = reports.run_car_budget_listings_valid(spark, ads, str(tmp_path / "budget"), fmt="parquet")
+    assert spark.read.text(out).count() > 0
+    out = reports.run_stock_open_at_most(spark, quotes, str(tmp_path / "open"), valid_only=True, fmt="parquet")
+    assert spark.read.text(out).count() > 0
+    table = reports.run_quote_upsert(spark, quotes, str(tmp_path / "quotes"), num_buckets=4)
+    first = sorted(tuple(r) for r in spark.read.parquet(table).collect())
+    reports.run_quote_upsert(spark, quotes, table, num_buckets=4)
+    assert sorted(tuple(r) for r in spark.read.parquet(table).collect()) == first
+    table = reports.run_ad_latest_delivery(spark, ads, str(tmp_path / "files"), num_buckets=4)
+    assert spark.read.parquet(table).count() > 0
