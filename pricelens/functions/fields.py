@@ -27,20 +27,29 @@ def without_trailing(line: Column | str, sep: str = ",") -> Column:
 
 
 def field(line: Column | str, index: int, sep: str = ",") -> Column:
-    """Field ``index`` (0-based) of the line, or NULL when it has none."""
+    """Field ``index`` (0-based) of the line, or NULL when it has none.
+
+    Fields 0 and 1 are cut from the raw line; trailing separators only
+    matter when the cut piece is empty, so only then is the line trimmed
+    to decide whether the field exists (``"Ford,"`` has no field 1,
+    ``"Ford,,5"`` has an empty one, ``",,,"`` has no field 0).
+    """
     if index < 0:
         raise ValueError(f"field index must be >= 0, got {index}")
     line = as_column(line)
-    body = without_trailing(line, sep)
     if index == 0:
-        # "" keeps its single empty field; ",,," has none.
-        return F.when((body != "") | (line == ""), F.substring_index(body, sep, 1))
+        first = F.substring_index(line, sep, 1)
+        return F.when(
+            (first != "") | (line == "") | (without_trailing(line, sep) != ""), first
+        )
     if index == 1:
+        second = F.substring_index(F.substring_index(line, sep, 2), sep, -1)
         return F.when(
-            F.instr(body, sep) > 0,
-            F.substring_index(F.substring_index(body, sep, 2), sep, -1),
+            (F.instr(line, sep) > 0)
+            & ((second != "") | (F.instr(without_trailing(line, sep), sep) > 0)),
+            second,
         )
-    return F.get(F.split(body, re.escape(sep)), index)
+    return F.get(F.split(without_trailing(line, sep), re.escape(sep)), index)
 
 
 def field_count(line: Column | str, sep: str = ",", keep_trailing: bool = True) -> Column:
