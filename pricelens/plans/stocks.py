@@ -58,18 +58,19 @@ def month_close(
     """Data lines with ``month``, ``close`` (finite decimal field 4 or NULL)
     and ``reason``: ``no_month``, ``no_close``, ``bad_close`` or ``ok``.
     ``columns`` keeps only those columns; each line is parsed once."""
-    close_text = field("value", 4)
     rows = (
         drop_header(lines, header)
         .withColumn("month", month_of_line("value"))
-        .withColumn("close", finite_decimal(close_text))
+        .withColumn("_close_text", field("value", 4))
+        .withColumn("close", finite_decimal("_close_text"))
         .withColumn(
             "reason",
             F.when(F.col("month").isNull(), F.lit("no_month"))
-            .when(close_text.isNull(), F.lit("no_close"))
+            .when(F.col("_close_text").isNull(), F.lit("no_close"))
             .when(F.col("close").isNull(), F.lit("bad_close"))
             .otherwise(F.lit("ok")),
         )
+        .drop("_close_text")
     )
     if columns is not None:
         rows = rows.select(*columns)
