@@ -6,7 +6,7 @@ Two readings of a numeric field are offered:
   optional sign, digits with an optional fraction, and an optional
   exponent, with white space around it ignored.  ``NaN``, ``Infinity``,
   the empty string, ``$9000``, ``12 500`` and words are all unreadable.
-* ``lenient_number`` — the reading of the original jobs, which also take
+* ``lenient_number`` — the reading of the strict jobs, which also take
   ``NaN`` and ``Infinity`` (optionally signed).  Jobs built on it fail
   rather than skip when a field is unreadable.
 

@@ -43,9 +43,9 @@ LINEAGE = ("file", "line_no", "landed_at")
 
 
 def car_avg_price(lines: DataFrame, header: str = CAR_HEADER) -> DataFrame:
-    """Mean price per make over all data lines, as the original job does:
-    any data line without a numeric field 1 (NaN and Infinity count as
-    numbers) fails the job with a message quoting it."""
+    """Mean price per make over all data lines, strictly: any data line
+    without a numeric field 1 (NaN and Infinity count as numbers) fails the
+    job with a message quoting it."""
     pairs = parse_key_value(drop_header(lines, header))
     return mean_by_key(pairs, "car", "price", "avg_price")
 

@@ -42,9 +42,9 @@ QUOTE_COLUMNS = ("ticker", "trade_date", "open", "high", "low", "close", "adj_cl
 def stock_monthly_avg_close(
     lines: DataFrame, header: str = QUOTE_HEADER, year: str | None = None
 ) -> DataFrame:
-    """Mean close per month number, years and files pooled, as the original
-    job does: a data line without a month or a numeric close (NaN and
-    Infinity count as numbers) fails the job.  With ``year`` only lines
+    """Mean close per month number, years and files pooled, strictly: a
+    data line without a month or a numeric close (NaN and Infinity count
+    as numbers) fails the job.  With ``year`` only lines
     starting with that text are read."""
     data = drop_header(lines, header)
     if year is not None:
@@ -83,8 +83,8 @@ def stock_monthly_avg_close_valid(
     """``(means, left_out)``: mean close per month number over readable
     lines, and the lines left out with their reason.
 
-    With ``year`` only lines starting with that text count, so the
-    original problem's "every month of 2020" is ``year='2020'``.
+    With ``year`` only lines starting with that text count, so every month
+    of 2020 is ``year='2020'``.
     """
     if year is not None:
         lines = lines.where(F.col("value").startswith(year))

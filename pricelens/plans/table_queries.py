@@ -2,9 +2,9 @@
 
 Each function takes ``(spark, tables_dir)``, reads ``ad_lines``,
 ``quote_lines`` or ``pair_lines`` from ``tables_dir`` with its declared
-schema and returns the job's result as a lazy DataFrame.  Jobs that the
-original code lets fail on unreadable data fail when their result is
-evaluated, quoting the first bad line they meet.
+schema and returns the job's result as a lazy DataFrame.  The strict jobs
+fail on unreadable data when their result is evaluated, quoting the first
+bad line they meet.
 
 Jobs that need a place to write (reports read back, the ``tap`` metric
 run) use a fresh folder under the session's ``spark.checkpoint.dir``.

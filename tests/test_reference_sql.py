@@ -63,7 +63,7 @@ def test_matches_reference_sql(spark, name, scale):
     assert_same_rows([tuple(r) for r in df.collect()], expected)
 
 
-# Jobs that, like the original programs, fail on the first unreadable value.
+# Strict jobs fail on the first unreadable value they meet.
 FAILING = [tq.car_avg_price, tq.car_budget_listings, tq.stock_monthly_avg_close,
            tq.stock_open_at_most, tq.parse_month_value]
 
