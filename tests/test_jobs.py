@@ -61,6 +61,7 @@ def test_car_budget_listings(lines):
 
 
 def test_ad_validation_jobs(spark):
+    # The made-up ad lines above plus unreadable prices, all in one delivery.
     rows = [("f", i, v, None) for i, v in enumerate(CAR_ADS + ["Ford,oops", "Ford", "Ford,NaN"])]
     df = spark.createDataFrame(rows, "file STRING, line_no BIGINT, value STRING, source STRING")
     df = df.selectExpr("file", "line_no", "value", "TIMESTAMP_NTZ'2021-01-01 00:00:00' AS landed_at", "source")
@@ -96,6 +97,7 @@ def test_stock_rows_per_date_and_open_filter(lines):
 
 
 def test_quote_jobs(spark):
+    # Made-up quote deliveries: a correction, a null day, an impossible date, a short line.
     rows = [
         ("quotes/ABC/2020.csv", 1, QUOTE_HEADER, "2021-01-01 00:00:00"),
         ("quotes/ABC/2020.csv", 2, "2020-03-02,1,2,0.5,1.5,1.5,10", "2021-01-01 00:00:00"),
@@ -133,6 +135,7 @@ def test_pair_frequencies(spark, lines):
 
 
 def test_ticker_candles_and_flags(spark):
+    # Made-up quotes with High below Low, a close outside the range and zero volume.
     rows = [
         ("quotes/ABC/2020.csv", 1, "2020-03-03,5,9,4,8,8,0", "2021-01-01 00:00:00"),
         ("quotes/ABC/2020.csv", 2, "2020-03-02,3,4,6,5,5,10", "2021-01-01 00:00:00"),
@@ -148,6 +151,7 @@ def test_ticker_candles_and_flags(spark):
 
 
 def test_ad_price_corrections(spark):
+    # Made-up deliveries of one file: a price changed twice, a line listed twice.
     rows = [
         ("ads/a.csv", 1, "Ford,100", "2021-01-01 00:00:00"),
         ("ads/a.csv", 2, "Kia,5", "2021-01-01 00:00:00"),

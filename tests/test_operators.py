@@ -164,6 +164,7 @@ def test_preview_sorted_by_code_point(lines):
 
 
 def test_latest_delivery(spark):
+    # Made-up deliveries: f1 delivered twice (the second listed twice), f2 once.
     rows = [
         ("f1", 1, "old", "2021-01-01 00:00:00", "s"),
         ("f1", 2, "old2", "2021-01-01 00:00:00", "s"),
@@ -179,6 +180,7 @@ def test_latest_delivery(spark):
 
 
 def test_latest_per_key(spark):
+    # Made-up rows: (key, key, landed_at, line_no, value).
     rows = [("A", "d1", 1, 5, 1.0), ("A", "d1", 2, 1, 2.0), ("A", "d1", 2, 3, 3.0),
             ("A", "d1", 2, 3, 3.0), ("B", "d1", 0, 0, 9.0)]
     df = spark.createDataFrame(rows, "t STRING, d STRING, landed_at INT, line_no INT, close DOUBLE")
