@@ -31,6 +31,7 @@ def main(argv=None) -> None:
     parser.add_argument("--rejected", help="folder for rejected blank and header lines")
     parser.add_argument("--format", choices=["text", "parquet"], help="input format")
     parser.add_argument("--year", help="only lines starting with this year")
+    parser.add_argument("--buckets", type=int, help="bucket count of a merged table (a few hundred MB each)")
     args = parser.parse_args(argv)
 
     fn = jobs[args.job]
@@ -45,6 +46,7 @@ def main(argv=None) -> None:
         "rejected_path": args.rejected,
         "fmt": args.format,
         "year": args.year,
+        "num_buckets": args.buckets,
     }
     kwargs = {k: v for k, v in given.items() if k in params and v is not None}
     spark = SparkSession.builder.appName(f"pricelens-{args.job}").getOrCreate()

@@ -95,7 +95,7 @@ def run_ad_ingest(spark, input_path, table_path, quarantine_path) -> tuple[str,
     return table_path, quarantine_path
 
 
-def run_ad_latest_delivery(spark, input_path, table_path, num_buckets=64) -> str:
+def run_ad_latest_delivery(spark, input_path, table_path, num_buckets=256) -> str:
     """Merge newly landed ad lines into the table of current file content."""
     from pricelens.sources.tables import AD_LINES_SCHEMA
 
@@ -112,7 +112,7 @@ def run_quote_ingest(spark, input_path, table_path, quarantine_path) -> tuple[st
     return table_path, quarantine_path
 
 
-def run_quote_upsert(spark, input_path, table_path, num_buckets=64) -> str:
+def run_quote_upsert(spark, input_path, table_path, num_buckets=256) -> str:
     """Merge newly landed quote lines into the quote table keyed by ticker
     and date; rerunning with lines already merged changes nothing."""
     from pricelens.sources.tables import QUOTE_LINES_SCHEMA

@@ -19,7 +19,7 @@ AD_FILE_COLUMNS = ("file", "line_no", "value", "landed_at", "source")
 
 
 def update_latest_delivery_table(
-    lines: DataFrame, table_path: str, num_buckets: int = 64
+    lines: DataFrame, table_path: str, num_buckets: int = 256
 ) -> None:
     """Merge newly landed ad lines into the table of each file's current
     content: a later delivery replaces all lines of the file, identical
@@ -33,7 +33,7 @@ def update_latest_delivery_table(
     )
 
 
-def upsert_quotes(quotes: DataFrame, table_path: str, num_buckets: int = 64) -> None:
+def upsert_quotes(quotes: DataFrame, table_path: str, num_buckets: int = 256) -> None:
     """Merge typed quote rows (as ``valid_quotes`` gives them) into the
     quote table keyed by ticker and trade date; per key the row delivered
     last wins (greatest ``landed_at``, then ``line_no``)."""
@@ -41,7 +41,7 @@ def upsert_quotes(quotes: DataFrame, table_path: str, num_buckets: int = 64) ->
     merge_into_buckets(rows, table_path, ["ticker"], latest_quotes, num_buckets)
 
 
-def upsert_quote_lines(lines: DataFrame, table_path: str, num_buckets: int = 64) -> None:
+def upsert_quote_lines(lines: DataFrame, table_path: str, num_buckets: int = 256) -> None:
     """Validate raw quote lines and merge the valid ones into the quote table."""
     upsert_quotes(valid_quotes(lines), table_path, num_buckets)
 

@@ -7,6 +7,12 @@ ones, lets a resolve function keep the winners, stages the result in the
 shared folder (which cuts the lineage to the files about to be replaced)
 and then overwrites exactly those bucket partitions.  Resolve functions
 that are idempotent (latest wins) make a replayed merge change nothing.
+
+Size ``num_buckets`` so that one bucket holds a few hundred megabytes: a
+merge then rewrites only the buckets its deliveries touch, not the table.
+The staged rows are written with a ``rebalance`` hint, so adaptive
+execution writes few files per bucket and splits a bucket that one huge
+file or ticker makes large.
 """
 
 from __future__ import annotations
@@ -31,7 +37,7 @@ def merge_into_buckets(
     table_path: str,
     bucket_by: Sequence[str],
     resolve: Callable[[DataFrame], DataFrame],
-    num_buckets: int = 64,
+    num_buckets: int = 256,
 ) -> None:
     """Merge ``incoming`` into the table at ``table_path``.
 
@@ -55,7 +61,7 @@ def merge_into_buckets(
     merged = resolve(combined).withColumn(BUCKET, bucket_of(bucket_by, num_buckets))
 
     staged = fresh_path(shared_dir(spark), "merge-staging")
-    merged.write.partitionBy(BUCKET).parquet(staged)
+    merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(staged)
     (
         spark.read.parquet(staged)
         .select(*merged.columns)

@@ -57,7 +57,7 @@ def upsert_quotes_stream(
     table_path: str,
     checkpoint: str,
     *,
-    num_buckets: int = 64,
+    num_buckets: int = 256,
     available_now: bool = True,
     interval: str | None = None,
 ) -> StreamingQuery:
