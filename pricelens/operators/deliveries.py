@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.operators.once import compute_once
+
 
 def latest_delivery(
     lines: DataFrame,
@@ -44,8 +46,21 @@ def latest_delivery(
     """
     source = lines if deliveries is None else deliveries
     newest = source.groupBy(file).agg(F.max(landed_at).alias(landed_at))
-    current = lines.join(newest, [file, landed_at], "left_semi").select(*lines.columns)
-    return current.distinct() if dedupe else current
+    rows = before_latest_join(lines.distinct()) if dedupe else lines
+    return rows.join(newest, [file, landed_at], "left_semi").select(*lines.columns)
+
+
+def before_latest_join(deduplicated: DataFrame) -> DataFrame:
+    """Keep deduplicated rows deduplicated *before* the latest-delivery join.
+
+    Catalyst would otherwise move the semi-join below the ``distinct`` and
+    deduplicate on the join's (file, landed_at) partitioning; that saves a
+    shuffle but pins a huge file to one task, since adaptive execution may
+    not split a join partition that a later step relies on.  With the
+    ``distinct`` first, rows are spread by their whole content and a hot
+    file's join partition can be split.  When the per-file table is small
+    enough to broadcast, the order costs nothing extra."""
+    return compute_once(deduplicated)
 
 
 def distinct_lines(

@@ -30,6 +30,7 @@ from pricelens.operators import (
     split_header,
     valid_price_at_most,
 )
+from pricelens.operators.deliveries import before_latest_join
 from pricelens.operators.filters import key_in
 from pricelens.plans.pairs import token_frequency
 from pricelens.plans.validation import (
@@ -198,7 +199,9 @@ def car_avg_price_latest(lines: DataFrame, header: str = CAR_HEADER) -> DataFram
     their file, which is decided over all lines."""
     classified = classify_ad_lines(lines, header, [*LINEAGE, "car", "price", "reason"])
     priced = distinct_lines(classified.where(F.col("reason") == "ok"), ["car", "price"])
-    current = latest_delivery(priced, dedupe=False, deliveries=lines.select("file", "landed_at"))
+    current = latest_delivery(
+        before_latest_join(priced), dedupe=False, deliveries=lines.select("file", "landed_at")
+    )
     return current.groupBy("car").agg(F.avg("price").alias("avg_price"), F.count(F.lit(1)).alias("n"))
 
 
@@ -207,7 +210,9 @@ def car_listing_counts_latest(lines: DataFrame, header: str = CAR_HEADER) -> Dat
     data = lines.where(is_data_line("value", header))
     makes = data.withColumn("car", require(field("value", 0), F.col("value"), "no field 0"))
     current = latest_delivery(
-        distinct_lines(makes, ["car"]), dedupe=False, deliveries=lines.select("file", "landed_at")
+        before_latest_join(distinct_lines(makes, ["car"])),
+        dedupe=False,
+        deliveries=lines.select("file", "landed_at"),
     )
     return count_by_value(current.select("car"), "car")
 
