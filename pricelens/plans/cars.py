@@ -125,6 +125,28 @@ def car_make_summary(lines: DataFrame, header: str = CAR_HEADER) -> DataFrame:
     )
 
 
+def car_price_outliers(lines: DataFrame, k: float = 3.0, header: str = CAR_HEADER) -> DataFrame:
+    """Readable ad lines whose price lies more than ``k`` population
+    standard deviations from the mean price of their make -- typically a
+    digit too many or too few.  Every readable line counts in the make's
+    statistics, repeats included.
+
+    The statistics are one small aggregate per make, joined back on the
+    make: broadcast when adaptive execution measures it small, otherwise a
+    shuffle join whose hot-make partitions are split.  A window over the
+    make would instead put a hot make in one task."""
+    valid = classify_ad_lines(lines, header, [*LINEAGE, "car", "price", "reason"]).where(
+        F.col("reason") == "ok"
+    ).drop("reason")
+    stats = valid.groupBy("car").agg(
+        F.avg("price").alias("avg_price"), F.stddev_pop("price").alias("stddev_price")
+    )
+    flagged = valid.join(stats, "car").where(
+        F.abs(F.col("price") - F.col("avg_price")) > F.lit(float(k)) * F.col("stddev_price")
+    )
+    return flagged.select(*LINEAGE, "car", "price", "avg_price", "stddev_price")
+
+
 def ad_reject_counts(lines: DataFrame, header: str = CAR_HEADER) -> DataFrame:
     """Number of ad lines per validation outcome (``blank``, ``header``,
     ``no_price``, ``bad_price``, ``ok``)."""
@@ -249,6 +271,11 @@ CAR_MAKE_SUMMARY_SQL = (
     f"{_AD} SELECT car, count(*) AS n_lines, count(price) AS n_priced, avg(price) AS avg_price "
     f"FROM ad_classified WHERE {_DATA} GROUP BY car"
 )
+CAR_PRICE_OUTLIERS_SQL = f"""{_AD}, valid AS (SELECT * FROM ad_classified WHERE reason = 'ok'),
+stats AS (SELECT car, avg(price) AS avg_price, stddev_pop(price) AS stddev_price FROM valid GROUP BY car)
+SELECT v.file, v.line_no, v.landed_at, v.car, v.price, s.avg_price, s.stddev_price
+FROM valid v JOIN stats s ON v.car = s.car
+WHERE abs(v.price - s.avg_price) > 3.0 * s.stddev_price"""
 AD_REJECT_COUNTS_SQL = f"{_AD} SELECT reason, count(*) AS n FROM ad_classified GROUP BY reason"
 AD_PRICE_TOKEN_FREQUENCY_SQL = (
     f"{_AD} SELECT price_text AS token, count(*) AS n FROM ad_classified "

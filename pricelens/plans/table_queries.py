@@ -114,6 +114,10 @@ def ad_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cars.ad_file_summary(_ads(spark, tables_dir))
 
 
+def car_price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cars.car_price_outliers(_ads(spark, tables_dir))
+
+
 def ad_price_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cars.ad_price_corrections(_ads(spark, tables_dir))
 

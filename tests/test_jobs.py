@@ -166,3 +166,15 @@ def test_ad_price_corrections(spark):
     df = df.selectExpr("file", "line_no", "value", "to_timestamp_ntz(landed_at) AS landed_at")
     got = [(r.file, r.line_no, r.previous_value, r.value) for r in cars.ad_price_corrections(df).collect()]
     assert got == [("ads/a.csv", 1, "Ford,150", "Ford,160")]
+
+
+def test_car_price_outliers(lines, spark):
+    # Made-up prices: twenty Fords near 10,000 and one with a digit too many
+    # (with n values no z-score can exceed sqrt(n - 1), so n must be large enough).
+    values = [f"Ford,{p}" for p in (9900, 10000, 10100, 9950, 10050, 10000, 9800, 10200, 10000, 9900) * 2]
+    values += ["Ford,100000", "Kia,5", "Kia,oops"]
+    rows = [("ads/f.csv", i, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "file STRING, line_no BIGINT, value STRING")
+    df = df.selectExpr("file", "line_no", "TIMESTAMP_NTZ'2021-01-01 00:00:00' AS landed_at", "value")
+    got = [(r.car, r.price) for r in cars.car_price_outliers(df).collect()]
+    assert got == [("Ford", 100000.0)]

@@ -49,6 +49,7 @@ CASES = {
     "ticker_monthly_ohlc": (tq.ticker_monthly_ohlc, stocks.TICKER_MONTHLY_OHLC_SQL),
     "ticker_quote_flags": (tq.ticker_quote_flags, stocks.TICKER_QUOTE_FLAGS_SQL),
     "ad_price_corrections": (tq.ad_price_corrections, cars.AD_PRICE_CORRECTIONS_SQL),
+    "car_price_outliers": (tq.car_price_outliers, cars.CAR_PRICE_OUTLIERS_SQL),
 }
 
 
