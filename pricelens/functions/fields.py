@@ -32,22 +32,25 @@ def field(line: Column | str, index: int, sep: str = ",") -> Column:
     Fields 0 and 1 are cut from the raw line; trailing separators only
     matter when the cut piece is empty, so only then is the line trimmed
     to decide whether the field exists (``"Ford,"`` has no field 1,
-    ``"Ford,,5"`` has an empty one, ``",,,"`` has no field 0).
+    ``"Ford,,5"`` has an empty one, ``",,,"`` has no field 0).  The cut
+    piece is mentioned once, in the final branch, so Spark evaluates it
+    once per row even inside a filter.
     """
     if index < 0:
         raise ValueError(f"field index must be >= 0, got {index}")
     line = as_column(line)
     if index == 0:
-        first = F.substring_index(line, sep, 1)
-        return F.when(
-            (first != "") | (line == "") | (without_trailing(line, sep) != ""), first
-        )
+        only_separators = line.startswith(sep) & (without_trailing(line, sep) == "")
+        return F.when(only_separators, F.lit(None)).otherwise(F.substring_index(line, sep, 1))
     if index == 1:
-        second = F.substring_index(F.substring_index(line, sep, 2), sep, -1)
-        return F.when(
-            (F.instr(line, sep) > 0)
-            & ((second != "") | (F.instr(without_trailing(line, sep), sep) > 0)),
-            second,
+        first_sep = F.instr(line, sep)
+        after_first = F.substring(line, first_sep + 1, F.lit(1))
+        # Field 1 is empty here; it exists only if a non-separator follows.
+        only_trailing = after_first.isin("", sep) & (F.instr(without_trailing(line, sep), sep) == 0)
+        return (
+            F.when(first_sep == 0, F.lit(None))
+            .when(only_trailing, F.lit(None))
+            .otherwise(F.substring_index(F.substring_index(line, sep, 2), sep, -1))
         )
     return F.get(F.split(without_trailing(line, sep), re.escape(sep)), index)
 
@@ -69,6 +72,9 @@ def split_fields(line: Column | str, sep: str = ",") -> Column:
 
 
 def require(value: Column, line: Column | str, what: str) -> Column:
-    """``value``, or a job failure quoting the line where ``value`` is NULL."""
+    """``value``, or a job failure quoting the line where ``value`` is NULL.
+
+    ``coalesce`` evaluates ``value`` once and reaches the failure only when
+    it is NULL."""
     message = F.concat(F.lit(f"{what} in line: "), F.coalesce(as_column(line), F.lit("<null>")))
-    return F.when(value.isNotNull(), value).otherwise(F.raise_error(message))
+    return F.coalesce(value, F.raise_error(message))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.functions import QUOTE_HEADER, field, finite_decimal, is_data_line, month_of_line
+from pricelens.functions import QUOTE_HEADER, field, finite_decimal, month_of_line
 from pricelens.operators import (
     BUDGET_CEILING,
     compute_once,
@@ -22,7 +22,6 @@ from pricelens.operators import (
     mean_by_key,
     parse_month_value,
     split_header,
-    valid_price_at_most,
 )
 from pricelens.plans.pairs import token_frequency
 from pricelens.plans.validation import (
@@ -119,8 +118,12 @@ def stock_open_at_most_valid(
     lines: DataFrame, ceiling: float = OPEN_CEILING, header: str = QUOTE_HEADER
 ) -> DataFrame:
     """Like ``stock_open_at_most`` but unreadable Opens are skipped."""
-    keep = is_data_line("value", header) & valid_price_at_most(ceiling, index=1)
-    return lines.where(keep).select("value")
+    # Every data line's Open is read, so parse it in a projection, once.
+    opens = compute_once(
+        drop_header(lines, header).select("value", finite_decimal(field("value", 1)).alias("open"))
+    )
+    kept = opens.where(F.coalesce(F.nullif("open", F.lit(0.0)) <= F.lit(float(ceiling)), F.lit(False)))
+    return kept.select("value")
 
 
 def quote_ingest(lines: DataFrame, header: str = QUOTE_HEADER) -> tuple[DataFrame, DataFrame]:

@@ -44,3 +44,25 @@ def test_aggregates_shuffle_once_after_partial_aggregation(spark, name):
 def test_column_pruning_reaches_scan(spark):
     text = plan(tq.car_listing_counts(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<value:string>" in text
+
+
+def test_each_line_is_parsed_once(spark):
+    """Filters must not pull the parsing expressions back below the parse:
+    one split per quote line and one pattern per checked field."""
+    from pricelens.plans import stocks
+    from pricelens.sources import read_quote_lines
+
+    quotes, _ = stocks.quote_ingest(read_quote_lines(spark, data_dir("sf0.001")))
+    text = quotes._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("split(") == 1
+    assert text.count("regexp_extract(") == 7 + 1  # seven fields and the ticker
+
+
+def test_open_price_filter_reads_the_field_once(spark):
+    from pricelens.plans import stocks
+    from pricelens.sources import read_quote_lines
+
+    df = stocks.stock_open_at_most_valid(read_quote_lines(spark, data_dir("sf0.001")))
+    text = df._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("regexp_extract(") == 1
+    assert text.count("substring_index(substring_index(") == 1
