@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.operators.once import compute_once
@@ -84,13 +84,14 @@ def latest_per_key(
     broken by the other columns, so the choice is deterministic and
     identical rows count once.
 
-    Implemented as a ``max`` of a struct per key, which Spark combines
-    map-side, so a key with very many copies is reduced before the shuffle.
+    Written as ``row_number() = 1`` over the key, which Spark plans with a
+    partial group limit before the shuffle: every map task keeps only its
+    best row per key, so a key with very many copies is cut down before it
+    moves, and the final pick sorts at most one row per key per map task.
     """
     keys = list(keys)
     order = list(order)
     rest = [c for c in rows.columns if c not in keys and c not in order]
-    best = F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_best")
-    return rows.groupBy(*keys).agg(best).select(
-        *keys, *[F.col(f"_best.{c}").alias(c) for c in order + rest]
-    )
+    newest_first = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order + rest])
+    ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.where(F.col("_rank") == 1).select(*keys, *order, *rest)
