@@ -99,3 +99,35 @@ def test_counts_and_upsert_streams(spark, tmp_path):
         publish_running(date_counts_running(stream), counts, str(tmp_path / "cp-counts")).awaitTermination()
     assert [r.close for r in read_quote_table(spark, table).collect()] == [7.5]
     assert [tuple(r) for r in spark.read.parquet(counts).collect()] == [("2020-03-02", 3)]
+
+
+def test_ingest_recovers_from_a_failed_micro_batch(spark, tmp_path):
+    """The first attempt dies after writing the listings of batch 0 (its
+    quarantine path is blocked by a plain file); the restart replays the
+    batch without duplicating rows."""
+    landing = str(tmp_path / "landing")
+    checkpoint = str(tmp_path / "checkpoint")
+    listings = str(tmp_path / "listings")
+    quarantine = tmp_path / "quarantine"
+    quarantine.write_text("blocks the quarantine folder")  # made up for the test
+
+    landed = land(spark, landing, 0)
+    query = ingest_ads_incrementally(landed_lines_stream(spark, landing), listings, str(quarantine), checkpoint)
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    assert query.exception() is not None
+    assert (tmp_path / "listings" / "batch_id=0").is_dir()  # written before the failure
+    quarantine.unlink()
+
+    for i in range(len(DROPS)):
+        if i:
+            landed = landed.unionByName(land(spark, landing, i))
+        query = ingest_ads_incrementally(landed_lines_stream(spark, landing), listings, str(quarantine), checkpoint)
+        query.awaitTermination()
+        assert query.exception() is None
+    full, bad = cars.ad_ingest(landed)
+    got = read_ingested(spark, listings).select(*full.columns)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in full.collect())
+    assert read_ingested(spark, str(quarantine)).count() == bad.count()
