@@ -22,6 +22,7 @@ def latest_delivery(
     landed_at: str = "landed_at",
     dedupe: bool = True,
     deliveries: DataFrame | None = None,
+    hot_share: float = 0.01,
 ) -> DataFrame:
     """Rows of each file's latest delivery; with ``dedupe`` identical copies
     (a delivery listed twice) collapse to one.
@@ -29,25 +30,45 @@ def latest_delivery(
     ``deliveries`` are the rows that decide which delivery is the latest
     (default: ``lines`` itself).  Pass all raw lines when ``lines`` has
     already been narrowed to parsed, valid rows: a delivery replaces the
-    file even if none of its lines is valid.  Narrowing first is what keeps
-    the join cheap at scale, since only the parsed columns then cross the
-    network.
-
-    The latest landing time per file is a small aggregate (one row per
-    file) joined back with a left-semi join: it is broadcast when its
-    estimated or, under adaptive execution, measured size is below the
-    broadcast threshold, and otherwise both sides shuffle with skewed
-    partitions split, so a huge file does not land in one task.
-
-    Copies are whole-row duplicates, so ``dedupe`` is a ``distinct``: a
-    hash aggregate keyed by the row that combines copies map-side.  Select
-    the columns a job needs before deduplicating (see ``distinct_lines``)
-    to keep that shuffle small.
+    file even if none of its lines is valid.  Narrowing first keeps the join
+    cheap at scale, since only the parsed columns then cross the network.
+
+    The latest landing time per file is one row per file, joined back with
+    a left-semi join; it is broadcast when Spark's size check allows.
+    Otherwise the join shuffles the lines by file.  With ``dedupe`` the
+    copies are dropped on that same partitioning, so whole rows move once;
+    files holding more than ``hot_share`` of all lines (at most
+    ``1 / hot_share`` of them, collected as a list) take a separate path:
+    their rows are matched against a broadcast of just those files and
+    deduplicated by their whole content, so no huge file lands in one task.
     """
     source = lines if deliveries is None else deliveries
     newest = source.groupBy(file).agg(F.max(landed_at).alias(landed_at))
-    rows = before_latest_join(lines.distinct()) if dedupe else lines
-    return rows.join(newest, [file, landed_at], "left_semi").select(*lines.columns)
+    if not dedupe:
+        return lines.join(newest, [file, landed_at], "left_semi").select(*lines.columns)
+
+    total = source.count()
+    per_file = source.groupBy(file).agg(F.max(landed_at).alias(landed_at), F.count(F.lit(1)).alias("n"))
+    hot = per_file.where(F.col("n") > F.lit(hot_share * total)).select(file, landed_at).collect()
+    if not hot:
+        current = lines.join(newest, [file, landed_at], "left_semi")
+        return current.distinct().select(*lines.columns)
+
+    spark = lines.sparkSession
+    hot_names = [r[0] for r in hot]
+    hot_newest = spark.createDataFrame(hot, newest.schema)
+    is_hot = F.col(file).isin(hot_names)
+    cold = (
+        lines.where(~is_hot)
+        .join(newest.where(~is_hot), [file, landed_at], "left_semi")
+        .distinct()
+    )
+    hot_rows = (
+        lines.where(is_hot)
+        .join(F.broadcast(hot_newest), [file, landed_at], "left_semi")
+        .distinct()
+    )
+    return cold.unionByName(hot_rows).select(*lines.columns)
 
 
 def before_latest_join(deduplicated: DataFrame) -> DataFrame:
