@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from pricelens.operators.once import compute_once
@@ -47,15 +47,13 @@ def latest_delivery(
     if not dedupe:
         return lines.join(newest, [file, landed_at], "left_semi").select(*lines.columns)
 
-    total = source.count()
-    per_file = source.groupBy(file).agg(F.max(landed_at).alias(landed_at), F.count(F.lit(1)).alias("n"))
-    hot = per_file.where(F.col("n") > F.lit(hot_share * total)).select(file, landed_at).collect()
+    hot = _hot_files(source, file, landed_at, hot_share)
     if not hot:
         current = lines.join(newest, [file, landed_at], "left_semi")
         return current.distinct().select(*lines.columns)
 
     spark = lines.sparkSession
-    hot_names = [r[0] for r in hot]
+    hot_names = [name for name, _ in hot]
     hot_newest = spark.createDataFrame(hot, newest.schema)
     is_hot = F.col(file).isin(hot_names)
     cold = (
@@ -71,6 +69,22 @@ def latest_delivery(
     return cold.unionByName(hot_rows).select(*lines.columns)
 
 
+def _hot_files(source: DataFrame, file: str, landed_at: str, hot_share: float) -> list[tuple]:
+    """(file, latest landing time) of the files holding more than
+    ``hot_share`` of all rows.  One pass over the per-file counts: their sum
+    is observed while the largest ``1 / hot_share`` files are taken, since
+    no more files than that can exceed the share."""
+    if not 0 < hot_share <= 1:
+        raise ValueError(f"hot_share must be in (0, 1], got {hot_share}")
+    limit = int(1 / hot_share)
+    per_file = source.groupBy(file).agg(F.max(landed_at).alias(landed_at), F.count(F.lit(1)).alias("n"))
+    total = Observation("rows")
+    observed = per_file.observe(total, F.sum("n").alias("total"))
+    top = observed.orderBy(F.col("n").desc()).limit(limit).collect()
+    all_rows = total.get["total"] or 0
+    return [(r[file], r[landed_at]) for r in top if r["n"] > hot_share * all_rows]
+
+
 def before_latest_join(deduplicated: DataFrame) -> DataFrame:
     """Keep deduplicated rows deduplicated *before* the latest-delivery join.
 

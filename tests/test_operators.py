@@ -194,7 +194,7 @@ def test_mean_by_key_exact_scale(spark):
     assert got == {"a": 0.6 / 3, "b": None}  # exact sum 0.60, then a double division
 
 
-@pytest.mark.parametrize("hot_share", [0.0, 0.3, 1.0])
+@pytest.mark.parametrize("hot_share", [0.05, 0.3, 1.0])
 def test_latest_delivery_hot_and_cold_paths_agree(spark, hot_share):
     # Made-up deliveries: f1 is most of the lines (hot at share 0.3), f2 and f3 are small.
     rows = [("f1", i, f"old{i}", "2021-01-01 00:00:00") for i in range(6)]
@@ -205,3 +205,5 @@ def test_latest_delivery_hot_and_cold_paths_agree(spark, hot_share):
     df = df.withColumn("landed_at", F.to_timestamp_ntz("landed_at"))
     got = sorted((r.file, r.line_no, r.value) for r in latest_delivery(df, hot_share=hot_share).collect())
     assert got == [("f1", i, f"new{i}") for i in range(4)] + [("f2", 1, "x"), ("f3", 1, "z")]
+    with pytest.raises(ValueError):
+        latest_delivery(df, hot_share=0.0)
