@@ -194,6 +194,27 @@ def ticker_quote_flags(lines: DataFrame, header: str = QUOTE_HEADER) -> DataFram
     )
 
 
+def quote_file_summary(lines: DataFrame, header: str = QUOTE_HEADER) -> DataFrame:
+    """Per delivery (file, landed_at) of a quote file: lines, blank lines,
+    header lines, valid lines, and invalid lines by reason (``field_count``,
+    ``bad_date``, ``bad_number``).  One aggregate, combined map-side."""
+    classified = classify_quote_lines(lines, header, ["file", "landed_at", "reason"])
+    reason = F.col("reason")
+
+    def n(name: str):
+        return F.count(F.when(reason == name, F.lit(1))).alias(f"n_{name}")
+
+    return classified.groupBy("file", "landed_at").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        n("blank"),
+        n("header"),
+        F.count(F.when(reason == "ok", F.lit(1))).alias("n_valid"),
+        n("field_count"),
+        n("bad_date"),
+        n("bad_number"),
+    )
+
+
 def duplicate_trade_dates(lines: DataFrame, header: str = QUOTE_HEADER) -> DataFrame:
     """Dates that occur on more than one data line of one delivery (file at
     one landing time), with their number of lines."""
@@ -268,6 +289,15 @@ TICKER_QUOTE_FLAGS_SQL = (
     "count(*) FILTER (WHERE close > high OR close < low) AS n_close_outside, "
     "count(*) FILTER (WHERE volume = 0) AS n_zero_volume FROM quote_latest GROUP BY ticker"
 )
+QUOTE_FILE_SUMMARY_SQL = f"""WITH {QUOTE_CLASSIFIED_SQL}
+SELECT file, landed_at, count(*) AS n_lines,
+       count(*) FILTER (WHERE reason = 'blank') AS n_blank,
+       count(*) FILTER (WHERE reason = 'header') AS n_header,
+       count(*) FILTER (WHERE reason = 'ok') AS n_valid,
+       count(*) FILTER (WHERE reason = 'field_count') AS n_field_count,
+       count(*) FILTER (WHERE reason = 'bad_date') AS n_bad_date,
+       count(*) FILTER (WHERE reason = 'bad_number') AS n_bad_number
+FROM quote_classified GROUP BY file, landed_at"""
 STOCK_ROWS_PER_DATE_SQL = (
     f"SELECT {field_sql('value', 0)} AS trade_date, count(*) AS n FROM quote_lines "
     f"WHERE {_QUOTE_DATA} GROUP BY 1"

@@ -184,6 +184,10 @@ def ticker_monthly_avg_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stocks.ticker_monthly_avg_close(_quotes(spark, tables_dir))
 
 
+def quote_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stocks.quote_file_summary(_quotes(spark, tables_dir))
+
+
 def ticker_monthly_ohlc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stocks.ticker_monthly_ohlc(_quotes(spark, tables_dir))
 

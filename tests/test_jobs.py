@@ -117,6 +117,8 @@ def test_quote_jobs(spark):
     assert latest == {"2020-03-02": 9.5, "2020-03-03": 3.5}
     (monthly,) = stocks.ticker_monthly_avg_close(df).collect()
     assert (monthly.ticker, monthly.month, monthly.avg_close, monthly.n_days) == ("ABC", "2020-03", 6.5, 2)
+    (summary,) = stocks.quote_file_summary(df.where("landed_at < TIMESTAMP_NTZ'2021-02-01 00:00:00'")).collect()
+    assert (summary.n_lines, summary.n_header, summary.n_valid, summary.n_bad_number) == (4, 1, 3, 0)
     dups = [(r.trade_date, r.n) for r in stocks.duplicate_trade_dates(df).collect()]
     assert dups == [("2020-03-03", 2)]
     # Only the month text and a readable close matter here, not a real date.

@@ -50,6 +50,7 @@ CASES = {
     "ticker_quote_flags": (tq.ticker_quote_flags, stocks.TICKER_QUOTE_FLAGS_SQL),
     "ad_price_corrections": (tq.ad_price_corrections, cars.AD_PRICE_CORRECTIONS_SQL),
     "car_price_outliers": (tq.car_price_outliers, cars.CAR_PRICE_OUTLIERS_SQL),
+    "quote_file_summary": (tq.quote_file_summary, stocks.QUOTE_FILE_SUMMARY_SQL),
 }
 
 
