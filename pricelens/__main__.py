@@ -5,6 +5,7 @@ Examples::
     python -m pricelens car_avg_price --input 'ads/*.csv.gz' --output reports/car_avg_price
     python -m pricelens stock_monthly_avg_close --input quotes/ --output reports/monthly
     python -m pricelens quote_upsert --input landed/quote_lines --table tables/quotes
+    python -m pricelens report --name ticker_monthly_ohlc --input landed/ --output reports/ohlc
 
 The Spark session comes from ``spark-submit`` (master, memory, and the
 shared ``spark.checkpoint.dir``).
@@ -32,6 +33,8 @@ def main(argv=None) -> None:
     parser.add_argument("--format", choices=["text", "parquet"], help="input format")
     parser.add_argument("--year", help="only lines starting with this year")
     parser.add_argument("--buckets", type=int, help="bucket count of a merged table (a few hundred MB each)")
+    parser.add_argument("--name", help="job name for 'report' (any table-bound job)")
+    parser.add_argument("--skip-unreadable", action="store_true", help="skip unreadable prices instead of failing")
     args = parser.parse_args(argv)
 
     fn = jobs[args.job]
@@ -47,6 +50,8 @@ def main(argv=None) -> None:
         "fmt": args.format,
         "year": args.year,
         "num_buckets": args.buckets,
+        "name": args.name,
+        "valid_only": args.skip_unreadable or None,
     }
     kwargs = {k: v for k, v in given.items() if k in params and v is not None}
     spark = SparkSession.builder.appName(f"pricelens-{args.job}").getOrCreate()

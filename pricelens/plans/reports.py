@@ -169,6 +169,17 @@ def run_token_frequency(spark, input_path, fmt="text") -> int:
     return n_rows
 
 
+def run_report(spark, input_path, output_prefix, name) -> str:
+    """Any job of ``pricelens.plans.table_queries`` over the folder of
+    landed-line tables ``input_path``, written as one CSV report."""
+    from pricelens.plans import table_queries
+
+    job = getattr(table_queries, name, None)
+    if job is None or name.startswith("_") or not callable(job):
+        raise ValueError(f"unknown job {name!r}")
+    return write_delimited(job(spark, input_path), output_prefix)
+
+
 def run_preview(spark, input_path, n=20, fmt="text", emit: Callable[[str], object] = print) -> list[str]:
     from pricelens.operators import drop_header
 

@@ -32,7 +32,7 @@ def test_row_filters_do_not_shuffle(spark, name):
     assert "PushedFilters: [IsNotNull(value), Not(EqualTo(value,))" in text
 
 
-@pytest.mark.parametrize("name", ["car_avg_price_valid", "car_listing_counts", "stock_rows_per_date",
+@pytest.mark.parametrize("name", ["car_avg_price_valid", "car_listing_counts", "stock_rows_per_date", "quote_file_summary",
                                   "ad_reject_counts", "car_make_summary", "ad_file_summary"])
 def test_aggregates_shuffle_once_after_partial_aggregation(spark, name):
     df = getattr(tq, name)(spark, data_dir("sf0.001"))

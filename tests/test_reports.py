@@ -91,3 +91,11 @@ def test_line_folders_and_merges(spark, tmp_path):
     assert sorted(tuple(r) for r in spark.read.parquet(table).collect()) == first
     table = reports.run_ad_latest_delivery(spark, ads, str(tmp_path / "files"), num_buckets=4)
     assert spark.read.parquet(table).count() > 0
+
+
+def test_cli_report_of_any_table_job(spark, tmp_path):
+    main(["report", "--name", "ticker_quote_flags", "--input", data_dir("sf0.001"), "--output", str(tmp_path / "flags")])
+    text = open(tmp_path / "flags.csv").read().splitlines()
+    assert text[0] == "ticker,n_days,n_high_below_low,n_close_outside,n_zero_volume" and len(text) > 1
+    with pytest.raises(ValueError):
+        reports.run_report(spark, data_dir("sf0.001"), str(tmp_path / "x"), "no_such_job")
