@@ -66,3 +66,19 @@ def test_open_price_filter_reads_the_field_once(spark):
     text = df._jdf.queryExecution().optimizedPlan().toString()
     assert text.count("regexp_extract(") == 1
     assert text.count("substring_index(substring_index(") == 1
+
+
+def test_latest_jobs_deduplicate_below_the_delivery_join(spark):
+    """Copies are dropped before the latest-delivery join (join, then the
+    generator, then the distinct on the left side), so the join's
+    partitions stay free to be split when one file is huge."""
+    df = tq.car_avg_price_latest(spark, data_dir("sf0.001"))
+    lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    join = next(i for i, t in enumerate(lines) if "Join LeftSemi" in t)
+    left = [t.strip(" :+-") for t in lines[join + 1:join + 3]]
+    assert left[0].startswith("Generate inline") and left[1].startswith("Aggregate")
+
+
+def test_latest_quote_is_limited_before_the_shuffle(spark):
+    text = plan(tq.quote_upsert_latest(spark, data_dir("sf0.001")))
+    assert "WindowGroupLimit" in text and "Partial" in text
