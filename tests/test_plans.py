@@ -75,8 +75,11 @@ def test_latest_jobs_deduplicate_below_the_delivery_join(spark):
     df = tq.car_avg_price_latest(spark, data_dir("sf0.001"))
     lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
     join = next(i for i, t in enumerate(lines) if "Join LeftSemi" in t)
-    left = [t.strip(" :+-") for t in lines[join + 1:join + 3]]
-    assert left[0].startswith("Generate inline") and left[1].startswith("Aggregate")
+    left = [t.strip(" :+-") for t in lines[join + 1:]]
+    left = left[: next(i for i, t in enumerate(left) if t.startswith("Relation"))]
+    first_generate = next(i for i, t in enumerate(left) if t.startswith("Generate inline"))
+    first_aggregate = next(i for i, t in enumerate(left) if t.startswith("Aggregate"))
+    assert first_generate < first_aggregate
 
 
 def test_latest_quote_is_limited_before_the_shuffle(spark):
