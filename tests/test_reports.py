@@ -99,3 +99,14 @@ def test_cli_report_of_any_table_job(spark, tmp_path):
     assert text[0] == "ticker,n_days,n_high_below_low,n_close_outside,n_zero_volume" and len(text) > 1
     with pytest.raises(ValueError):
         reports.run_report(spark, data_dir("sf0.001"), str(tmp_path / "x"), "no_such_job")
+
+
+def test_cli_open_filter_skips_or_fails(spark, tmp_path):
+    # Made-up quote file with one unreadable Open.
+    (tmp_path / "q.csv").write_text(QUOTES + "\n2020-03-04,null,null,null,null,null,null\n")
+    main(["stock_open_at_most", "--input", str(tmp_path / "q.csv"), "--output", str(tmp_path / "kept"),
+          "--skip-unreadable"])
+    assert sorted(r.value.split(",")[0] for r in spark.read.text(str(tmp_path / "kept")).collect()) == [
+        "2020-03-02", "2021-03-01"]
+    with pytest.raises(PySparkException, match="null"):
+        main(["stock_open_at_most", "--input", str(tmp_path / "q.csv"), "--output", str(tmp_path / "strict")])
