@@ -15,21 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.functions import QUOTE_HEADER
-from pricelens.operators import (
-    count_by_value,
-    drop_header,
-    extract_field as extract_field_op,
-    format_pairs,
-    keep_keys,
-    keep_price_at_most,
-    parse_key_value as parse_key_value_op,
-    parse_month_value as parse_month_value_op,
-    preview_rows,
-    split_header as split_header_op,
-    tap as tap_op,
-)
+from pricelens import operators as ops
+from pricelens import sinks
 from pricelens.plans import cars, pairs, stocks
-from pricelens.sinks.delimited import read_delimited, write_delimited as write_delimited_op
 from pricelens.sinks.files import fresh_path, shared_dir
 from pricelens.sources import read_ad_lines, read_pair_lines, read_quote_lines
 
@@ -52,7 +40,7 @@ def _month_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def make_counts(lines: DataFrame) -> DataFrame:
     """Per-make line counts (``car``, ``n``) over the data lines of ``lines``."""
-    return count_by_value(extract_field_op(drop_header(lines), 0, "car"), "car")
+    return ops.count_by_value(ops.extract_field(ops.drop_header(lines), 0, "car"), "car")
 
 
 # ---- car advertisement lines -------------------------------------------------
@@ -123,46 +111,46 @@ def ad_price_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_field(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extract_field_op(drop_header(_ads(spark, tables_dir)), 0, "car")
+    return ops.extract_field(ops.drop_header(_ads(spark, tables_dir)), 0, "car")
 
 
-def format_pairs_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return format_pairs(make_counts(_ads(spark, tables_dir)), "car", "n", ",")
+def format_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.format_pairs(make_counts(_ads(spark, tables_dir)), "car", "n", ",")
 
 
 def tap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run all ad lines through ``tap`` into a no-op sink and return the
     recorded ``n_rows`` as one row."""
-    passed, observation = tap_op(_ads(spark, tables_dir), "ad_lines_tap")
+    passed, observation = ops.tap(_ads(spark, tables_dir), "ad_lines_tap")
     passed.write.format("noop").mode("overwrite").save()
     return spark.createDataFrame([(observation.get["n_rows"],)], "n_rows BIGINT")
 
 
-def count_by_value_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return count_by_value(_ads(spark, tables_dir).select("source"), "source")
+def count_by_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.count_by_value(_ads(spark, tables_dir).select("source"), "source")
 
 
 def write_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the per-make counts as one CSV report and read it back."""
     prefix = fresh_path(shared_dir(spark), "make_counts") + "/make_counts"
-    path = write_delimited_op(make_counts(_ads(spark, tables_dir)), prefix, ["car", "n"])
-    return read_delimited(spark, path, "car STRING, n BIGINT")
+    path = sinks.write_delimited(make_counts(_ads(spark, tables_dir)), prefix, ["car", "n"])
+    return sinks.read_delimited(spark, path, "car STRING, n BIGINT")
 
 
 def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return preview_rows(drop_header(_ads(spark, tables_dir)).select("value"), 20)
+    return ops.preview_rows(ops.drop_header(_ads(spark, tables_dir)).select("value"), 20)
 
 
-def drop_header_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return drop_header(_ads(spark, tables_dir)).select("value")
+def drop_header(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.drop_header(_ads(spark, tables_dir)).select("value")
 
 
-def split_header_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return split_header_op(_ads(spark, tables_dir).select("value"))[1]
+def split_header(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.split_header(_ads(spark, tables_dir).select("value"))[1]
 
 
-def keep_keys_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return keep_keys(drop_header(_ads(spark, tables_dir))).select("value")
+def keep_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.keep_keys(ops.drop_header(_ads(spark, tables_dir))).select("value")
 
 
 # ---- daily quote lines -------------------------------------------------------
@@ -197,7 +185,7 @@ def ticker_quote_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_month_value(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_month_value_op(drop_header(_quotes(spark, tables_dir), QUOTE_HEADER))
+    return ops.parse_month_value(ops.drop_header(_quotes(spark, tables_dir), QUOTE_HEADER))
 
 
 def stock_monthly_avg_close(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,7 +224,7 @@ def stock_monthly_avg_close_by_file(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def parse_key_value(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_key_value_op(_make_price(spark, tables_dir))
+    return ops.parse_key_value(_make_price(spark, tables_dir))
 
 
 def mean_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,8 +243,8 @@ def stock_value_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.token_frequency(_month_mean(spark, tables_dir))
 
 
-def keep_price_at_most_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return keep_price_at_most(_make_price(spark, tables_dir)).select("value")
+def keep_price_at_most(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.keep_price_at_most(_make_price(spark, tables_dir)).select("value")
 
 
 # ---- reference SQL (DuckDB dialect) for tests --------------------------------

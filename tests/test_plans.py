@@ -25,7 +25,7 @@ def test_no_python_in_plan(spark, name):
 
 
 @pytest.mark.parametrize("name", ["car_budget_listings", "car_budget_listings_valid", "stock_open_at_most",
-                                  "stock_open_at_most_valid", "drop_header_query", "keep_keys_query"])
+                                  "stock_open_at_most_valid", "drop_header", "keep_keys"])
 def test_row_filters_do_not_shuffle(spark, name):
     text = plan(getattr(tq, name)(spark, data_dir("sf0.001")))
     assert "Exchange" not in text

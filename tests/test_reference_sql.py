@@ -36,16 +36,16 @@ CASES = {
     "pair_price_frequency_by_list": (tq.pair_price_frequency_by_list, pairs.PAIR_PRICE_FREQUENCY_BY_LIST_SQL),
     "car_price_frequency": (tq.car_price_frequency, pairs.CAR_PRICE_FREQUENCY_SQL),
     "stock_value_frequency": (tq.stock_value_frequency, pairs.STOCK_VALUE_FREQUENCY_SQL),
-    "keep_price_at_most": (tq.keep_price_at_most_query, pairs.KEEP_PRICE_AT_MOST_SQL),
+    "keep_price_at_most": (tq.keep_price_at_most, pairs.KEEP_PRICE_AT_MOST_SQL),
     "extract_field": (tq.extract_field, tq.EXTRACT_FIELD_SQL),
-    "format_pairs": (tq.format_pairs_query, tq.FORMAT_PAIRS_SQL),
+    "format_pairs": (tq.format_pairs, tq.FORMAT_PAIRS_SQL),
     "tap": (tq.tap, tq.TAP_SQL),
-    "count_by_value": (tq.count_by_value_query, tq.COUNT_BY_VALUE_SQL),
+    "count_by_value": (tq.count_by_value, tq.COUNT_BY_VALUE_SQL),
     "write_delimited": (tq.write_delimited, tq.MAKE_COUNTS_SQL),
     "preview": (tq.preview, tq.PREVIEW_SQL),
-    "drop_header": (tq.drop_header_query, tq.DROP_HEADER_SQL),
-    "split_header": (tq.split_header_query, tq.SPLIT_HEADER_SQL),
-    "keep_keys": (tq.keep_keys_query, tq.KEEP_KEYS_SQL),
+    "drop_header": (tq.drop_header, tq.DROP_HEADER_SQL),
+    "split_header": (tq.split_header, tq.SPLIT_HEADER_SQL),
+    "keep_keys": (tq.keep_keys, tq.KEEP_KEYS_SQL),
     "ticker_monthly_ohlc": (tq.ticker_monthly_ohlc, stocks.TICKER_MONTHLY_OHLC_SQL),
     "ticker_quote_flags": (tq.ticker_quote_flags, stocks.TICKER_QUOTE_FLAGS_SQL),
     "ad_price_corrections": (tq.ad_price_corrections, cars.AD_PRICE_CORRECTIONS_SQL),
