@@ -123,17 +123,11 @@ def _entropy_spans(text: Column, allowed: tuple[str, ...]) -> Column:
 
 def secret_spans(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
     """All secrets of a text: an array of (``start``, ``kind``, ``end``), sorted;
-    ``kind`` indexes ``KINDS``.  An entropy span inside a pattern's span says
-    nothing new and is left out.  A null or empty text has none."""
+    ``kind`` indexes ``KINDS``.  An entropy span marks the random part alone, so
+    it may lie inside a pattern's span.  A null or empty text has none."""
     text = F.coalesce(text, F.lit(""))
-    base = F.concat(_matches(text, ASSIGN, 0, 2, 6), _matches(text, ACCESS, 1), _matches(text, HEX, 2))
-
-    def with_entropy(spans):
-        new = F.filter(_entropy_spans(text, allowed),
-                       lambda e: ~F.exists(spans, lambda b: (b.start <= e.start) & (b.end >= e.end)))
-        return F.array_sort(F.concat(spans, new))
-
-    return let(base, with_entropy)
+    return F.array_sort(F.concat(_matches(text, ASSIGN, 0, 2, 6), _matches(text, ACCESS, 1), _matches(text, HEX, 2),
+                                 _entropy_spans(text, allowed)))
 
 
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
