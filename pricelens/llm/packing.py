@@ -219,8 +219,11 @@ def pack(docs: DataFrame, ranks: str, window: int = 1024) -> DataFrame:
     return ranked.mapInPandas(run, ", ".join(f"{c} long" for c in columns))
 
 
-def pack_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all ``documents`` into sequences of 1024 tokens.  ``tokenizer_dir``
-    holds ``byte_bpe_50k.tiktoken``; by default TOKENIZER_DIR names it."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return pack(read_table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.tiktoken"))
+def default_ranks() -> str:
+    """The rank file ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def pack_documents(spark: SparkSession, tables_dir: str, ranks: str | None = None) -> DataFrame:
+    """Pack all ``documents`` into sequences of 1024 tokens."""
+    return pack(read_table(spark, tables_dir, "documents"), ranks or default_ranks())

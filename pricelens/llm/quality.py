@@ -20,7 +20,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.common import read_table
@@ -132,6 +132,17 @@ def score(docs: DataFrame, model: OrdinalModel, least: float = 0.5) -> DataFrame
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, expected_grade double, p_good double, keep boolean")
 
 
+def is_good(docs: DataFrame, model: OrdinalModel, least: float = 0.5) -> Column:
+    """Whether ``score`` would keep a row of ``docs``, as a column to filter by."""
+    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.thresholds))
+
+    def judge(texts: pd.Series) -> pd.Series:
+        own = OrdinalModel(*shared.value)
+        return pd.Series([bool(own.tails(features(t))[-1] >= least) for t in texts], dtype=bool)
+
+    return F.pandas_udf(judge, "boolean")(docs["text"])
+
+
 def grade_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grade all ``documents`` with a model fitted on ``labels``."""
     docs = read_table(spark, tables_dir, "documents")
