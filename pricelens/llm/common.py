@@ -21,11 +21,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def _staging_root(spark: SparkSession) -> str:
     """``spark.checkpoint.dir``; a plain local session without one gets a new
     temporary folder, because driver and executors are one process there."""
-    if not spark.conf.get(CHECKPOINT_DIR_KEY, None):
-        master = spark.sparkContext.master
-        if master == "local" or master.startswith("local["):
-            spark.conf.set(CHECKPOINT_DIR_KEY, tempfile.mkdtemp(prefix="staged-"))
-    return shared_dir(spark)
+    if spark.conf.get(CHECKPOINT_DIR_KEY, None):
+        return shared_dir(spark)
+    context = spark.sparkContext
+    if not context.getCheckpointDir() and (context.master == "local" or context.master.startswith("local[")):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="staged-"))
+    return context.getCheckpointDir() or shared_dir(spark)
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:

@@ -7,9 +7,10 @@ pair at that likeness meets in some band with the wanted recall; colliding
 paragraphs are compared exactly.
 
 A band's bucket can hold very many variants of one passage, so its pairs are never
-all listed.  First every paragraph is compared with its buckets' smallest member;
-the links found join most of a group.  Only members of a bucket that are still in
-different groups are then compared with each other.
+all listed.  First every paragraph is compared with one member of each of its
+buckets, another one in every band; the links found join most of a group.  Buckets
+whose members are still in different groups are then searched block by block for
+links between these groups; a task sees two blocks at a time and returns links only.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from pricelens.llm.common import read_table, stage
 from pricelens.llm.components import components
 
 SHINGLE = 5
+#: Members of a bucket in one block, and rows that one call of the search gets.
+BLOCK, CALL_ROWS = 1024, 4096
 
 
 def tune_bands(likeness: float, recall: float = 0.999, most: int = 20) -> tuple[int, int]:
@@ -46,12 +49,14 @@ def shingles(text: str) -> set[str]:
     return {" ".join(words[i : i + SHINGLE]) for i in range(max(len(words) - SHINGLE, 0) + 1)}
 
 
-def _band_keys(hashes: np.ndarray, factors: np.ndarray, offsets: np.ndarray, bands: int) -> np.ndarray:
+def _band_keys(hashes: np.ndarray, factors: np.ndarray, offsets: np.ndarray, bands: int) -> tuple[np.ndarray, bytes]:
+    """A key for each band, and one byte of each hash of the signature."""
     least = np.full(len(factors), np.iinfo(np.uint64).max, dtype=np.uint64)
     for i in range(0, len(hashes), 4096):  # a very long paragraph is hashed in pieces
         part = hashes[i : i + 4096]
         least = np.minimum(least, (part[:, None] * factors[None, :] + offsets[None, :]).min(axis=0))
-    return np.array([xxhash.xxh64_intdigest(band.tobytes()) for band in least.reshape(bands, -1)], dtype=np.uint64).view(np.int64)
+    keys = np.array([xxhash.xxh64_intdigest(band.tobytes()) for band in least.reshape(bands, -1)], dtype=np.uint64)
+    return keys.view(np.int64), (least >> np.uint64(40)).astype(np.uint8).tobytes()
 
 
 def paragraphs(docs: DataFrame, min_words: int, bands: int, rows: int) -> DataFrame:
@@ -76,12 +81,17 @@ def paragraphs(docs: DataFrame, min_words: int, bands: int, rows: int) -> DataFr
                         hashes = np.fromiter((xxhash.xxh64_intdigest(plain[starts[i] : ends[min(i + SHINGLE, len(words)) - 1] - 1])
                                               for i in range(last)), dtype=np.uint64, count=last)
                         out.append((doc_id, at, at + len(line), len(words), xxhash.xxh3_64_intdigest(plain) - (1 << 63),
-                                    _band_keys(hashes, factors, offsets, bands), plain.decode()))
+                                    *_band_keys(hashes, factors, offsets, bands), plain.decode()))
                     at += len(line) + 1
-            yield pd.DataFrame(out, columns=["doc_id", "start", "end", "words", "digest", "bands", "plain"])
+            yield pd.DataFrame(out, columns=["doc_id", "start", "end", "words", "digest", "bands", "signature", "plain"])
 
     return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, start long, end long, words int, digest long, bands array<long>, plain string")
+        run, "doc_id long, start long, end long, words int, digest long, bands array<long>, signature binary, plain string")
+
+
+def alike(x: set[str], y: set[str], likeness: float) -> bool:
+    common = len(x & y)
+    return common >= likeness * (len(x) + len(y) - common)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: float) -> DataFrame:
@@ -89,17 +99,64 @@ def _verified(pairs: DataFrame, texts: DataFrame, likeness: float) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            alike = []
-            for x, y in zip(batch["x"], batch["y"]):
-                x, y = shingles(x), shingles(y)
-                common = len(x & y)
-                alike.append(common >= likeness * (len(x) + len(y) - common))
-            yield batch.loc[np.array(alike, dtype=bool), ["a", "b"]]
+            near = [alike(shingles(x), shingles(y), likeness) for x, y in zip(batch["x"], batch["y"])]
+            yield batch.loc[np.array(near, dtype=bool), ["a", "b"]]
 
+    texts = texts.select("digest", "plain")
     both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
     return both.select("a", "b", "x", "y").mapInPandas(run, "a long, b long")
 
 
+def _links_between_groups(members: DataFrame, texts: DataFrame, likeness: float) -> DataFrame:
+    """Links that join different groups (``passage``) within a bucket (``band``,
+    ``key``).  Signatures that agree in far fewer bytes than ``likeness`` lets
+    expect (3.5 standard deviations) rule a pair out; all others are compared
+    exactly, unless links found before already join them."""
+    sizes = members.groupBy("band", "key").agg(
+        F.count("*").alias("n"), F.min("passage").alias("x"), F.max("passage").alias("y")).where("x < y")
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    apart = members.join(sizes.select("band", "key", blocks.alias("blocks")), ["band", "key"])
+    own = F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int")
+    apart = apart.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    apart = apart.select("digest", "passage", F.xxhash64("band", "key", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"))
+    apart = stage(apart, "paragraph-apart")
+    calls = apart.count() // CALL_ROWS + 1
+
+    def search(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values("bucket")
+        digests, passages, plain = part["digest"].to_numpy(), part["passage"].to_numpy(), part["plain"].to_numpy()
+        signatures = np.frombuffer(b"".join(part["signature"]), dtype=np.uint8).reshape(len(part), -1)
+        hashes = signatures.shape[1]
+        least = hashes * likeness - 3.5 * math.sqrt(hashes * likeness * (1 - likeness))
+        sets: dict[int, set[str]] = {}
+        group: dict[int, int] = {}
+        links = []
+
+        def root(x: int) -> int:
+            while (up := group.get(x, x)) != x:
+                x = up
+            return x
+
+        def of(i: int) -> set[str]:
+            if digests[i] not in sets:
+                sets[digests[i]] = shingles(plain[i])
+            return sets[digests[i]]
+
+        first = np.flatnonzero(np.r_[True, np.diff(part["bucket"].to_numpy()) != 0])
+        for begin, end in zip(first, np.r_[first[1:], len(part)]):
+            for i in range(begin, end - 1):
+                equal = (signatures[i + 1 : end] == signatures[i]).sum(axis=1)
+                for j in i + 1 + np.flatnonzero((equal >= least) & (passages[i + 1 : end] != passages[i])):
+                    x, y = root(passages[i]), root(passages[j])
+                    if x != y and alike(of(i), of(j), likeness):
+                        group[max(x, y)] = min(x, y)
+                        links.append((digests[i], digests[j]))
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    rows = apart.join(texts, "digest").withColumn("call", F.pmod("bucket", F.lit(calls)))
+    return rows.groupBy("call").applyInPandas(search, "a long, b long")
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50, likeness: float = 0.8) -> DataFrame:
     """Every paragraph that occurs again, in the same or another document.
 
@@ -107,24 +164,22 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, likeness: float = 0.
     ``passage`` (the group's id), ``copies`` (its size) and ``remove``: true for
     all but the first occurrence by ``doc_id`` and place.  ``docs`` has ``doc_id``
     and ``text``; other columns are ignored.  Null texts have no paragraphs."""
-    found = stage(paragraphs(docs, min_words, *tune_bands(likeness)), "paragraphs")
+    bands, rows = tune_bands(likeness)
+    found = stage(paragraphs(docs, min_words, bands, rows), "paragraphs")
     banded = found.select("digest", "bands").dropDuplicates(["digest"]).select("digest", F.posexplode("bands").alias("band", "key"))
-    shared = banded.groupBy("band", "key").agg(F.min("digest").alias("first"), F.max("digest").alias("last"))
-    shared = stage(shared.where(F.col("first") < F.col("last")).drop("last"), "paragraph-buckets")
+    centre = F.min(F.struct(F.xxhash64("digest", "band"), F.col("digest").alias("digest"))).digest
+    shared = banded.groupBy("band", "key").agg(centre.alias("centre"), F.min("digest").alias("x"), F.max("digest").alias("y"))
+    shared = stage(shared.where("x < y").drop("x", "y"), "paragraph-buckets")
     members = stage(banded.join(shared, ["band", "key"]), "paragraph-collisions")
-    wanted = members.select("digest").distinct()
-    texts = stage(found.select("digest", "plain").join(wanted, "digest", "left_semi").dropDuplicates(["digest"]), "paragraph-texts")
+    texts = found.select("digest", "plain", "signature").join(members.select("digest").distinct(), "digest", "left_semi")
+    texts = stage(texts.dropDuplicates(["digest"]), "paragraph-texts")
 
-    near = members.where(F.col("first") < F.col("digest")).select(F.col("first").alias("a"), F.col("digest").alias("b")).distinct()
-    links = stage(_verified(near, texts, likeness), "paragraph-links")
+    near = members.where("centre <> digest").select(F.least("centre", "digest").alias("a"), F.greatest("centre", "digest").alias("b"))
+    links = stage(_verified(near.distinct(), texts, likeness), "paragraph-links")
     groups = components(links, "paragraph-groups").toDF("digest", "passage")
 
     placed = members.join(groups, "digest", "left").withColumn("passage", F.coalesce("passage", "digest"))
-    mixed = placed.groupBy("band", "key").agg(F.min("passage").alias("x"), F.max("passage").alias("y")).where("x < y").select("band", "key")
-    open_rows = stage(placed.join(mixed, ["band", "key"]).select("band", "key", "digest", "passage"), "paragraph-open")
-    left, right = open_rows.toDF("band", "key", "a", "pa"), open_rows.toDF("band", "key", "b", "pb")
-    others = left.join(right, ["band", "key"]).where("pa < pb").select("a", "b").distinct()
-    more = _verified(others, texts, likeness)
+    more = stage(_links_between_groups(placed, texts, likeness), "paragraph-more-links")
     groups = components(links.union(more), "paragraph-groups").toDF("digest", "passage")
 
     kinds = found.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("place"))
