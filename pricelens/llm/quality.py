@@ -58,42 +58,66 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - self.weights[found].sum(dtype=np.float64), -30, 30)))
 
 
-def fit(rows: list[np.ndarray], grades: np.ndarray, least_documents: int = 4, steps: int = 300, penalty: float = 5e-4,
-        rate: float = 0.05) -> OrdinalModel:
-    """Fit by gradient descent (Adam) on the penalised likelihood.
+def _slopes(score: np.ndarray, low: float, gap: float, grades: np.ndarray) -> tuple[np.ndarray, float, float]:
+    """Slopes of the mean negative log-likelihood by each row's score, by the
+    first threshold, and by the log of the gap to the second."""
+    n, i = len(score), np.arange(len(score))
+    sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+    below = np.stack([np.zeros(n), sigmoid(low - score), sigmoid(low + gap - score), np.ones(n)])
+    slope = below * (1 - below)
+    own = np.maximum(below[grades + 1, i] - below[grades, i], 1e-9)
+    upper, lower = slope[grades + 1, i] / own, slope[grades, i] / own
+    by_high = -(np.where(grades == 1, upper, 0) - np.where(grades == 2, lower, 0)).sum() / n
+    return (upper - lower) / n, -(upper - lower).sum() / n, by_high * gap
+
+
+def _descend(x: np.ndarray, pace: np.ndarray, steps: int, gradient) -> np.ndarray:
+    """Gradient descent with momentum."""
+    speed = np.zeros_like(x)
+    for t in range(1, steps + 1):
+        speed = t / (t + 3) * speed - pace * gradient(x)
+        x = x + speed
+    return x
 
-    Features of fewer than ``least_documents`` rows get no weight.  Without
-    rows, every document is as likely good as not."""
+
+def fit(rows: list[np.ndarray], grades: np.ndarray, least_documents: int = 4, steps: int = 300, penalty: float = 1e-4,
+        rate: float = 4.0, unseen: int = 4) -> OrdinalModel:
+    """Fit the weights to most rows and the thresholds to every ``unseen``-th,
+    which the weights have not seen: they know their own rows too well to tell
+    how sure they can be of others.
+
+    Features of fewer than ``least_documents`` rows get no weight.  With too few
+    rows to fit, every document is as likely good as not."""
     weights = np.zeros(FEATURES, dtype=np.float32)
-    if not rows:
+    apart = np.arange(len(rows)) % unseen == unseen - 1
+    seen, n = [r for r, out in zip(rows, apart) if not out], int((~apart).sum())
+    if not apart.any():
         return OrdinalModel(weights, np.array([-1.0, 0.0]))
-    columns, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    columns, owner = np.concatenate(seen), np.repeat(np.arange(n), [len(r) for r in seen])
     common = np.bincount(columns, minlength=FEATURES) >= least_documents
     columns, owner = columns[common[columns]], owner[common[columns]]
     used, columns = np.unique(columns, return_inverse=True)
-    n = len(rows)
     share = np.array([(grades > g).mean() for g in range(GRADES - 1)]).clip(0.01, 0.99)
     first = np.log(1 / share - 1)
-    # Parameters: weights, the first threshold, the log of the gap to the second.
-    x = np.concatenate([np.zeros(len(used)), [first[0], np.log(max(first[1] - first[0], 0.1))]])
-    m, v = np.zeros_like(x), np.zeros_like(x)
-    sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -30, 30)))
-    for t in range(1, steps + 1):
-        w, low, gap = x[:-2], x[-2], np.exp(x[-1])
-        score = np.bincount(owner, weights=w[columns], minlength=n)
-        below = np.stack([np.zeros(n), sigmoid(low - score), sigmoid(low + gap - score), np.ones(n)])
-        slope = below * (1 - below)
-        own, i = np.maximum(below[grades + 1, np.arange(n)] - below[grades, np.arange(n)], 1e-9), np.arange(n)
-        upper, lower = slope[grades + 1, i] / own, slope[grades, i] / own
-        by_score = (upper - lower) / n
-        by_low = -(upper - lower).sum() / n
-        by_high = -(np.where(grades == 1, upper, 0) - np.where(grades == 2, lower, 0)).sum() / n
-        gradient = np.concatenate([np.bincount(columns, weights=by_score[owner], minlength=len(used)) + penalty * w,
-                                   [by_low, by_high * gap]])
-        m, v = 0.9 * m + 0.1 * gradient, 0.999 * v + 0.001 * gradient**2
-        x = x - rate * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
-    weights[used] = x[:-2]
-    return OrdinalModel(weights, np.array([x[-2], x[-2] + np.exp(x[-1])]))
+    start = np.array([first[0], np.log(max(first[1] - first[0], 0.1))])
+
+    def by_weights(x: np.ndarray) -> np.ndarray:
+        by_score, by_low, by_gap = _slopes(np.bincount(owner, weights=x[columns], minlength=n), x[-2], np.exp(x[-1]), grades[~apart])
+        return np.r_[np.bincount(columns, weights=by_score[owner], minlength=len(used)) + penalty * x[:-2], by_low, by_gap]
+
+    # Steps that are safe for rows with so many features; the thresholds take larger ones.
+    pace = np.r_[np.full(len(used), rate * n / max(len(owner), 1)), 1.0, 1.0]
+    weights[used] = _descend(np.r_[np.zeros(len(used)), start], pace, steps, by_weights)[:-2]
+
+    score = np.array([weights[r].sum(dtype=np.float64) for r, out in zip(rows, apart) if out])
+    spread = max(score.std(), 1e-6)
+
+    def by_thresholds(x: np.ndarray) -> np.ndarray:
+        by_score, by_low, by_gap = _slopes(x[0] * score / spread, x[1], np.exp(x[2]), grades[apart])
+        return np.array([(by_score * score).sum() / spread, by_low, by_gap])
+
+    scale, low, gap = _descend(np.r_[1.0, start], np.full(3, 0.3), 1000, by_thresholds)
+    return OrdinalModel(weights * np.float32(scale / spread), np.array([low, low + np.exp(gap)]))
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> OrdinalModel:
@@ -115,7 +139,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> OrdinalMo
     return fit([np.frombuffer(b, dtype=np.int32) for b in rows["found"]], rows["grade"].to_numpy(dtype=np.int64))
 
 
-def score(docs: DataFrame, model: OrdinalModel, least: float = 0.5) -> DataFrame:
+def score(docs: DataFrame, model: OrdinalModel, least: float = 0.6) -> DataFrame:
     """``doc_id``, ``expected_grade`` (0 to 2), ``p_good`` and ``keep`` for each row.
 
     ``keep`` is true if a good grade has probability ``least`` or more.  Null and
@@ -132,7 +156,7 @@ def score(docs: DataFrame, model: OrdinalModel, least: float = 0.5) -> DataFrame
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, expected_grade double, p_good double, keep boolean")
 
 
-def is_good(docs: DataFrame, model: OrdinalModel, least: float = 0.5) -> Column:
+def is_good(docs: DataFrame, model: OrdinalModel, least: float = 0.6) -> Column:
     """Whether ``score`` would keep a row of ``docs``, as a column to filter by."""
     shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.thresholds))
 
