@@ -34,6 +34,7 @@ def main(argv=None) -> None:
     parser.add_argument("--year", help="only lines starting with this year")
     parser.add_argument("--buckets", type=int, help="bucket count of a merged table (a few hundred MB each)")
     parser.add_argument("--name", help="job name for 'report' (any table-bound job)")
+    parser.add_argument("--kind", help="kind of lists to count in a landed table: make_price or month_mean")
     parser.add_argument("--skip-unreadable", action="store_true", help="skip unreadable prices instead of failing")
     args = parser.parse_args(argv)
 
@@ -51,6 +52,7 @@ def main(argv=None) -> None:
         "year": args.year,
         "num_buckets": args.buckets,
         "name": args.name,
+        "kind": args.kind,
         "valid_only": args.skip_unreadable or None,
     }
     kwargs = {k: v for k, v in given.items() if k in params and v is not None}

@@ -78,3 +78,8 @@ def require(value: Column, line: Column | str, what: str) -> Column:
     it is NULL."""
     message = F.concat(F.lit(f"{what} in line: "), F.coalesce(as_column(line), F.lit("<null>")))
     return F.coalesce(value, F.raise_error(message))
+
+
+def first_field(column: str = "value") -> Column:
+    """Field 0, which is empty for a line made only of commas."""
+    return F.coalesce(field(column, 0), F.lit(""))

@@ -1,7 +1,7 @@
 """Operators: DataFrame -> DataFrame steps that the jobs are composed of."""
 
 from pricelens.operators.aggregates import count_by_value, frequency_lines, mean_by_key
-from pricelens.operators.deliveries import distinct_lines, latest_delivery, latest_per_key
+from pricelens.operators.deliveries import latest_delivery, latest_per_key
 from pricelens.operators.filters import (
     BUDGET_CEILING,
     BUDGET_MAKES,
@@ -12,7 +12,7 @@ from pricelens.operators.filters import (
     valid_price_at_most,
 )
 from pricelens.operators.headers import drop_header, split_header
-from pricelens.operators.observe import log_rows, preview, preview_rows, tap
+from pricelens.operators.observe import log_rows, pass_logged, preview, preview_rows, tap
 from pricelens.operators.once import compute_once
 from pricelens.operators.projections import (
     extract_field,
@@ -27,7 +27,6 @@ __all__ = [
     "BUDGET_MAKES",
     "compute_once",
     "count_by_value",
-    "distinct_lines",
     "drop_header",
     "extract_field",
     "format_pairs",
@@ -38,6 +37,7 @@ __all__ = [
     "latest_delivery",
     "latest_per_key",
     "log_rows",
+    "pass_logged",
     "mean_by_key",
     "pair_text",
     "parse_key_value",

@@ -10,104 +10,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.operators.once import compute_once
-
 
 def latest_delivery(
     lines: DataFrame,
-    file: str = "file",
-    landed_at: str = "landed_at",
     dedupe: bool = True,
     deliveries: DataFrame | None = None,
-    hot_share: float = 0.01,
 ) -> DataFrame:
     """Rows of each file's latest delivery; with ``dedupe`` identical copies
     (a delivery listed twice) collapse to one.
 
+    Rows are told apart by ``file``, ``line_no`` and ``landed_at``.
     ``deliveries`` are the rows that decide which delivery is the latest
     (default: ``lines`` itself).  Pass all raw lines when ``lines`` has
     already been narrowed to parsed, valid rows: a delivery replaces the
-    file even if none of its lines is valid.  Narrowing first keeps the join
-    cheap at scale, since only the parsed columns then cross the network.
+    file even if none of its lines is valid.
 
-    The latest landing time per file is one row per file, joined back with
-    a left-semi join; it is broadcast when Spark's size check allows.
-    Otherwise the join shuffles the lines by file.  With ``dedupe`` the
-    copies are dropped on that same partitioning, so whole rows move once;
-    files holding more than ``hot_share`` of all lines (at most
-    ``1 / hot_share`` of them, collected as a list) take a separate path:
-    their rows are matched against a broadcast of just those files and
-    deduplicated by their whole content, so no huge file lands in one task.
-    """
+    Replaced deliveries are dropped first, by a semi-join with one row per
+    file, which Spark broadcasts when its size check allows.  What is left is
+    dealt out by file and line number, so that copies meet while a huge file
+    is spread over all tasks."""
     source = lines if deliveries is None else deliveries
-    newest = source.groupBy(file).agg(F.max(landed_at).alias(landed_at))
-    if not dedupe:
-        return lines.join(newest, [file, landed_at], "left_semi").select(*lines.columns)
-
-    hot = _hot_files(source, file, landed_at, hot_share)
-    if not hot:
-        current = lines.join(newest, [file, landed_at], "left_semi")
-        return current.distinct().select(*lines.columns)
-
-    spark = lines.sparkSession
-    hot_names = [name for name, _ in hot]
-    hot_newest = spark.createDataFrame(hot, newest.schema)
-    is_hot = F.col(file).isin(hot_names)
-    cold = (
-        lines.where(~is_hot)
-        .join(newest.where(~is_hot), [file, landed_at], "left_semi")
-        .distinct()
-    )
-    hot_rows = (
-        lines.where(is_hot)
-        .join(F.broadcast(hot_newest), [file, landed_at], "left_semi")
-        .distinct()
-    )
-    return cold.unionByName(hot_rows).select(*lines.columns)
-
-
-def _hot_files(source: DataFrame, file: str, landed_at: str, hot_share: float) -> list[tuple]:
-    """(file, latest landing time) of the files holding more than
-    ``hot_share`` of all rows.  One pass over the per-file counts: their sum
-    is observed while the largest ``1 / hot_share`` files are taken, since
-    no more files than that can exceed the share."""
-    if not 0 < hot_share <= 1:
-        raise ValueError(f"hot_share must be in (0, 1], got {hot_share}")
-    limit = int(1 / hot_share)
-    per_file = source.groupBy(file).agg(F.max(landed_at).alias(landed_at), F.count(F.lit(1)).alias("n"))
-    total = Observation("rows")
-    observed = per_file.observe(total, F.sum("n").alias("total"))
-    top = observed.orderBy(F.col("n").desc()).limit(limit).collect()
-    all_rows = total.get["total"] or 0
-    return [(r[file], r[landed_at]) for r in top if r["n"] > hot_share * all_rows]
-
-
-def before_latest_join(deduplicated: DataFrame) -> DataFrame:
-    """Keep deduplicated rows deduplicated *before* the latest-delivery join.
-
-    Catalyst would otherwise move the semi-join below the ``distinct`` and
-    deduplicate on the join's (file, landed_at) partitioning; that saves a
-    shuffle but pins a huge file to one task, since adaptive execution may
-    not split a join partition that a later step relies on.  With the
-    ``distinct`` first, rows are spread by their whole content and a hot
-    file's join partition can be split.  When the per-file table is small
-    enough to broadcast, the order costs nothing extra."""
-    return compute_once(deduplicated)
-
-
-def distinct_lines(
-    rows: DataFrame, columns: Sequence[str], identity: Sequence[str] = ("file", "line_no", "landed_at")
-) -> DataFrame:
-    """One row per line identity, keeping ``columns`` derived from the line.
-
-    Rows equal in ``identity`` are copies of one line, so their derived
-    columns are equal too and grouping by identity plus columns drops the
-    copies without carrying the raw line through the shuffle."""
-    keep = list(identity) + [c for c in columns if c not in identity]
-    return rows.select(*keep).distinct()
+    newest = source.groupBy("file").agg(F.max("landed_at").alias("landed_at"))
+    current = lines.join(newest, ["file", "landed_at"], "left_semi")
+    if dedupe:
+        current = current.repartition("file", "line_no").distinct()
+    return current.select(*lines.columns)
 
 
 def latest_per_key(
@@ -115,9 +45,9 @@ def latest_per_key(
     keys: Sequence[str],
     order: Sequence[str] = ("landed_at", "line_no"),
 ) -> DataFrame:
-    """One row per key: the row greatest in ``order``; remaining ties are
-    broken by the other columns, so the choice is deterministic and
-    identical rows count once.
+    """One row per key: the row greatest in ``order``.  Rows that are equal in
+    the keys and ``order`` should be copies, so that the choice is always the
+    same.  No other column is compared, so those not used later are not moved.
 
     Written as ``row_number() = 1`` over the key, which Spark plans with a
     partial group limit before the shuffle: every map task keeps only its
@@ -127,6 +57,6 @@ def latest_per_key(
     keys = list(keys)
     order = list(order)
     rest = [c for c in rows.columns if c not in keys and c not in order]
-    newest_first = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order + rest])
+    newest_first = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
     ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
     return ranked.where(F.col("_rank") == 1).select(*keys, *order, *rest)

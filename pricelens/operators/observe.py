@@ -51,18 +51,30 @@ def preview(
     return shown
 
 
-def _log_batches(batches):
-    logger = logging.getLogger("pricelens.results")
-    for batch in batches:
-        for text in batch.column(0).to_pylist():
-            logger.info("%s", text)
-    return iter(())
+def pass_logged(df: DataFrame) -> DataFrame:
+    """Pass the first column on as text (``value``) and log every row: logger
+    ``pricelens.results``, level INFO, on the standard error of the executors,
+    where the rows are.  Nothing is gathered on the driver."""
+
+    def write_log(batches):
+        import logging
+        import sys
+
+        logger = logging.getLogger("pricelens.results")
+        logger.setLevel(logging.INFO)
+        if not logger.handlers:  # workers start without any
+            handler = logging.StreamHandler(sys.stderr)
+            handler.setFormatter(logging.Formatter("%(levelname)s %(name)s: %(message)s"))
+            logger.addHandler(handler)
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                logger.info("%s", text)
+            yield batch
+
+    return df.select(df[df.columns[0]].cast("string").alias("value")).mapInArrow(write_log, "value STRING")
 
 
 def log_rows(df: DataFrame) -> None:
-    """Log every row's first column (as text, logger ``pricelens.results``,
-    level INFO) on the executors, where the rows are; nothing is gathered
-    on the driver.  Runs as a DataFrame action, so observations on ``df``
-    are reported when it finishes."""
-    first = df.select(df[df.columns[0]].cast("string").alias("value"))
-    first.mapInArrow(_log_batches, "value STRING").write.format("noop").mode("overwrite").save()
+    """Log every row as ``pass_logged`` does.  Runs as a DataFrame action, so
+    observations on ``df`` are reported when it finishes."""
+    pass_logged(df).write.format("noop").mode("overwrite").save()

@@ -19,7 +19,6 @@ from pricelens.operators import (
     BUDGET_CEILING,
     BUDGET_MAKES,
     count_by_value,
-    distinct_lines,
     drop_header,
     extract_field,
     keep_keys,
@@ -30,7 +29,6 @@ from pricelens.operators import (
     split_header,
     valid_price_at_most,
 )
-from pricelens.operators.deliveries import before_latest_join
 from pricelens.operators.filters import key_in
 from pricelens.plans.pairs import token_frequency
 from pricelens.plans.validation import (
@@ -197,7 +195,10 @@ def ad_price_corrections(lines: DataFrame) -> DataFrame:
     rows = lines.select("file", "line_no", "landed_at", "value")
     deliveries = rows.select("file", "landed_at").distinct()
     newest_first = Window.partitionBy("file").orderBy(F.col("landed_at").desc())
-    ranked = deliveries.withColumn("rank", F.row_number().over(newest_first)).where(F.col("rank") <= 2)
+    # A file delivered once has nothing to compare, so its lines stay out of the join.
+    ranked = deliveries.withColumn("rank", F.row_number().over(newest_first)).withColumn(
+        "again", F.count(F.lit(1)).over(Window.partitionBy("file"))
+    ).where((F.col("rank") <= 2) & (F.col("again") > 1)).drop("again")
     tagged = rows.join(ranked, ["file", "landed_at"])
 
     def of(rank: int, column: str):
@@ -217,13 +218,11 @@ def car_avg_price_latest(lines: DataFrame, header: str = CAR_HEADER) -> DataFram
     of each file (re-deliveries and listed-twice copies count once).
 
     Lines are parsed where they are read; only (lineage, make, price) of
-    valid lines are deduplicated and then matched to the latest delivery of
-    their file, which is decided over all lines."""
+    valid lines are matched to the latest delivery of their file, which is
+    decided over all lines, and then deduplicated."""
     classified = classify_ad_lines(lines, header, [*LINEAGE, "car", "price", "reason"])
-    priced = distinct_lines(classified.where(F.col("reason") == "ok"), ["car", "price"])
-    current = latest_delivery(
-        before_latest_join(priced), dedupe=False, deliveries=lines.select("file", "landed_at")
-    )
+    priced = classified.where(F.col("reason") == "ok").select("file", "line_no", "landed_at", "car", "price")
+    current = latest_delivery(priced, deliveries=lines.select("file", "landed_at"))
     return current.groupBy("car").agg(F.avg("price").alias("avg_price"), F.count(F.lit(1)).alias("n"))
 
 
@@ -231,14 +230,26 @@ def car_listing_counts_latest(lines: DataFrame, header: str = CAR_HEADER) -> Dat
     """Ad lines per make over the current content of each file."""
     data = lines.where(is_data_line("value", header))
     makes = data.withColumn("car", require(field("value", 0), F.col("value"), "no field 0"))
-    current = latest_delivery(
-        before_latest_join(distinct_lines(makes, ["car"])),
-        dedupe=False,
-        deliveries=lines.select("file", "landed_at"),
-    )
+    makes = makes.select("file", "line_no", "landed_at", "car")
+    current = latest_delivery(makes, deliveries=lines.select("file", "landed_at"))
     return count_by_value(current.select("car"), "car")
 
 
+def car_monthly_price_trend(lines: DataFrame, header: str = CAR_HEADER) -> DataFrame:
+    """Per make and month: mean and number of readable prices in the current
+    content of each file, and the mean's ratio to the make's previous month.
+    A file belongs to the month in which it first landed."""
+    classified = classify_ad_lines(lines, header, [*LINEAGE, "car", "price", "reason"])
+    priced = classified.where(F.col("reason") == "ok").select("file", "line_no", "landed_at", "car", "price")
+    current = latest_delivery(priced, deliveries=lines.select("file", "landed_at"))
+    months = lines.groupBy("file").agg(F.date_format(F.min("landed_at"), "yyyy-MM").alias("month"))
+    means = current.join(months, "file").groupBy("car", "month").agg(
+        F.avg("price").alias("avg_price"), F.count(F.lit(1)).alias("n")
+    )
+    before = F.lag("avg_price").over(Window.partitionBy("car").orderBy("month"))
+    return means.withColumn("ratio", F.when(before > 0, F.col("avg_price") / before))
+
+
 # ---- reference SQL (DuckDB dialect) for tests --------------------------------
 
 _AD = f"WITH {AD_CLASSIFIED_SQL}"
@@ -316,3 +327,13 @@ WHERE l.value <> p.value"""
 CAR_LISTING_COUNTS_LATEST_SQL = (
     f"{_LATEST} SELECT car, count(*) AS n FROM ad_classified WHERE {_DATA} GROUP BY car"
 )
+CAR_MONTHLY_PRICE_TREND_SQL = f"""
+{_LATEST},
+months AS (SELECT file, strftime(min(landed_at), '%Y-%m') AS month FROM ad_lines GROUP BY file),
+means AS (
+    SELECT car, month, avg(price) AS avg_price, count(*) AS n
+    FROM ad_classified JOIN months USING (file) WHERE reason = 'ok' GROUP BY car, month
+),
+moves AS (SELECT *, lag(avg_price) OVER (PARTITION BY car ORDER BY month) AS before FROM means)
+SELECT car, month, avg_price, n, CASE WHEN before > 0 THEN avg_price / before END AS ratio FROM moves
+"""

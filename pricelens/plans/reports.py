@@ -36,6 +36,13 @@ def load_lines(spark: SparkSession, path: str, fmt: str = "text", schema: str |
     raise ValueError(f"unknown input format {fmt!r}; use 'text' or 'parquet'")
 
 
+def _keep_rejected(rejected: DataFrame, path: str) -> None:
+    """Write all rejected lines to ``path`` and log how many there are by reason."""
+    write_table(rejected.select("value", "reason"), path)
+    counts = rejected.sparkSession.read.parquet(path).groupBy("reason").count()
+    log_rows(counts.selectExpr("concat('rejected lines, ', reason, ': ', count)"))
+
+
 def run_car_avg_price(spark, input_path, output_prefix, fmt="text") -> str:
     """Mean price per make; fails on any data line without a numeric price,
     quoting it."""
@@ -58,14 +65,11 @@ def run_car_avg_price_latest(spark, input_path, output_prefix, fmt="parquet") ->
     return write_delimited(result, output_prefix, ["car", "avg_price", "n"])
 
 
-def run_car_listing_counts(spark, input_path, output_prefix, rejected_path=None, fmt="text") -> str:
+def run_car_listing_counts(spark, input_path, output_prefix, rejected_path, fmt="text") -> str:
     """Ad lines per make; rejected blank and header lines are written to
-    ``rejected_path`` with their reason, or logged on the executors."""
+    ``rejected_path`` with their reason, and their numbers are logged."""
     counts, rejected = cars.car_listing_counts(load_lines(spark, input_path, fmt))
-    if rejected_path:
-        write_table(rejected.select("value", "reason"), rejected_path)
-    else:
-        log_rows(rejected.selectExpr("concat(reason, ': ', value)"))
+    _keep_rejected(rejected, rejected_path)
     return write_delimited(counts, output_prefix, ["car", "n"])
 
 
@@ -112,12 +116,12 @@ def run_quote_ingest(spark, input_path, table_path, quarantine_path) -> tuple[st
     return table_path, quarantine_path
 
 
-def run_quote_upsert(spark, input_path, table_path, num_buckets=256) -> str:
+def run_quote_upsert(spark, input_path, table_path) -> str:
     """Merge newly landed quote lines into the quote table keyed by ticker
     and date; rerunning with lines already merged changes nothing."""
     from pricelens.sources.tables import QUOTE_LINES_SCHEMA
 
-    upsert_quote_lines(load_lines(spark, input_path, "parquet", QUOTE_LINES_SCHEMA), table_path, num_buckets)
+    upsert_quote_lines(load_lines(spark, input_path, "parquet", QUOTE_LINES_SCHEMA), table_path)
     return table_path
 
 
@@ -137,12 +141,9 @@ def run_stock_monthly_avg_close_valid(
     return write_delimited(means, output_prefix, ["month", "avg_price"])
 
 
-def run_stock_rows_per_date(spark, input_path, output_prefix, rejected_path=None, fmt="text") -> str:
+def run_stock_rows_per_date(spark, input_path, output_prefix, rejected_path, fmt="text") -> str:
     counts, rejected = stocks.stock_rows_per_date(load_lines(spark, input_path, fmt))
-    if rejected_path:
-        write_table(rejected.select("value", "reason"), rejected_path)
-    else:
-        log_rows(rejected.selectExpr("concat(reason, ': ', value)"))
+    _keep_rejected(rejected, rejected_path)
     return write_delimited(counts, output_prefix, ["trade_date", "n"])
 
 
@@ -159,25 +160,45 @@ def run_ticker_monthly_avg_close(spark, input_path, output_prefix) -> str:
     return write_delimited(result, output_prefix, ["ticker", "month", "avg_close", "n_days"])
 
 
-def run_token_frequency(spark, input_path, fmt="text") -> int:
+def run_token_frequency(spark, input_path, fmt="text", kind=None) -> int:
     """``token:count`` lines over field 1 of two-field lists, each logged on
-    the executors; returns the number of input lines, recorded in flight."""
-    lines, observation = tap(load_lines(spark, input_path, fmt), "input_lines")
+    the executors; returns the number of input lines, recorded in flight.
+    A landed table holds two kinds of lists, so ``kind`` must name one."""
+    lines = load_lines(spark, input_path, fmt)
+    if "kind" in lines.columns:
+        if kind is None:
+            raise ValueError("the table holds several kinds of lists; name one by kind")
+        lines = lines.where(lines["kind"] == kind)
+    lines, observation = tap(lines.select("value"), "input_lines")
     log_rows(pairs.token_frequency(lines))
     n_rows = observation.get["n_rows"]
     log.info("token frequency over %d input lines", n_rows)
     return n_rows
 
 
+#: Jobs with a row per input line or quote; their reports are folders.
+ROW_JOBS = frozenset({
+    "ad_ingest", "ad_quarantine", "ad_latest_delivery", "ad_price_corrections", "car_price_outliers", "car_budget_listings",
+    "car_budget_listings_valid", "quote_ingest", "quote_quarantine", "quote_upsert_latest", "stock_open_at_most",
+    "stock_open_at_most_valid", "drop_header", "split_header", "keep_keys", "keep_price_at_most", "extract_field",
+    "parse_key_value", "parse_month_value", "format_pairs", "log_lines",
+})
+
+
 def run_report(spark, input_path, output_prefix, name) -> str:
     """Any job of ``pricelens.plans.table_queries`` over the folder of
-    landed-line tables ``input_path``, written as one CSV report."""
+    landed-line tables ``input_path``: one CSV file for a report, a folder of
+    CSV files written in parallel for a job with a row per line."""
     from pricelens.plans import table_queries
 
     job = getattr(table_queries, name, None)
     if job is None or name.startswith("_") or not callable(job):
         raise ValueError(f"unknown job {name!r}")
-    return write_delimited(job(spark, input_path), output_prefix)
+    result = job(spark, input_path)
+    if name in ROW_JOBS:
+        result.write.mode("overwrite").option("header", True).csv(output_prefix)
+        return output_prefix
+    return write_delimited(result, output_prefix)
 
 
 def run_preview(spark, input_path, n=20, fmt="text", emit: Callable[[str], object] = print) -> list[str]:

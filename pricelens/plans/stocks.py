@@ -6,10 +6,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.functions import QUOTE_HEADER, field, finite_decimal, month_of_line
+from pricelens.functions import QUOTE_HEADER, field, finite_decimal, first_field, month_of_line
 from pricelens.operators import (
     BUDGET_CEILING,
     compute_once,
@@ -142,7 +142,7 @@ def quote_ingest(lines: DataFrame, header: str = QUOTE_HEADER) -> tuple[DataFram
 def latest_quotes(quotes: DataFrame) -> DataFrame:
     """One row per ticker and trade date from typed quote rows: the one
     delivered last (greatest ``landed_at``, then greatest ``line_no``)."""
-    return latest_per_key(quotes, ["ticker", "trade_date"], ["landed_at", "line_no"])
+    return latest_per_key(quotes, ["ticker", "trade_date"], ["landed_at", "line_no", "file"])
 
 
 def quote_upsert_latest(lines: DataFrame, header: str = QUOTE_HEADER) -> DataFrame:
@@ -218,7 +218,7 @@ def quote_file_summary(lines: DataFrame, header: str = QUOTE_HEADER) -> DataFram
 def duplicate_trade_dates(lines: DataFrame, header: str = QUOTE_HEADER) -> DataFrame:
     """Dates that occur on more than one data line of one delivery (file at
     one landing time), with their number of lines."""
-    dates = drop_header(lines, header).select("file", "landed_at", field("value", 0).alias("trade_date"))
+    dates = drop_header(lines, header).select("file", "landed_at", first_field().alias("trade_date"))
     return count_by_value(dates, ["file", "landed_at", "trade_date"]).where(F.col("n") >= 2)
 
 
@@ -233,6 +233,24 @@ def stock_monthly_avg_close_by_file(lines: DataFrame, header: str = QUOTE_HEADER
     )
 
 
+def market_daily_breadth(lines: DataFrame, header: str = QUOTE_HEADER) -> DataFrame:
+    """Per trading date: how many tickers closed above, below or at their previous
+    close, and their unweighted mean return.  Days without a positive close are
+    left out before closes are compared."""
+    closes = latest_quotes(valid_quotes(lines, header)).where("close > 0").select("ticker", "trade_date", "close")
+    before = F.lag("close").over(Window.partitionBy("ticker").orderBy("trade_date"))
+    moves = closes.withColumn("before", before).where(F.col("before").isNotNull())
+
+    def n(condition):
+        return F.count(F.when(condition, F.lit(1)))
+
+    close, before = F.col("close"), F.col("before")
+    return moves.groupBy("trade_date").agg(
+        n(close > before).alias("n_up"), n(close < before).alias("n_down"), n(close == before).alias("n_flat"),
+        F.avg(close / before - 1).alias("mean_return"),
+    )
+
+
 # ---- reference SQL (DuckDB dialect) for tests --------------------------------
 
 _MONTH = "CASE WHEN strpos(rtrim(value, '-'), '-') > 0 THEN split_part(rtrim(value, '-'), '-', 2) END"
@@ -315,3 +333,13 @@ STOCK_MONTHLY_AVG_CLOSE_BY_FILE_SQL = f"""
 WITH {_LATEST_QUOTES}, {_month_close_sql('latest_quotes')}
 SELECT file, month, avg(close) AS avg_close, count(*) AS n FROM month_close
 WHERE month IS NOT NULL AND close IS NOT NULL GROUP BY file, month"""
+MARKET_DAILY_BREADTH_SQL = f"""
+WITH daily AS ({QUOTE_UPSERT_LATEST_SQL}),
+moves AS (
+    SELECT trade_date, close, lag(close) OVER (PARTITION BY ticker ORDER BY trade_date) AS before
+    FROM daily WHERE close > 0
+)
+SELECT trade_date, count(*) FILTER (close > before) AS n_up, count(*) FILTER (close < before) AS n_down,
+       count(*) FILTER (close = before) AS n_flat, avg(close / before - 1) AS mean_return
+FROM moves WHERE before IS NOT NULL GROUP BY trade_date
+"""

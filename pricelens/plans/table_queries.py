@@ -43,6 +43,19 @@ def make_counts(lines: DataFrame) -> DataFrame:
     return ops.count_by_value(ops.extract_field(ops.drop_header(lines), 0, "car"), "car")
 
 
+def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All two-field lines, passed on unchanged and written to the log."""
+    return ops.pass_logged(read_pair_lines(spark, tables_dir).select("value"))
+
+
+def market_daily_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stocks.market_daily_breadth(_quotes(spark, tables_dir))
+
+
+def car_monthly_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cars.car_monthly_price_trend(_ads(spark, tables_dir))
+
+
 # ---- car advertisement lines -------------------------------------------------
 
 

@@ -51,6 +51,19 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isFile()]
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of everything directly inside ``folder``; none if it doesn't exist."""
+    fs, jpath = _fs_and_path(spark, folder)
+    return [s.getPath().getName() for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and its folder if needed; one already there stays."""
+    fs, jpath = _fs_and_path(spark, path)
+    if not fs.exists(jpath):
+        fs.create(jpath, False).close()
+
+
 def replace_file(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` onto ``target``, replacing a file already there.
 

@@ -10,13 +10,14 @@ from pricelens.sources.tables import (
     read_table,
     table_path,
 )
-from pricelens.sources.text import LINES_SCHEMA, from_values, read_lines
+from pricelens.sources.text import LINES_SCHEMA, from_lists, from_values, read_lines
 
 __all__ = [
     "AD_LINES_SCHEMA",
     "LINES_SCHEMA",
     "PAIR_LINES_SCHEMA",
     "QUOTE_LINES_SCHEMA",
+    "from_lists",
     "from_values",
     "read_ad_lines",
     "read_lines",

@@ -41,3 +41,9 @@ def read_lines(
 def from_values(spark: SparkSession, values: Iterable[str | None]) -> DataFrame:
     """A ``value STRING`` dataset holding the given strings, duplicates kept."""
     return spark.createDataFrame([(v,) for v in values], LINES_SCHEMA)
+
+
+def from_lists(lists: DataFrame, column: str) -> DataFrame:
+    """A ``value STRING`` dataset of all strings in an array column, duplicates
+    kept.  Unlike ``from_values`` nothing passes through the driver."""
+    return lists.select(F.explode(column).alias("value"))

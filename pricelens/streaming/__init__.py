@@ -13,6 +13,7 @@ from pricelens.streaming.running import (
     date_counts_running,
     month_close_running,
     publish_running,
+    read_running,
 )
 from pricelens.streaming.sources import landed_lines_stream
 
@@ -27,5 +28,6 @@ __all__ = [
     "month_close_running",
     "publish_running",
     "read_ingested",
+    "read_running",
     "upsert_quotes_stream",
 ]

@@ -57,7 +57,6 @@ def upsert_quotes_stream(
     table_path: str,
     checkpoint: str,
     *,
-    num_buckets: int = 256,
     available_now: bool = True,
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -66,7 +65,7 @@ def upsert_quotes_stream(
     changes nothing."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_quote_lines(batch, table_path, num_buckets)
+        upsert_quote_lines(batch, table_path)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _trigger(writer, available_now, interval).start()

@@ -4,21 +4,24 @@ The aggregates keep their state (sums and counts per key) in the query's
 checkpoint, so a stopped query restarts where it left off without losing or
 double-counting a line.  No watermark is set: late and re-delivered lines
 count whenever they arrive.  After every micro-batch the full updated
-result replaces the published table; the result has one row per make, month
+result is published; the result has one row per make, month
 or date, so it stays small while the input grows without bound.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import posixpath
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricelens.functions import CAR_HEADER, QUOTE_HEADER, field, is_data_line
+from pricelens.functions import CAR_HEADER, QUOTE_HEADER, first_field, is_data_line
 from pricelens.operators import BUDGET_CEILING, BUDGET_MAKES, valid_price_at_most
 from pricelens.operators.filters import key_in
 from pricelens.plans.stocks import month_close
 from pricelens.plans.validation import classify_ad_lines
+from pricelens.sinks.files import exists, list_names, remove_own_folder
 
 
 def car_price_running(lines: DataFrame, header: str = CAR_HEADER) -> DataFrame:
@@ -29,7 +32,7 @@ def car_price_running(lines: DataFrame, header: str = CAR_HEADER) -> DataFrame:
 
 def car_counts_running(lines: DataFrame, header: str = CAR_HEADER) -> DataFrame:
     """Per make (field 0): number of non-blank, non-header lines so far."""
-    data = lines.where(is_data_line("value", header)).select(field("value", 0).alias("car"))
+    data = lines.where(is_data_line("value", header)).select(first_field().alias("car"))
     return data.groupBy("car").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -41,7 +44,7 @@ def month_close_running(lines: DataFrame, header: str = QUOTE_HEADER) -> DataFra
 
 def date_counts_running(lines: DataFrame, header: str = QUOTE_HEADER) -> DataFrame:
     """Per date text (field 0): number of quote data lines so far."""
-    data = lines.where(is_data_line("value", header)).select(field("value", 0).alias("trade_date"))
+    data = lines.where(is_data_line("value", header)).select(first_field().alias("trade_date"))
     return data.groupBy("trade_date").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -62,6 +65,20 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer
 
 
+#: Folders of published results, in the order of their micro-batches.
+VERSION = "version-"
+
+
+def read_running(spark: SparkSession, table_path: str) -> DataFrame:
+    """The last complete result that ``publish_running`` wrote."""
+    versions = sorted((n for n in list_names(spark, table_path) if n.startswith(VERSION)), reverse=True)
+    for name in versions:
+        folder = posixpath.join(table_path, name)
+        if exists(spark, posixpath.join(folder, "_SUCCESS")):
+            return spark.read.parquet(folder)
+    raise FileNotFoundError(f"no result is published in {table_path} yet")
+
+
 def publish_running(
     result: DataFrame,
     table_path: str,
@@ -71,11 +88,19 @@ def publish_running(
     interval: str | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Start a running aggregate whose complete result replaces the Parquet
-    table at ``table_path`` after each micro-batch."""
+    """Start a running aggregate that publishes its complete result after each
+    micro-batch; ``read_running`` reads it.
+
+    Each result gets a folder of its own below ``table_path``, so readers find
+    the last complete one while the next is written.  The two newest stay."""
+    own: list[str] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        folder = posixpath.join(table_path, f"{VERSION}{batch_id:012d}")
+        batch.write.mode("overwrite").parquet(folder)
+        own.append(folder)
+        if len(own) > 2:
+            remove_own_folder(batch.sparkSession, own.pop(0))
 
     writer = (
         result.writeStream.outputMode("complete")

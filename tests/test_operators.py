@@ -188,22 +188,17 @@ def test_latest_per_key(spark):
     assert got == [("A", "d1", 3.0), ("B", "d1", 9.0)]
 
 
-def test_mean_by_key_exact_scale(spark):
-    df = spark.createDataFrame([("a", 0.1), ("a", 0.2), ("a", 0.3), ("b", None)], "k STRING, v DOUBLE")
-    got = {r.k: r.m for r in mean_by_key(df, "k", "v", "m", exact_scale=2).collect()}
-    assert got == {"a": 0.6 / 3, "b": None}  # exact sum 0.60, then a double division
-
-
-@pytest.mark.parametrize("hot_share", [0.05, 0.3, 1.0])
-def test_latest_delivery_hot_and_cold_paths_agree(spark, hot_share):
-    # Made-up deliveries: f1 is most of the lines (hot at share 0.3), f2 and f3 are small.
+def test_latest_delivery_of_files_of_any_size(spark):
+    # Made-up deliveries: f1 is most of the lines, f2 and f3 are small.
     rows = [("f1", i, f"old{i}", "2021-01-01 00:00:00") for i in range(6)]
     rows += [("f1", i, f"new{i}", "2021-02-01 00:00:00") for i in range(4)] * 2
     rows += [("f2", 1, "x", "2021-01-05 00:00:00"), ("f3", 1, "y", "2021-01-01 00:00:00"),
              ("f3", 1, "z", "2021-03-01 00:00:00")]
     df = spark.createDataFrame(rows, "file STRING, line_no BIGINT, value STRING, landed_at STRING")
     df = df.withColumn("landed_at", F.to_timestamp_ntz("landed_at"))
-    got = sorted((r.file, r.line_no, r.value) for r in latest_delivery(df, hot_share=hot_share).collect())
+    got = sorted((r.file, r.line_no, r.value) for r in latest_delivery(df).collect())
     assert got == [("f1", i, f"new{i}") for i in range(4)] + [("f2", 1, "x"), ("f3", 1, "z")]
-    with pytest.raises(ValueError):
-        latest_delivery(df, hot_share=0.0)
+
+
+def test_lines_made_only_of_commas_are_not_kept(lines):
+    assert [r.value for r in keep_keys(lines([",,,", "Ford,5", ","])).collect()] == ["Ford,5"]

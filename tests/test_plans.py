@@ -2,6 +2,7 @@
 do not shuffle, and keyed aggregates shuffle once."""
 
 import inspect
+import re
 
 import pytest
 
@@ -68,18 +69,24 @@ def test_open_price_filter_reads_the_field_once(spark):
     assert text.count("substring_index(substring_index(") == 1
 
 
-def test_latest_jobs_deduplicate_below_the_delivery_join(spark):
-    """Copies are dropped before the latest-delivery join (join, then the
-    generator, then the distinct on the left side), so the join's
-    partitions stay free to be split when one file is huge."""
-    df = tq.car_avg_price_latest(spark, data_dir("sf0.001"))
-    lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
-    join = next(i for i, t in enumerate(lines) if "Join LeftSemi" in t)
-    left = [t.strip(" :+-") for t in lines[join + 1:]]
-    left = left[: next(i for i, t in enumerate(left) if t.startswith("Relation"))]
-    first_generate = next(i for i, t in enumerate(left) if t.startswith("Generate inline"))
-    first_aggregate = next(i for i, t in enumerate(left) if t.startswith("Aggregate"))
-    assert first_generate < first_aggregate
+@pytest.mark.parametrize("job", [tq.ad_latest_delivery, tq.car_avg_price_latest, tq.car_listing_counts_latest])
+def test_latest_jobs_spread_a_huge_file_over_tasks(spark, job):
+    """Copies meet by file and line number, even if the join with the latest
+    deliveries can't be broadcast, and two scans are enough."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(job(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert re.search(r"hashpartitioning\(file#\d+, line_no#\d+L?, \d+\), REPARTITION_BY_COL", text)
+    assert len(re.findall(r"\(\d+\) Scan parquet|FileScan parquet", text)) <= 2
+
+
+def test_monthly_close_moves_no_unused_price(spark):
+    df = tq.ticker_monthly_avg_close(spark, data_dir("sf0.001"))
+    exchange = next(t for t in df._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Window" in t)
+    assert "adj_close" not in exchange and "volume" not in exchange
 
 
 def test_latest_quote_is_limited_before_the_shuffle(spark):

@@ -1,6 +1,8 @@
 """Runnable jobs: paths in, reports and side outputs written."""
 
 import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.errors import PySparkException
@@ -85,9 +87,9 @@ def test_line_folders_and_merges(spark, tmp_path):
     assert spark.read.text(out).count() > 0
     out = reports.run_stock_open_at_most(spark, quotes, str(tmp_path / "open"), valid_only=True, fmt="parquet")
     assert spark.read.text(out).count() > 0
-    table = reports.run_quote_upsert(spark, quotes, str(tmp_path / "quotes"), num_buckets=4)
+    table = reports.run_quote_upsert(spark, quotes, str(tmp_path / "quotes"))
     first = sorted(tuple(r) for r in spark.read.parquet(table).collect())
-    reports.run_quote_upsert(spark, quotes, table, num_buckets=4)
+    reports.run_quote_upsert(spark, quotes, table)
     assert sorted(tuple(r) for r in spark.read.parquet(table).collect()) == first
     table = reports.run_ad_latest_delivery(spark, ads, str(tmp_path / "files"), num_buckets=4)
     assert spark.read.parquet(table).count() > 0
@@ -110,3 +112,31 @@ def test_cli_open_filter_skips_or_fails(spark, tmp_path):
         "2020-03-02", "2021-03-01"]
     with pytest.raises(PySparkException, match="null"):
         main(["stock_open_at_most", "--input", str(tmp_path / "q.csv"), "--output", str(tmp_path / "strict")])
+
+
+def test_row_jobs_write_a_folder_and_lists_are_counted_by_kind(spark, tmp_path):
+    out = reports.run_report(spark, data_dir("sf0.001"), str(tmp_path / "rows"), "ad_ingest")
+    assert os.path.isdir(out) and spark.read.option("header", True).csv(out).count() > 0
+    pair_lines = os.path.join(data_dir("sf0.001"), "pair_lines.parquet")
+    table = spark.read.parquet(pair_lines)
+    for kind in ("make_price", "month_mean"):
+        expected = table.where(table.kind == kind).count()
+        assert reports.run_token_frequency(spark, pair_lines, "parquet", kind) == expected
+    with pytest.raises(ValueError):
+        reports.run_token_frequency(spark, pair_lines, "parquet")
+
+
+def test_logged_lines_reach_the_log(tmp_path):
+    """A session of its own, so that the workers' standard error can be read."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(reports.__file__)))
+    code = (
+        "from pyspark.sql import SparkSession\n"
+        "from pricelens.operators import pass_logged\n"
+        "spark = SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "rows = pass_logged(spark.createDataFrame([('Opel,1',), ('Opel,1',)], 'value STRING')).collect()\n"
+        "assert [r.value for r in rows] == ['Opel,1'] * 2\n"
+    )
+    env = os.environ | {"PYTHONPATH": os.path.dirname(root)}
+    done = subprocess.run([sys.executable, "-c", code], env=env, cwd=tmp_path, capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert done.stderr.count("INFO pricelens.results: Opel,1") == 2

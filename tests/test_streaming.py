@@ -12,6 +12,7 @@ from pricelens.streaming import (
     ingest_ads_incrementally,
     landed_lines_stream,
     publish_running,
+    read_running,
     read_ingested,
     upsert_quotes_stream,
 )
@@ -51,7 +52,7 @@ def run_drops(spark, tmp_path, start):
 def test_running_mean_restarts_from_checkpoint(spark, tmp_path):
     out = str(tmp_path / "result")
     landed = run_drops(spark, tmp_path, lambda s, cp: publish_running(car_price_running(s), out, cp))
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    got = sorted(tuple(r) for r in read_running(spark, out).collect())
     listings, _ = cars.ad_ingest(landed)
     expected = sorted(
         (r.car, r.avg_price, r.n)
@@ -94,11 +95,11 @@ def test_counts_and_upsert_streams(spark, tmp_path):
         spark.createDataFrame([row], "file STRING, line_no BIGINT, value STRING, landed_at TIMESTAMP_NTZ") \
             .write.mode("append").parquet(landing)
         stream = landed_lines_stream(spark, landing, "quote_lines")
-        upsert_quotes_stream(stream, table, str(tmp_path / "cp-upsert"), num_buckets=2).awaitTermination()
+        upsert_quotes_stream(stream, table, str(tmp_path / "cp-upsert")).awaitTermination()
         stream = landed_lines_stream(spark, landing, "quote_lines")
         publish_running(date_counts_running(stream), counts, str(tmp_path / "cp-counts")).awaitTermination()
     assert [r.close for r in read_quote_table(spark, table).collect()] == [7.5]
-    assert [tuple(r) for r in spark.read.parquet(counts).collect()] == [("2020-03-02", 3)]
+    assert [tuple(r) for r in read_running(spark, counts).collect()] == [("2020-03-02", 3)]
 
 
 def test_ingest_recovers_from_a_failed_micro_batch(spark, tmp_path):
@@ -131,3 +132,11 @@ def test_ingest_recovers_from_a_failed_micro_batch(spark, tmp_path):
     got = read_ingested(spark, listings).select(*full.columns)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in full.collect())
     assert read_ingested(spark, str(quarantine)).count() == bad.count()
+
+
+def test_a_running_result_can_be_read_while_the_next_is_written(spark, tmp_path):
+    table = tmp_path / "counts"
+    run_drops(spark, tmp_path, lambda s, cp: publish_running(car_price_running(s), str(table), cp))
+    before = sorted(tuple(r) for r in read_running(spark, str(table)).collect())
+    (table / "version-999999999999").mkdir()  # made-up result that isn't complete yet
+    assert sorted(tuple(r) for r in read_running(spark, str(table)).collect()) == before
