@@ -171,8 +171,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, likeness: float = 0.
     shared = banded.groupBy("band", "key").agg(centre.alias("centre"), F.min("digest").alias("x"), F.max("digest").alias("y"))
     shared = stage(shared.where("x < y").drop("x", "y"), "paragraph-buckets")
     members = stage(banded.join(shared, ["band", "key"]), "paragraph-collisions")
-    texts = found.select("digest", "plain", "signature").join(members.select("digest").distinct(), "digest", "left_semi")
-    texts = stage(texts.dropDuplicates(["digest"]), "paragraph-texts")
+    # A passage can be in a third of all documents, so its text is taken from one place.
+    kinds = stage(found.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("place")), "paragraph-kinds")
+    wanted = kinds.join(members.select("digest").distinct(), "digest", "left_semi").select("digest", "place.doc_id", "place.start")
+    texts = found.select("doc_id", "start", "digest", "plain", "signature").join(wanted, ["doc_id", "start", "digest"])
+    texts = stage(texts.select("digest", "plain", "signature").dropDuplicates(["digest"]), "paragraph-texts")
 
     near = members.where("centre <> digest").select(F.least("centre", "digest").alias("a"), F.greatest("centre", "digest").alias("b"))
     links = stage(_verified(near.distinct(), texts, likeness), "paragraph-links")
@@ -182,7 +185,6 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, likeness: float = 0.
     more = stage(_links_between_groups(placed, texts, likeness), "paragraph-more-links")
     groups = components(links.union(more), "paragraph-groups").toDF("digest", "passage")
 
-    kinds = found.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("place"))
     kinds = kinds.join(groups, "digest", "left").withColumn("passage", F.coalesce("passage", "digest"))
     sizes = kinds.groupBy("passage").agg(F.sum("n").alias("copies"), F.min("place").alias("first")).where("copies > 1")
     repeated = stage(kinds.select("digest", "passage").join(sizes, "passage"), "paragraph-repeats")
