@@ -251,6 +251,27 @@ def market_daily_breadth(lines: DataFrame, header: str = QUOTE_HEADER) -> DataFr
     )
 
 
+def ticker_max_drawdown(lines: DataFrame, header: str = QUOTE_HEADER) -> DataFrame:
+    """Per ticker that ever fell: the deepest fall of the close from an earlier
+    peak, the first day with that peak, the first day with that fall, and the
+    first later day at the peak again (null if none)."""
+    closes = latest_quotes(valid_quotes(lines, header)).where("close > 0").select("ticker", "trade_date", "close")
+    # Of equal closes the earliest day is the greatest, so both peak and trough are first days.
+    early = -F.unix_date("trade_date")
+    so_far = Window.partitionBy("ticker").orderBy("trade_date")
+    days = closes.withColumn("peak", F.max(F.struct("close", early.alias("early"))).over(so_far))
+    fall = (F.col("peak.close") - F.col("close")) / F.col("peak.close")
+    worst = days.groupBy("ticker").agg(F.max(F.struct(fall.alias("fall"), early.alias("early"), "peak")).alias("w")).where("w.fall > 0")
+    found = worst.select(
+        "ticker", F.col("w.fall").alias("drawdown"), F.date_from_unix_date(-F.col("w.peak.early")).alias("peak_date"),
+        F.date_from_unix_date(-F.col("w.early")).alias("trough_date"), F.col("w.peak.close").alias("top"),
+    )
+    again = (F.col("trade_date") > F.col("trough_date")) & (F.col("close") >= F.col("top"))
+    return found.join(closes, "ticker").groupBy("ticker", "drawdown", "peak_date", "trough_date").agg(
+        F.min(F.when(again, F.col("trade_date"))).alias("recovered_on")
+    )
+
+
 # ---- reference SQL (DuckDB dialect) for tests --------------------------------
 
 _MONTH = "CASE WHEN strpos(rtrim(value, '-'), '-') > 0 THEN split_part(rtrim(value, '-'), '-', 2) END"
@@ -343,3 +364,17 @@ SELECT trade_date, count(*) FILTER (close > before) AS n_up, count(*) FILTER (cl
        count(*) FILTER (close = before) AS n_flat, avg(close / before - 1) AS mean_return
 FROM moves WHERE before IS NOT NULL GROUP BY trade_date
 """
+TICKER_MAX_DRAWDOWN_SQL = f"""
+WITH daily AS ({QUOTE_UPSERT_LATEST_SQL}),
+days AS (
+    SELECT ticker, trade_date, close, max(close) OVER (PARTITION BY ticker ORDER BY trade_date) AS peak
+    FROM daily WHERE close > 0
+),
+worst AS (
+    SELECT ticker, trade_date AS trough_date, peak, (peak - close) / peak AS drawdown FROM days WHERE close < peak
+    QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY (peak - close) / peak DESC, trade_date) = 1
+)
+SELECT w.ticker, w.drawdown, min(d.trade_date) FILTER (d.close = w.peak) AS peak_date, w.trough_date,
+       min(d.trade_date) FILTER (d.trade_date > w.trough_date AND d.close >= w.peak) AS recovered_on
+FROM worst w JOIN days d USING (ticker) GROUP BY w.ticker, w.drawdown, w.trough_date
+"""

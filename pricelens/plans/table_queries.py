@@ -52,6 +52,10 @@ def market_daily_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stocks.market_daily_breadth(_quotes(spark, tables_dir))
 
 
+def ticker_max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stocks.ticker_max_drawdown(_quotes(spark, tables_dir))
+
+
 def car_monthly_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cars.car_monthly_price_trend(_ads(spark, tables_dir))
 
