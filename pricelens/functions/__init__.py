@@ -1,6 +1,6 @@
 """Column expressions shared by all jobs: line kinds, fields and number readers."""
 
-from pricelens.functions.fields import field, field_count, first_field, require, split_fields, without_trailing
+from pricelens.functions.fields import field, field_count, first_field, folded, require, split_fields, without_trailing
 from pricelens.functions.lines import (
     CAR_HEADER,
     QUOTE_HEADER,
@@ -30,6 +30,7 @@ __all__ = [
     "field_count",
     "first_field",
     "finite_decimal",
+    "folded",
     "int64",
     "is_blank",
     "is_data_line",

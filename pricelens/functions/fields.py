@@ -14,7 +14,9 @@ All of it stays inside whole-stage code generation.
 from __future__ import annotations
 
 import re
+import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -83,3 +85,15 @@ def require(value: Column, line: Column | str, what: str) -> Column:
 def first_field(column: str = "value") -> Column:
     """Field 0, which is empty for a line made only of commas."""
     return F.coalesce(field(column, 0), F.lit(""))
+
+
+def _compose(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: unicodedata.normalize("NFC", text), na_action="ignore")
+
+
+def folded(text: Column | str) -> Column:
+    """The text without surrounding Unicode white space, in normalization form C
+    and lower case.  Spark has no function for the form, so an Arrow-batched one
+    does that step; use this on distinct values, not on every line."""
+    stripped = F.regexp_replace(as_column(text), r"(?U)^\s+|\s+$", "")
+    return F.lower(F.pandas_udf(_compose, "string")(stripped))

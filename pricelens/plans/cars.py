@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.functions import CAR_HEADER, field, is_data_line, require
+from pricelens.functions import CAR_HEADER, field, first_field, folded, is_data_line, require
 from pricelens.operators import (
     BUDGET_CEILING,
     BUDGET_MAKES,
@@ -250,6 +250,18 @@ def car_monthly_price_trend(lines: DataFrame, header: str = CAR_HEADER) -> DataF
     return means.withColumn("ratio", F.when(before > 0, F.col("avg_price") / before))
 
 
+def car_make_spellings(lines: DataFrame, header: str = CAR_HEADER) -> DataFrame:
+    """Every spelling of a make in the data lines, how often it occurs (``n``), and
+    the most frequent spelling of the same make (``main_car``; ties go to the first
+    by code point).
+
+    Spellings that differ only in case, surrounding white space or Unicode form are
+    the same make.  Lines are counted first, so only distinct spellings are compared."""
+    counts = count_by_value(drop_header(lines, header).select(first_field().alias("car")), "car")
+    same_make = Window.partitionBy("make").orderBy(F.desc("n"), "car")
+    return counts.withColumn("make", folded("car")).select("car", "n", F.first("car").over(same_make).alias("main_car"))
+
+
 # ---- reference SQL (DuckDB dialect) for tests --------------------------------
 
 _AD = f"WITH {AD_CLASSIFIED_SQL}"
@@ -337,3 +349,13 @@ means AS (
 moves AS (SELECT *, lag(avg_price) OVER (PARTITION BY car ORDER BY month) AS before FROM means)
 SELECT car, month, avg_price, n, CASE WHEN before > 0 THEN avg_price / before END AS ratio FROM moves
 """
+CAR_MAKE_SPELLINGS_SQL = r"""
+WITH counts AS (
+    SELECT split_part(value, ',', 1) AS car, count(*) AS n FROM ad_lines
+    WHERE value <> '' AND NOT contains(value, 'car,price') GROUP BY 1
+)
+SELECT car, n, first_value(car) OVER (
+    PARTITION BY lower(nfc_normalize(regexp_replace(car, '^[\s\v\x{85}\p{Z}]+|[\s\v\x{85}\p{Z}]+$', '', 'g')))
+    ORDER BY n DESC, car
+) AS main_car FROM counts
+"""

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.functions import QUOTE_HEADER, field, finite_decimal, first_field, month_of_line
+from pricelens.functions import QUOTE_HEADER, field, finite_decimal, first_field, iso_date, month_of_line, ticker_of_file
 from pricelens.operators import (
     BUDGET_CEILING,
     compute_once,
@@ -272,6 +272,23 @@ def ticker_max_drawdown(lines: DataFrame, header: str = QUOTE_HEADER) -> DataFra
     )
 
 
+def ticker_daily_gaps(lines: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Trading dates that the latest delivery of each quote file lacks, between its
+    first and last date.
+
+    Any line that starts with a real date counts for that date, readable prices or
+    not.  ``calendar`` has one row per ``day`` with ``is_open``.  Files meet the
+    calendar month by month, which keeps this an equality join."""
+    dated = lines.select("file", "landed_at", iso_date(first_field()).alias("trade_date")).where("trade_date is not null")
+    current = latest_delivery(dated, dedupe=False, deliveries=lines.select("file", "landed_at")).distinct()
+    spans = current.groupBy("file", "landed_at").agg(F.min("trade_date").alias("first"), F.max("trade_date").alias("last"))
+    month = F.explode(F.sequence(F.trunc("first", "month"), F.trunc("last", "month"), F.expr("interval 1 month")))
+    open_days = calendar.where("is_open").select(F.col("day").alias("trade_date"), F.trunc("day", "month").alias("month")).distinct()
+    expected = spans.withColumn("month", month).join(open_days, "month").where("trade_date between first and last")
+    missing = expected.join(current, ["file", "landed_at", "trade_date"], "left_anti")
+    return missing.select(ticker_of_file("file").alias("ticker"), "file", "landed_at", "trade_date")
+
+
 # ---- reference SQL (DuckDB dialect) for tests --------------------------------
 
 _MONTH = "CASE WHEN strpos(rtrim(value, '-'), '-') > 0 THEN split_part(rtrim(value, '-'), '-', 2) END"
@@ -378,3 +395,17 @@ SELECT w.ticker, w.drawdown, min(d.trade_date) FILTER (d.close = w.peak) AS peak
        min(d.trade_date) FILTER (d.trade_date > w.trough_date AND d.close >= w.peak) AS recovered_on
 FROM worst w JOIN days d USING (ticker) GROUP BY w.ticker, w.drawdown, w.trough_date
 """
+TICKER_DAILY_GAPS_SQL = r"""
+WITH lines AS (
+    SELECT file, landed_at, value FROM quote_lines UNION ALL SELECT file, landed_at, value FROM quote_resends
+),
+dates AS (
+    SELECT DISTINCT file, landed_at, TRY_CAST(trim(split_part(value, ',', 1)) AS DATE) AS trade_date FROM lines
+    WHERE (file, landed_at) IN (SELECT file, max(landed_at) FROM lines GROUP BY file)
+      AND regexp_full_match(split_part(value, ',', 1), '\s*[0-9]{4}-[0-9]{2}-[0-9]{2}\s*')
+),
+spans AS (SELECT file, landed_at, min(trade_date) AS first, max(trade_date) AS last FROM dates GROUP BY ALL)
+SELECT DISTINCT split_part(split_part(file, 'quotes/', 2), '/', 1) AS ticker, file, landed_at, day AS trade_date
+FROM spans JOIN trading_days ON is_open AND day BETWEEN first AND last
+WHERE (file, day) NOT IN (SELECT file, trade_date FROM dates WHERE trade_date IS NOT NULL)
+"""

@@ -19,7 +19,7 @@ from pricelens import operators as ops
 from pricelens import sinks
 from pricelens.plans import cars, pairs, stocks
 from pricelens.sinks.files import fresh_path, shared_dir
-from pricelens.sources import read_ad_lines, read_pair_lines, read_quote_lines
+from pricelens.sources import read_ad_lines, read_pair_lines, read_quote_lines, read_table
 
 
 def _ads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,6 +56,16 @@ def ticker_max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stocks.ticker_max_drawdown(_quotes(spark, tables_dir))
 
 
+def ticker_daily_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Over the quote files and those sent again."""
+    lines = _quotes(spark, tables_dir).unionByName(read_table(spark, tables_dir, "quote_resends"))
+    return stocks.ticker_daily_gaps(lines, read_table(spark, tables_dir, "trading_days"))
+
+
+def car_make_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cars.car_make_spellings(_ads(spark, tables_dir))
+
+
 def car_monthly_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cars.car_monthly_price_trend(_ads(spark, tables_dir))
 

@@ -5,6 +5,9 @@ Each table holds raw text lines exactly as they landed, with their lineage:
 * ``ad_lines``    — car advertisement files: file, line_no, value, landed_at, source
 * ``quote_lines`` — daily stock quote files: file, line_no, value, landed_at
 * ``pair_lines``  — short two-field lists: list_id, kind, line_no, value
+* ``quote_resends`` — quote files sent again: same columns as ``quote_lines``
+
+``trading_days`` is the exchange calendar: day, is_open.
 
 A ``(file, line_no, landed_at)`` triple identifies one line of one delivery;
 whole rows can repeat when a delivery is listed twice.
@@ -26,6 +29,8 @@ SCHEMAS = {
     "ad_lines": AD_LINES_SCHEMA,
     "quote_lines": QUOTE_LINES_SCHEMA,
     "pair_lines": PAIR_LINES_SCHEMA,
+    "quote_resends": QUOTE_LINES_SCHEMA,
+    "trading_days": "day DATE, is_open BOOLEAN",
 }
 
 
@@ -35,7 +40,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one landed-line table from ``tables_dir`` with its declared schema."""
+    """Read one table from ``tables_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("ad_lines", "quote_lines", "pair_lines")
+TABLES = ("ad_lines", "quote_lines", "pair_lines", "quote_resends", "trading_days")
 
 
 def data_dir(sf: str) -> str:

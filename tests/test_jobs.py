@@ -1,5 +1,6 @@
 """The jobs on small invented inputs with hand-worked results."""
 
+import datetime as dt
 import math
 
 import pytest
@@ -180,3 +181,24 @@ def test_car_price_outliers(lines, spark):
     df = df.selectExpr("file", "line_no", "TIMESTAMP_NTZ'2021-01-01 00:00:00' AS landed_at", "value")
     got = [(r.car, r.price) for r in cars.car_price_outliers(df).collect()]
     assert got == [("Ford", 100000.0)]
+
+
+def test_spellings_of_a_make_share_the_most_frequent_one(lines):
+    """Made-up makes: composed and decomposed accents, a no-break space, a tie."""
+    rows = ["Škoda,1"] * 2 + ["Škoda,1", "ŠKODA ,2", "Skoda", "bmw,1", "BMW", ",,,", "", "car,price"]
+    found = {r.car: (r.n, r.main_car) for r in cars.car_make_spellings(lines(rows)).collect()}
+    assert found == {
+        "Škoda": (2, "Škoda"), "Škoda": (1, "Škoda"), "ŠKODA ": (1, "Škoda"), "Skoda": (1, "Skoda"),
+        "bmw": (1, "BMW"), "BMW": (1, "BMW"), "": (1, ""),
+    }
+
+
+def test_gaps_are_open_days_missing_from_the_latest_delivery(spark):
+    day, late = dt.date, dt.datetime(2020, 3, 1)
+    rows = [("quotes/A/2020.csv", v, late) for v in ["Date", "2020-02-03", " 2020-01-30 ,null", "2020-02-30,1", ""]]
+    rows += [("quotes/A/2020.csv", "2020-01-31,1", dt.datetime(2020, 2, 1)), ("quotes/B/2020.csv", "2020-01-31", late)]
+    calendar = [(day(2020, 1, d), d != 25) for d in range(24, 32)] + [(day(2020, 2, d), d > 2) for d in range(1, 6)]
+    found = stocks.ticker_daily_gaps(
+        spark.createDataFrame(rows * 2, "file STRING, value STRING, landed_at TIMESTAMP_NTZ"),
+        spark.createDataFrame(calendar * 2, "day DATE, is_open BOOLEAN"))
+    assert [tuple(r) for r in found.collect()] == [("A", "quotes/A/2020.csv", late, day(2020, 1, 31))]

@@ -13,6 +13,8 @@ CASES = {
     "ad_quarantine": (tq.ad_quarantine, cars.AD_QUARANTINE_SQL),
     "ad_latest_delivery": (tq.ad_latest_delivery, cars.AD_LATEST_DELIVERY_SQL),
     "car_monthly_price_trend": (tq.car_monthly_price_trend, cars.CAR_MONTHLY_PRICE_TREND_SQL),
+    "car_make_spellings": (tq.car_make_spellings, cars.CAR_MAKE_SPELLINGS_SQL),
+    "ticker_daily_gaps": (tq.ticker_daily_gaps, stocks.TICKER_DAILY_GAPS_SQL),
     "market_daily_breadth": (tq.market_daily_breadth, stocks.MARKET_DAILY_BREADTH_SQL),
     "ticker_max_drawdown": (tq.ticker_max_drawdown, stocks.TICKER_MAX_DRAWDOWN_SQL),
     "car_avg_price_latest": (tq.car_avg_price_latest, cars.CAR_AVG_PRICE_LATEST_SQL),
