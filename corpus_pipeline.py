@@ -26,10 +26,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of SimHash near-duplicates, keep the smallest ``doc_id``.
-    Rows without an id stay."""
+
+    Rows without an id stay.  Of rows that repeat both id and text one stays; an
+    id with several texts stays if one of them is the first of its group."""
     groups = simhash.near_duplicates(docs, words=4, distance=4)
-    extra = stage(groups.where("doc_id <> component_id").select("doc_id"), "near-duplicates")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    ids = groups.groupBy("doc_id").agg(F.min(F.col("doc_id") != F.col("component_id")).alias("extra"), (F.count("*") > 1).alias("repeated"))
+    ids = stage(ids.where("extra or repeated"), "near-duplicates")
+    once = docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.join(ids.where("not extra").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return once.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,10 +48,14 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as its source's target weight asks; a document
-    can leave the corpus or repeat up to three times."""
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    taken = mixing.mix_sources(sized).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(taken, "doc_id").withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    can leave the corpus or repeat up to three times.
+
+    Rows are told apart by all of id, source and text, so those without an id take
+    part; equal rows are taken together."""
+    keyed = docs.withColumn("row key", F.xxhash64("doc_id", "source", "text"))
+    sized = keyed.groupBy(F.col("row key").alias("doc_id"), "source").agg(F.sum(word_count(F.col("text"))).alias("size"))
+    taken = mixing.mix_sources(sized).where("copies > 0").select(F.col("doc_id").alias("row key"), F.col("copies").cast("int").alias("row copies"))
+    repeated = keyed.join(taken, "row key").withColumn("row copy", F.explode(F.sequence(F.lit(1), F.col("row copies"))))
     return repeated.select(docs.columns)
 
 

@@ -42,6 +42,16 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def map_documents(docs: DataFrame, run, columns: str) -> DataFrame:
+    """``docs.mapInPandas(run)`` for rows with a ``doc_id``, which ``run`` passes on.
+
+    The id travels as text, because pandas turns long numbers beside a null into
+    floats, which can't hold all of them."""
+    named = docs.withColumn("doc_id", F.col("doc_id").cast("string"))
+    found = named.mapInPandas(run, f"doc_id string, {columns}")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once, however often it is used."""
     return F.get(F.transform(F.array(value), body), F.lit(0))

@@ -37,6 +37,8 @@ HOT = 0.001
 ADDED = 0.1
 #: Hash of the end of a text, and of what stands before its first word.
 END, START = np.uint64(1), np.uint64(0)
+#: Stands for a null ``doc_id`` in a batch.
+NO_ID = np.iinfo(np.int64).min
 
 
 def pack(values: np.ndarray, kind: str) -> bytes:
@@ -77,7 +79,7 @@ def read_batches(docs: DataFrame) -> DataFrame:
                 words = WORD_BYTES.findall((text or "").encode("utf-8", "replace").translate(LOWER))
                 codes.append(np.fromiter((known.setdefault(w, len(known)) for w in words), dtype=np.int64, count=len(words)))
                 codes.append(np.zeros(1, dtype=np.int64))
-                ids.append(doc_id)
+                ids.append(NO_ID if doc_id is None else int(doc_id))
                 held.append(bool(out))
                 lengths.append(len(words) + 1)
                 size += lengths[-1]
@@ -90,7 +92,8 @@ def read_batches(docs: DataFrame) -> DataFrame:
         if ids:
             yield batch()
 
-    return docs.select("doc_id", "text", "held_out").mapInPandas(
+    # Ids come as text: pandas would turn long numbers beside a null into floats.
+    return docs.select(F.col("doc_id").cast("string"), "text", "held_out").mapInPandas(
         run, "batch long, doc_ids binary, held binary, lengths binary, tokens binary, words binary, counts binary, trained long, texts long")
 
 
@@ -218,8 +221,9 @@ def score_texts(docs: DataFrame, strength: float = 500.0) -> DataFrame:
         lengths = unpack(row.lengths, "<u4").astype(np.int64)
         starts = np.r_[0, np.cumsum(lengths)[:-1]]
         add = lambda values: np.add.reduceat(values, starts)
+        ids = unpack(row.doc_ids, "<i8")
         return pd.DataFrame({
-            "doc_id": unpack(row.doc_ids, "<i8"), "held_out": unpack(row.held, "u1") > 0, "n_tokens": lengths,
+            "doc_id": pd.arrays.IntegerArray(ids, ids == NO_ID), "held_out": unpack(row.held, "u1") > 0, "n_tokens": lengths,
             "n_known": add((counts[tokens] > 0).astype(np.int64)), "train_tokens": total, "base_score": add(np.log10(single)),
             "score": add(np.log10(np.minimum(VALUES[codes[0]][own] + backoff[own] * single, 1.0))),
         })

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricelens.llm.common import read_table, stage
+from pricelens.llm.common import map_documents, read_table, stage
 
 #: How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -81,8 +81,9 @@ def cut_documents(docs: DataFrame, ranks: str, window: int = 1024) -> DataFrame:
             out["task"], out["rank"] = task, _ranks(out["length"].to_numpy(dtype=np.int64), seen)
             yield out
 
-    return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, rest binary, task int, rank long")
+    return map_documents(
+        docs.select("doc_id", "text"), run,
+        "start long, length long, ids_crc32 long, doc_tokens long, rest binary, task int, rank long")
 
 
 def combinations_of(window: int) -> np.ndarray:
@@ -216,7 +217,7 @@ def pack(docs: DataFrame, ranks: str, window: int = 1024) -> DataFrame:
             if cut:
                 yield pd.DataFrame(cut, columns=columns)
 
-    return ranked.mapInPandas(run, ", ".join(f"{c} long" for c in columns))
+    return map_documents(ranked, run, ", ".join(f"{c} long" for c in columns[1:]))
 
 
 def default_ranks() -> str:

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm.common import read_table, stage
+from pricelens.llm.common import map_documents, read_table, stage
 from pricelens.llm.components import components
 
 SHINGLE = 5
@@ -85,8 +85,9 @@ def paragraphs(docs: DataFrame, min_words: int, bands: int, rows: int) -> DataFr
                     at += len(line) + 1
             yield pd.DataFrame(out, columns=["doc_id", "start", "end", "words", "digest", "bands", "signature", "plain"])
 
-    return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, start long, end long, words int, digest long, bands array<long>, signature binary, plain string")
+    return map_documents(
+        docs.select("doc_id", "text"), run,
+        "start long, end long, words int, digest long, bands array<long>, signature binary, plain string")
 
 
 def alike(x: set[str], y: set[str], likeness: float) -> bool:
@@ -173,8 +174,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, likeness: float = 0.
     members = stage(banded.join(shared, ["band", "key"]), "paragraph-collisions")
     # A passage can be in a third of all documents, so its text is taken from one place.
     kinds = stage(found.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("place")), "paragraph-kinds")
-    wanted = kinds.join(members.select("digest").distinct(), "digest", "left_semi").select("digest", "place.doc_id", "place.start")
-    texts = found.select("doc_id", "start", "digest", "plain", "signature").join(wanted, ["doc_id", "start", "digest"])
+    wanted = kinds.join(members.select("digest").distinct(), "digest", "left_semi").select(
+        F.col("digest").alias("wanted"), "place")
+    own = (F.col("digest") == F.col("wanted")) & (F.col("start") == F.col("place.start")) & F.col("doc_id").eqNullSafe(F.col("place.doc_id"))
+    texts = found.select("doc_id", "start", "digest", "plain", "signature").join(wanted, own)
     texts = stage(texts.select("digest", "plain", "signature").dropDuplicates(["digest"]), "paragraph-texts")
 
     near = members.where("centre <> digest").select(F.least("centre", "digest").alias("a"), F.greatest("centre", "digest").alias("b"))

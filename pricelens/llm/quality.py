@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm.common import read_table
+from pricelens.llm.common import map_documents, read_table
 
 #: Hashed features; the weights take 4 bytes each.
 FEATURES = 1 << 22
@@ -153,7 +153,7 @@ def score(docs: DataFrame, model: OrdinalModel, least: float = 0.6) -> DataFrame
             yield pd.DataFrame({"doc_id": batch["doc_id"], "expected_grade": tails.sum(axis=1), "p_good": tails[:, -1],
                                 "keep": tails[:, -1] >= least})
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, expected_grade double, p_good double, keep boolean")
+    return map_documents(docs.select("doc_id", "text"), run, "expected_grade double, p_good double, keep boolean")
 
 
 def is_good(docs: DataFrame, model: OrdinalModel, least: float = 0.6) -> Column:

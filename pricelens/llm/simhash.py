@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm.common import read_table, stage
+from pricelens.llm.common import map_documents, read_table, stage
 from pricelens.llm.components import components
 
 BITS = 64
@@ -67,7 +67,7 @@ def fingerprints(docs: DataFrame, words: int = 4) -> DataFrame:
             bits = np.array([text_fingerprint(t, words) for t in batch["text"]], dtype=np.uint64)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": bits.view(np.int64)})
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, fingerprint long")
+    return map_documents(docs.select("doc_id", "text"), run, "fingerprint long")
 
 
 def _bit_matrix(prints: np.ndarray) -> np.ndarray:
@@ -184,7 +184,8 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataF
     the smallest ``doc_id`` that links of up to ``distance`` bits reach.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Null and
-    empty texts have fingerprint 0 and form a group like any other.  Equal
+    empty texts have fingerprint 0 and form a group like any other.  Rows without
+    an id join groups but never name them; a group of such rows alone has no name.  Equal
     fingerprints are one node, so copies are never compared with each other."""
     prints = stage(fingerprints(docs, words), "fingerprints")
     groups = stage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "fingerprint-groups")
