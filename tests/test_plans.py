@@ -19,7 +19,16 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", BATCH_QUERIES)
+# Spark has no function for Unicode normalization, so this job needs one in Python.
+NEEDS_PYTHON = "car_make_spellings"
+
+
+def test_python_sees_only_distinct_makes(spark):
+    above, counted = plan(getattr(tq, NEEDS_PYTHON)(spark, data_dir("sf0.001"))).split("HashAggregate", 1)
+    assert above.count("ArrowEvalPython") == 1 and "Python" not in counted
+
+
+@pytest.mark.parametrize("name", [name for name in BATCH_QUERIES if name != NEEDS_PYTHON])
 def test_no_python_in_plan(spark, name):
     text = plan(getattr(tq, name)(spark, data_dir("sf0.001")))
     assert "Python" not in text and "ArrowEval" not in text
