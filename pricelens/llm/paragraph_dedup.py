@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.common import map_documents, read_table, stage
 from pricelens.llm.components import components
+from pricelens.llm.shared_runs import shared_runs
 
 SHINGLE = 5
 #: Members of a bucket in one block, and rows that one call of the search gets.
@@ -196,5 +197,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, likeness: float = 0.
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Passages of 50 words or more that repeat in ``documents``."""
-    return repeated_passages(read_table(spark, tables_dir, "documents"))
+    """Passages of 50 words or more that repeat in ``documents``: near-duplicate
+    paragraphs, and equal runs of words across lines or inside them.  Both can
+    report the same place."""
+    docs = read_table(spark, tables_dir, "documents")
+    return repeated_passages(docs).union(shared_runs(docs))
