@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.common import read_table, stage
-from pricelens.llm.ngram_trie import VALUES, PairTrie
+from pricelens.llm.ngram_trie import VALUES, PairTrie, quantise
 from pricelens.llm.simhash import LOWER, WORD_BYTES
 
 BATCH_TOKENS = 1_000_000
@@ -200,6 +200,9 @@ def score_texts(docs: DataFrame, strength: float = 500.0) -> DataFrame:
     often = words.where("vocabulary > 0").select("hot", "hot_counts").collect()  # at most 1 / HOT words in all
     hot = np.concatenate([[START], *[unpack(r.hot, "<u8") for r in often]]).astype(np.uint64)
     hot_counts = np.concatenate([[sums.texts], *[unpack(r.hot_counts, "<u8") for r in often]]).astype(np.int64)
+    order = np.argsort(hot)
+    hot, hot_counts = hot[order], hot_counts[order]
+    hot_backoff = VALUES[quantise(strength / (hot_counts + strength))]
     pairs = answer_pairs(batches, shards, hot, hot_counts, strength)
     replies = words.select("batch", "shard", F.lit("words").alias("kind"), "reply").union(
         pairs.select("batch", "shard", F.lit("pairs"), "reply"))
@@ -218,6 +221,9 @@ def score_texts(docs: DataFrame, strength: float = 500.0) -> DataFrame:
                 codes[:, shard == answer.shard] = unpack(answer.reply, "u1").reshape(2, -1)
         single = (counts + ADDED)[tokens] / mass
         backoff = np.where(codes[1] > 0, VALUES[codes[1]], 1.0)
+        # A shard may hold no trained pair of a word whose pairs are spread over all.
+        at = np.minimum(np.searchsorted(hot, first), len(hot) - 1)
+        backoff = np.where(hot[at] == first, hot_backoff[at], backoff)
         lengths = unpack(row.lengths, "<u4").astype(np.int64)
         starts = np.r_[0, np.cumsum(lengths)[:-1]]
         add = lambda values: np.add.reduceat(values, starts)
