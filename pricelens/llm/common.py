@@ -5,6 +5,9 @@ from __future__ import annotations
 import posixpath
 import tempfile
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,9 @@ from pricelens.sinks.files import CHECKPOINT_DIR_KEY, fresh_path, shared_dir
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Bits of a bit map for each marked key, in one of its parts, and at most (64 MB).
+MARK_BITS, PART_BITS, MOST_BITS = 16, 1 << 20, 1 << 29
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(tables_dir, f"{name}.parquet"))
@@ -29,6 +35,11 @@ def _staging_root(spark: SparkSession) -> str:
     return context.getCheckpointDir() or shared_dir(spark)
 
 
+def staging_path(spark: SparkSession, name: str) -> str:
+    """A new path below ``spark.checkpoint.dir``."""
+    return fresh_path(_staging_root(spark), name)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet below ``spark.checkpoint.dir`` and read it back.
 
@@ -37,7 +48,7 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     broadcasts the table only when it is small.  The files stay until the
     folder is cleaned, as other checkpoints do."""
     spark = df.sparkSession
-    path = fresh_path(_staging_root(spark), name)
+    path = staging_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -60,3 +71,43 @@ def let(value: Column, body) -> Column:
 def word_count(text: Column) -> Column:
     """Number of words as a long; a null text has none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)).cast("long"), F.lit(0).cast("long"))
+
+
+def pack(values: np.ndarray, kind: str) -> bytes:
+    """Compress numbers by byte position: high bytes are mostly equal."""
+    planes = values.astype(kind).view(np.uint8).reshape(len(values), np.dtype(kind).itemsize).T
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack(data: bytes, kind: str) -> np.ndarray:
+    n, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], n * width, codec="zstd", asbytes=True), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, n).T).view(kind).ravel()
+
+
+def draw_marks(keys: DataFrame, name: str) -> np.ndarray:
+    """A bit map in which every key (one column of well-mixed longs) is marked.
+
+    It has a largest size.  A fuller map also shows more keys that were not given."""
+    keys = stage(keys.toDF("key"), name)
+    bits, wanted = PART_BITS, min(MARK_BITS * keys.count(), MOST_BITS)
+    while bits < wanted:
+        bits *= 2
+
+    def draw(part: pd.DataFrame) -> pd.DataFrame:
+        drawn = np.zeros(PART_BITS, dtype=np.uint8)
+        drawn[part["bit"].to_numpy() % PART_BITS] = 1
+        return pd.DataFrame({"part": part["part"].iloc[:1], "drawn": [np.packbits(drawn).tobytes()]})
+
+    slots = keys.select(F.col("key").bitwiseAND(F.lit(bits - 1)).alias("bit")).distinct()
+    slots = slots.withColumn("part", F.floor(F.col("bit") / PART_BITS))
+    marks = np.zeros((bits // PART_BITS, PART_BITS // 8), dtype=np.uint8)
+    for row in slots.groupBy("part").applyInPandas(draw, "part long, drawn binary").toLocalIterator():
+        marks[row.part] = np.frombuffer(row.drawn, dtype=np.uint8)
+    return marks.ravel()
+
+
+def is_marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """True for every marked key and for few others."""
+    bit = keys & np.uint64(len(marks) * 8 - 1)
+    return marks[bit >> np.uint64(3)] >> (np.uint64(7) - (bit & np.uint64(7))).astype(np.uint8) & 1 > 0

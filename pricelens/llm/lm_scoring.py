@@ -20,13 +20,12 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm.common import read_table, stage
+from pricelens.llm.common import pack, read_table, stage, unpack
 from pricelens.llm.ngram_trie import VALUES, PairTrie, quantise
 from pricelens.llm.simhash import LOWER, WORD_BYTES
 
@@ -41,18 +40,6 @@ END, START = np.uint64(1), np.uint64(0)
 NO_ID = np.iinfo(np.int64).min
 
 
-def pack(values: np.ndarray, kind: str) -> bytes:
-    """Compress numbers by byte position: high bytes are mostly equal."""
-    planes = values.astype(kind).view(np.uint8).reshape(len(values), np.dtype(kind).itemsize).T
-    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
-
-
-def unpack(data: bytes, kind: str) -> np.ndarray:
-    n, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
-    planes = np.frombuffer(pa.decompress(data[8:], n * width, codec="zstd", asbytes=True), dtype=np.uint8)
-    return np.ascontiguousarray(planes.reshape(width, n).T).view(kind).ravel()
-
-
 def read_batches(docs: DataFrame) -> DataFrame:
     """Batches of whole texts: their ids, words and tokens, packed."""
 

@@ -25,13 +25,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.common import stage
-from pricelens.llm.lm_scoring import NO_ID, pack, unpack
+from pricelens.llm.common import draw_marks, is_marked, pack, stage, unpack
+from pricelens.llm.lm_scoring import NO_ID
 
 BATCH_WORDS = 1_000_000
 SHARD_RUNS = 500_000
-#: Bits of the map: for each marked hash, in one of its parts, and at most.
-BITS, PART_BITS, MOST_BITS = 16, 1 << 20, 1 << 29
 #: Base of the rolling hash and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -104,22 +102,8 @@ def _marked(docs: DataFrame, min_words: int) -> tuple[np.ndarray, int]:
 
     keys = docs.mapInPandas(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where("n > 1")
     keys = stage(keys, "run-keys")
-    found = keys.agg(F.count("*").alias("keys"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
-    bits = PART_BITS
-    while bits < min(BITS * found.keys, MOST_BITS):
-        bits *= 2
-
-    def draw(part: pd.DataFrame) -> pd.DataFrame:
-        drawn = np.zeros(PART_BITS, dtype=np.uint8)
-        drawn[part["bit"].to_numpy() % PART_BITS] = 1
-        return pd.DataFrame({"part": part["part"].iloc[:1], "drawn": [np.packbits(drawn).tobytes()]})
-
-    slots = keys.select(F.col("key").bitwiseAND(F.lit(bits - 1)).alias("bit")).distinct()
-    slots = slots.withColumn("part", F.floor(F.col("bit") / PART_BITS))
-    drawn = np.zeros((bits // PART_BITS, PART_BITS // 8), dtype=np.uint8)
-    for row in slots.groupBy("part").applyInPandas(draw, "part long, drawn binary").toLocalIterator():
-        drawn[row.part] = np.frombuffer(row.drawn, dtype=np.uint8)
-    return drawn.ravel(), found.n * most // 2
+    found = keys.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
+    return draw_marks(keys.select("key"), "run-marks"), found.n * most // 2
 
 
 def _spans(docs: DataFrame, min_words: int) -> DataFrame:
@@ -131,8 +115,7 @@ def _spans(docs: DataFrame, min_words: int) -> DataFrame:
         names, base = count(TaskContext.get().partitionId() << 32), 0
         for ids, texts, text, at, least, runs in read_runs(parts, min_words):
             name = next(names)
-            bit = least & np.uint64(len(marks) * 8 - 1)
-            wanted = marks[bit >> np.uint64(3)] >> (np.uint64(7) - (bit & np.uint64(7))).astype(np.uint8) & 1 > 0
+            wanted = is_marked(marks, least)
             text, at, runs = text[wanted], at[wanted], runs[wanted]
             start, end = np.zeros(len(at), dtype=np.int64), np.zeros(len(at), dtype=np.int64)
             for i, a, n in zip(*np.unique(text, return_index=True, return_counts=True)):
