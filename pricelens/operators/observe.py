@@ -52,7 +52,7 @@ def preview(
 
 
 def pass_logged(df: DataFrame) -> DataFrame:
-    """Pass the first column on as text (``value``) and log every row: logger
+    """Pass ``df`` on unchanged and log the first column of every row: logger
     ``pricelens.results``, level INFO, on the standard error of the executors,
     where the rows are.  Nothing is gathered on the driver."""
 
@@ -67,11 +67,11 @@ def pass_logged(df: DataFrame) -> DataFrame:
             handler.setFormatter(logging.Formatter("%(levelname)s %(name)s: %(message)s"))
             logger.addHandler(handler)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                logger.info("%s", text)
+            for value in batch.column(0).to_pylist():
+                logger.info("%s", value)
             yield batch
 
-    return df.select(df[df.columns[0]].cast("string").alias("value")).mapInArrow(write_log, "value STRING")
+    return df.mapInArrow(write_log, df.schema)
 
 
 def log_rows(df: DataFrame) -> None:

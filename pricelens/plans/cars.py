@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.functions import CAR_HEADER, field, first_field, folded, is_data_line, require
+from pricelens.functions import CAR_HEADER, field, first_field, folded, is_data_line
 from pricelens.operators import (
     BUDGET_CEILING,
     BUDGET_MAKES,
@@ -227,10 +227,10 @@ def car_avg_price_latest(lines: DataFrame, header: str = CAR_HEADER) -> DataFram
 
 
 def car_listing_counts_latest(lines: DataFrame, header: str = CAR_HEADER) -> DataFrame:
-    """Ad lines per make over the current content of each file."""
+    """Ad lines per make over the current content of each file.  A line of commas alone
+    counts under an empty make."""
     data = lines.where(is_data_line("value", header))
-    makes = data.withColumn("car", require(field("value", 0), F.col("value"), "no field 0"))
-    makes = makes.select("file", "line_no", "landed_at", "car")
+    makes = data.select("file", "line_no", "landed_at", first_field().alias("car"))
     current = latest_delivery(makes, deliveries=lines.select("file", "landed_at"))
     return count_by_value(current.select("car"), "car")
 
@@ -337,7 +337,7 @@ SELECT l.file, l.line_no, p.landed_at AS previous_landed_at, l.landed_at,
 FROM latest l JOIN previous p ON l.file = p.file AND l.line_no = p.line_no
 WHERE l.value <> p.value"""
 CAR_LISTING_COUNTS_LATEST_SQL = (
-    f"{_LATEST} SELECT car, count(*) AS n FROM ad_classified WHERE {_DATA} GROUP BY car"
+    f"{_LATEST} SELECT coalesce(car, '') AS car, count(*) AS n FROM ad_classified WHERE {_DATA} GROUP BY 1"
 )
 CAR_MONTHLY_PRICE_TREND_SQL = f"""
 {_LATEST},

@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.operators import log_rows, preview, tap
+from pricelens.operators import log_rows, pass_logged, preview, split_header, tap
 from pricelens.plans import cars, pairs, stocks
 from pricelens.plans.tables import update_latest_delivery_table, upsert_quote_lines
 from pricelens.sinks import write_delimited, write_lines, write_table
@@ -37,8 +37,8 @@ def load_lines(spark: SparkSession, path: str, fmt: str = "text", schema: str |
 
 
 def _keep_rejected(rejected: DataFrame, path: str) -> None:
-    """Write all rejected lines to ``path`` and log how many there are by reason."""
-    write_table(rejected.select("value", "reason"), path)
+    """Write all rejected lines to ``path``; log each of them and how many there are by reason."""
+    write_table(pass_logged(rejected.select("value", "reason")), path)
     counts = rejected.sparkSession.read.parquet(path).groupBy("reason").count()
     log_rows(counts.selectExpr("concat('rejected lines, ', reason, ': ', count)"))
 
@@ -65,9 +65,17 @@ def run_car_avg_price_latest(spark, input_path, output_prefix, fmt="parquet") ->
     return write_delimited(result, output_prefix, ["car", "avg_price", "n"])
 
 
+def run_split_header(spark, input_path, output_dir, rejected_path, fmt="text") -> str:
+    """Data lines, written unchanged as text; blank and header lines are logged and written
+    to ``rejected_path`` with their reason."""
+    kept, rejected = split_header(load_lines(spark, input_path, fmt))
+    _keep_rejected(rejected, rejected_path)
+    return write_lines(kept.select("value"), output_dir)
+
+
 def run_car_listing_counts(spark, input_path, output_prefix, rejected_path, fmt="text") -> str:
     """Ad lines per make; rejected blank and header lines are written to
-    ``rejected_path`` with their reason, and their numbers are logged."""
+    ``rejected_path`` with their reason, and logged."""
     counts, rejected = cars.car_listing_counts(load_lines(spark, input_path, fmt))
     _keep_rejected(rejected, rejected_path)
     return write_delimited(counts, output_prefix, ["car", "n"])
@@ -182,6 +190,7 @@ ROW_JOBS = frozenset({
     "car_budget_listings_valid", "quote_ingest", "quote_quarantine", "quote_upsert_latest", "stock_open_at_most",
     "stock_open_at_most_valid", "drop_header", "split_header", "keep_keys", "keep_price_at_most", "extract_field",
     "parse_key_value", "parse_month_value", "format_pairs", "log_lines",
+    "car_fair_price", "quote_history", "delivery_diff",
 })
 
 

@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pricelens.functions import QUOTE_HEADER
 from pricelens import operators as ops
 from pricelens import sinks
-from pricelens.plans import cars, pairs, stocks
+from pricelens.plans import car_prices, cars, make_typos, pairs, stocks, ticker_series
+from pricelens.plans import delivery_diff as diffs
+from pricelens.plans import quote_history as histories
 from pricelens.sinks.files import fresh_path, shared_dir
 from pricelens.sources import read_ad_lines, read_pair_lines, read_quote_lines, read_table
 
@@ -133,6 +135,18 @@ def car_price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cars.car_price_outliers(_ads(spark, tables_dir))
 
 
+def ad_price_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return car_prices.ad_price_cube(_ads(spark, tables_dir))
+
+
+def car_fair_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return car_prices.car_fair_price(_ads(spark, tables_dir))
+
+
+def car_make_typos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return make_typos.car_make_typos(make_typos.make_counts_folded(_ads(spark, tables_dir)))
+
+
 def ad_price_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cars.ad_price_corrections(_ads(spark, tables_dir))
 
@@ -173,7 +187,8 @@ def drop_header(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_header(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.split_header(_ads(spark, tables_dir).select("value"))[1]
+    """The rejected side, each line of which is also written to the log."""
+    return ops.pass_logged(ops.split_header(_ads(spark, tables_dir).select("value"))[1])
 
 
 def keep_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,6 +262,29 @@ def stock_monthly_avg_close_by_file(spark: SparkSession, tables_dir: str) -> Dat
     return stocks.stock_monthly_avg_close_by_file(_quotes(spark, tables_dir))
 
 
+def quote_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return histories.quote_history(_quotes(spark, tables_dir))
+
+
+def ticker_adjustments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ticker_series.ticker_adjustments(_quotes(spark, tables_dir))
+
+
+def ticker_longest_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ticker_series.ticker_longest_runs(_quotes(spark, tables_dir))
+
+
+def ticker_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ticker_series.ticker_peers(_quotes(spark, tables_dir))
+
+
+def delivery_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Over all ad files, quote files and quote files sent again."""
+    columns = ["file", "landed_at", "line_no", "value"]
+    lines = _ads(spark, tables_dir).select(columns).union(_quotes(spark, tables_dir).select(columns))
+    return diffs.delivery_diff(lines.union(read_table(spark, tables_dir, "quote_resends").select(columns)))
+
+
 # ---- two-field lists ---------------------------------------------------------
 
 

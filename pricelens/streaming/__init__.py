@@ -1,7 +1,9 @@
 """Structured Streaming jobs over landed lines that keep arriving."""
 
+from pricelens.streaming.arrivals import overdue_quote_files, raise_arrival_alerts
 from pricelens.streaming.incremental import (
     ingest_ads_incrementally,
+    price_sketches_stream,
     read_ingested,
     upsert_quotes_stream,
 )
@@ -26,7 +28,10 @@ __all__ = [
     "ingest_ads_incrementally",
     "landed_lines_stream",
     "month_close_running",
+    "overdue_quote_files",
+    "price_sketches_stream",
     "publish_running",
+    "raise_arrival_alerts",
     "read_ingested",
     "read_running",
     "upsert_quotes_stream",

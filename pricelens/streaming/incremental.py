@@ -13,6 +13,7 @@ import posixpath
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from pricelens.plans.car_prices import update_price_sketches
 from pricelens.plans.cars import ad_ingest
 from pricelens.plans.tables import upsert_quote_lines
 from pricelens.streaming.running import _trigger
@@ -69,3 +70,21 @@ def upsert_quotes_stream(
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _trigger(writer, available_now, interval).start()
+
+
+def price_sketches_stream(
+    lines: DataFrame,
+    table_path: str,
+    checkpoint: str,
+    *,
+    available_now: bool = True,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Merge the ad files of each micro-batch into the table of price sketches.  A delivery
+    must land in one piece; ``read_price_percentiles`` reads the current percentiles."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        update_price_sketches(batch, table_path)
+
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    return _trigger(writer, available_now, interval).start()

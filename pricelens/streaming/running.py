@@ -65,14 +65,18 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer
 
 
-#: Folders of published results, in the order of their micro-batches.
+#: Folders of published results, numbered in the order in which they were written.
 VERSION = "version-"
 
 
+def _versions(spark: SparkSession, table_path: str) -> list[str]:
+    """Names of all results, the newest first."""
+    return sorted((n for n in list_names(spark, table_path) if n.startswith(VERSION)), reverse=True)
+
+
 def read_running(spark: SparkSession, table_path: str) -> DataFrame:
     """The last complete result that ``publish_running`` wrote."""
-    versions = sorted((n for n in list_names(spark, table_path) if n.startswith(VERSION)), reverse=True)
-    for name in versions:
+    for name in _versions(spark, table_path):
         folder = posixpath.join(table_path, name)
         if exists(spark, posixpath.join(folder, "_SUCCESS")):
             return spark.read.parquet(folder)
@@ -92,12 +96,15 @@ def publish_running(
     micro-batch; ``read_running`` reads it.
 
     Each result gets a folder of its own below ``table_path``, so readers find
-    the last complete one while the next is written.  The two newest stay."""
+    the last complete one while the next is written.  Numbers go on from the results
+    already there, so a stream that starts over with a new checkpoint is read from its first
+    result on.  Of this run's results the two newest stay."""
     own: list[str] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        folder = posixpath.join(table_path, f"{VERSION}{batch_id:012d}")
-        batch.write.mode("overwrite").parquet(folder)
+        newest = next(iter(_versions(batch.sparkSession, table_path)), f"{VERSION}-1")
+        folder = posixpath.join(table_path, f"{VERSION}{int(newest.removeprefix(VERSION)) + 1:012d}")
+        batch.write.parquet(folder)
         own.append(folder)
         if len(own) > 2:
             remove_own_folder(batch.sparkSession, own.pop(0))

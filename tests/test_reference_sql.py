@@ -4,7 +4,7 @@ same Parquet tables, on the regular and the odd tables."""
 import pytest
 from pyspark.errors import PySparkException
 
-from pricelens.plans import cars, pairs, stocks
+from pricelens.plans import car_prices, cars, pairs, quote_history, stocks, ticker_series
 from pricelens.plans import table_queries as tq
 from support import assert_same_rows, data_dir, duck_rows
 
@@ -55,6 +55,11 @@ CASES = {
     "ticker_quote_flags": (tq.ticker_quote_flags, stocks.TICKER_QUOTE_FLAGS_SQL),
     "ad_price_corrections": (tq.ad_price_corrections, cars.AD_PRICE_CORRECTIONS_SQL),
     "car_price_outliers": (tq.car_price_outliers, cars.CAR_PRICE_OUTLIERS_SQL),
+    "ad_price_cube": (tq.ad_price_cube, car_prices.AD_PRICE_CUBE_SQL),
+    "quote_history": (tq.quote_history, quote_history.QUOTE_HISTORY_SQL),
+    "ticker_adjustments": (tq.ticker_adjustments, ticker_series.TICKER_ADJUSTMENTS_SQL),
+    "ticker_longest_runs": (tq.ticker_longest_runs, ticker_series.TICKER_LONGEST_RUNS_SQL),
+    "ticker_peers": (tq.ticker_peers, ticker_series.TICKER_PEERS_SQL),
     "quote_file_summary": (tq.quote_file_summary, stocks.QUOTE_FILE_SUMMARY_SQL),
 }
 
