@@ -47,31 +47,33 @@ def read_batches(docs: DataFrame) -> DataFrame:
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: dict[str, tuple[dict[bytes, int], list[np.ndarray]]] = {}
-        size = 0
+        sizes: dict[str, int] = {}
 
-        def batches() -> pd.DataFrame:
+        def batches(langs: list[str]) -> pd.DataFrame:
             rows = []
-            for lang, (known, codes) in held.items():
+            for lang in langs:
+                known, codes = held.pop(lang)
                 tokens, seed = np.concatenate(codes), xxhash.xxh64_intdigest(lang.encode())
                 ids = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in known), dtype=np.uint64, count=len(known))
                 counts = np.bincount(tokens, minlength=len(known))
                 rows.append((lang, [w.decode() for w in list(known)[1:]], ids[1:].view(np.int64), counts[1:],
                              int(counts[1:].sum()), pack(tokens, "<u4")))
-            held.clear()
+                del sizes[lang]
             return pd.DataFrame(rows, columns=["lang", "words", "ids", "counts", "size", "tokens"])
 
         for part in parts:
             for lang, text in zip(part["lang"], part["text"]):
                 known, codes = held.setdefault(lang, ({MARK: 0}, []))
                 words = text.encode().translate(FOLD).replace(MARK, b" " + MARK + b" ").split()
-                codes.append(np.fromiter((known.setdefault(w, len(known)) for w in words), dtype=np.int64, count=len(words)))
-                codes.append(np.zeros(1, dtype=np.int64))
-                size += len(words) + 1
-                if size >= BATCH_WORDS:
-                    yield batches()
-                    size = 0
+                codes.append(np.fromiter((known.setdefault(w, len(known)) for w in words), dtype=np.uint32, count=len(words)))
+                codes.append(np.zeros(1, dtype=np.uint32))
+                sizes[lang] = sizes.get(lang, 0) + len(words) + 1
+                if sizes[lang] >= BATCH_WORDS:
+                    yield batches([lang])
+                elif sum(sizes.values()) >= 4 * BATCH_WORDS:  # many languages with few words each
+                    yield batches(list(held))
         if held:
-            yield batches()
+            yield batches(list(held))
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInPandas(run, "lang string, words array<string>, ids array<long>, counts array<long>, size long, tokens binary")
