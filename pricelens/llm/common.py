@@ -16,6 +16,12 @@ from pricelens.sinks.files import CHECKPOINT_DIR_KEY, fresh_path, shared_dir
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Parts in which rows with a very frequent key are joined.
+PARTS = 16
+#: Bits that mark a key in a bit map are taken from these places of it.
+PLACES = (0, 21, 35)
+#: Items whose results are gathered in one array before it is put with the others.
+BLOCK_ITEMS = 512
 #: Bits of a bit map for each marked key, in one of its parts, and at most (64 MB).
 MARK_BITS, PART_BITS, MOST_BITS = 16, 1 << 20, 1 << 29
 
@@ -68,6 +74,31 @@ def let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def running_places(items: Column, at: Column, step, kind: str) -> Column:
+    """An array of what ``step(at, item)`` gives for each of ``items``, nulls left out.
+
+    ``step`` returns a struct of the next position (``at``) and a result (``found``, of the type
+    ``kind``).  Appending copies an array, so results are gathered in blocks and
+    flattened: twice the items take about twice the time."""
+
+    def gather(at, items):
+        def add(acc, item):
+            return let(step(acc.at, item), lambda new: F.struct(
+                new.at.alias("at"), F.when(new.found.isNotNull(), F.array_append(acc.found, new.found)).otherwise(acc.found).alias("found")))
+
+        return F.aggregate(items, F.struct(at.cast("long").alias("at"), F.array().cast(f"array<{kind}>").alias("found")), add)
+
+    def add_block(items):
+        def add(acc, i):
+            return let(gather(acc.at, F.slice(items, i * BLOCK_ITEMS + 1, F.lit(BLOCK_ITEMS))), lambda new: F.struct(
+                new.at.alias("at"), F.array_append(acc.found, new.found).alias("found")))
+
+        zero = F.struct(at.cast("long").alias("at"), F.array().cast(f"array<array<{kind}>>").alias("found"))
+        return F.flatten(F.aggregate(F.sequence(F.lit(0), F.floor(F.size(items) / BLOCK_ITEMS).cast("int")), zero, add).found)
+
+    return let(items, add_block)
+
+
 def word_count(text: Column) -> Column:
     """Number of words as a long; a null text has none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)).cast("long"), F.lit(0).cast("long"))
@@ -99,7 +130,8 @@ def draw_marks(keys: DataFrame, name: str) -> np.ndarray:
         drawn[part["bit"].to_numpy() % PART_BITS] = 1
         return pd.DataFrame({"part": part["part"].iloc[:1], "drawn": [np.packbits(drawn).tobytes()]})
 
-    slots = keys.select(F.col("key").bitwiseAND(F.lit(bits - 1)).alias("bit")).distinct()
+    places = F.explode(F.array(*[F.shiftrightunsigned("key", place).bitwiseAND(F.lit(bits - 1)) for place in PLACES]))
+    slots = keys.select(places.alias("bit")).distinct()
     slots = slots.withColumn("part", F.floor(F.col("bit") / PART_BITS))
     marks = np.zeros((bits // PART_BITS, PART_BITS // 8), dtype=np.uint8)
     for row in slots.groupBy("part").applyInPandas(draw, "part long, drawn binary").toLocalIterator():
@@ -109,5 +141,16 @@ def draw_marks(keys: DataFrame, name: str) -> np.ndarray:
 
 def is_marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """True for every marked key and for few others."""
-    bit = keys & np.uint64(len(marks) * 8 - 1)
-    return marks[bit >> np.uint64(3)] >> (np.uint64(7) - (bit & np.uint64(7))).astype(np.uint8) & 1 > 0
+    found = np.ones(len(keys), dtype=bool)
+    for place in PLACES:
+        bit = keys[found] >> np.uint64(place) & np.uint64(len(marks) * 8 - 1)
+        found[found] = marks[bit >> np.uint64(3)] >> (np.uint64(7) - (bit & np.uint64(7))).astype(np.uint8) & 1 > 0
+    return found
+
+
+def join_in_parts(rows: DataFrame, few: DataFrame, key: str, *deal_by: str) -> DataFrame:
+    """``rows.join(few, key)`` where one key may be in a third of ``rows``: these are dealt
+    over parts by the columns ``deal_by``, and ``few`` goes to every part."""
+    part = F.pmod(F.xxhash64(*deal_by), F.lit(PARTS))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long")))
+    return rows.withColumn("join part", part).join(few.withColumn("join part", every), [key, "join part"]).drop("join part")

@@ -24,9 +24,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm.common import map_documents, read_table, stage
+from pricelens.llm.common import join_in_parts, map_documents, read_table, stage
 from pricelens.llm.components import components
-from pricelens.llm.shared_runs import shared_runs
+from pricelens.llm.shared_runs import BASE, WordHashes, mixed, shared_runs
 
 SHINGLE = 5
 #: Members of a bucket in one block, and rows that one call of the search gets.
@@ -50,6 +50,15 @@ def shingles(text: str) -> set[str]:
     return {" ".join(words[i : i + SHINGLE]) for i in range(max(len(words) - SHINGLE, 0) + 1)}
 
 
+def _shingle_hashes(words: np.ndarray) -> np.ndarray:
+    """Hashes of all five-word shingles from the hashes of a paragraph's words."""
+    size = min(SHINGLE, len(words))
+    hashes = words[: len(words) - size + 1]
+    for i in range(1, size):
+        hashes = hashes * np.uint64(BASE) + words[i : len(words) - size + 1 + i]
+    return mixed(hashes)
+
+
 def _band_keys(hashes: np.ndarray, factors: np.ndarray, offsets: np.ndarray, bands: int) -> tuple[np.ndarray, bytes]:
     """A key for each band, and one byte of each hash of the signature."""
     least = np.full(len(factors), np.iinfo(np.uint64).max, dtype=np.uint64)
@@ -70,17 +79,14 @@ def paragraphs(docs: DataFrame, min_words: int, bands: int, rows: int) -> DataFr
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
+            out, known = [], WordHashes()
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 at = 0
                 for line in (text or "").split("\n"):
                     words = line.lower().split()
                     if len(words) >= min_words:
                         plain = " ".join(words).encode("utf-8", "replace")
-                        ends = np.cumsum([len(w.encode("utf-8", "replace")) + 1 for w in words]).tolist()
-                        starts, last = [0, *ends], max(len(words) - SHINGLE, 0) + 1
-                        hashes = np.fromiter((xxhash.xxh64_intdigest(plain[starts[i] : ends[min(i + SHINGLE, len(words)) - 1] - 1])
-                                              for i in range(last)), dtype=np.uint64, count=last)
+                        hashes = _shingle_hashes(np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words)))
                         out.append((doc_id, at, at + len(line), len(words), xxhash.xxh3_64_intdigest(plain) - (1 << 63),
                                     *_band_keys(hashes, factors, offsets, bands), plain.decode()))
                     at += len(line) + 1
@@ -192,7 +198,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, likeness: float = 0.
     kinds = kinds.join(groups, "digest", "left").withColumn("passage", F.coalesce("passage", "digest"))
     sizes = kinds.groupBy("passage").agg(F.sum("n").alias("copies"), F.min("place").alias("first")).where("copies > 1")
     repeated = stage(kinds.select("digest", "passage").join(sizes, "passage"), "paragraph-repeats")
-    return found.select("doc_id", "start", "end", "words", "digest").join(repeated, "digest").select(
+    return join_in_parts(found.select("doc_id", "start", "end", "words", "digest"), repeated, "digest", "doc_id", "start").select(
         "doc_id", "start", "end", "words", "passage", "copies", (F.struct("doc_id", "start") != F.col("first")).alias("remove"))
 
 

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.common import draw_marks, is_marked, pack, stage, unpack
+from pricelens.llm.common import draw_marks, is_marked, join_in_parts, pack, stage, unpack
 from pricelens.llm.lm_scoring import NO_ID
 
 BATCH_WORDS = 1_000_000
@@ -45,7 +45,7 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(np.r_[np.uint64(1), np.full(n, base, dtype=np.uint64)], dtype=np.uint64)
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
+def mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ values >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
     return values ^ values >> np.uint64(32)
 
@@ -61,7 +61,7 @@ def read_runs(parts: Iterator[pd.DataFrame], min_words: int):
         words = np.concatenate([text[2] for text in held])
         back = _powers(INVERSE, len(words))
         sums = np.r_[np.uint64(0), np.cumsum(words * _powers(BASE, len(words))[:-1], dtype=np.uint64)]
-        rolled = lambda n: _mixed((sums[n:] - sums[:-n]) * back[: len(sums) - n])
+        rolled = lambda n: mixed((sums[n:] - sums[:-n]) * back[: len(sums) - n])
         piece = (min_words + 1) // 2
         least, width, pieces = rolled(piece), 1, min_words - piece + 1
         while width < pieces:
@@ -191,10 +191,10 @@ def shared_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     # Ids come as text: pandas would turn long numbers beside a null into floats.
     spans = stage(_spans(docs.select(F.col("doc_id").cast("string"), "text"), min_words), "run-spans")
     firsts = spans.where("first").withColumn("passage", F.xxhash64("text", "at"))
-    known = firsts.select(F.col("text").alias("of"), F.col("at").alias("low"), F.col("last").alias("high"), "passage")
-    copied = (F.col("from_text") == F.col("of")) & F.col("from_at").between(F.col("low"), F.col("high"))
-    copies = stage(spans.where("not first").join(known, copied).select(*firsts.columns), "run-copies")
+    known = firsts.select(F.col("text").alias("from_text"), F.col("at").alias("low"), F.col("last").alias("high"), "passage")
+    copies = join_in_parts(spans.where("not first"), known, "from_text", "text", "at").where("from_at between low and high")
+    copies = stage(copies.select(*firsts.columns), "run-copies")
     sizes = copies.groupBy("passage").agg((F.count("*") + 1).alias("copies"))
-    return firsts.union(copies).join(sizes, "passage").select(
+    return join_in_parts(firsts.union(copies), sizes, "passage", "text", "at").select(
         F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"), "start", "end",
         (F.col("last") - F.col("at") + min_words).cast("int").alias("words"), "passage", "copies", (~F.col("first")).alias("remove"))
