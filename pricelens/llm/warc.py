@@ -31,6 +31,8 @@ NEXT = END + "WARC/"
 CHUNK_BYTES, SEGMENT_BYTES = 16_384, 262_144
 #: Parts in which pages meet the response that they repeat; one content can be very frequent.
 PARTS = 16
+#: Rows that are turned into Python objects at a time, and bytes of blocks in one batch of results.
+ROWS, BATCH_BYTES = 64, 8_000_000
 HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 
 RECORD = """id string, type string, refers_to string, digest string, segment int, origin string, total long, complete boolean,
@@ -88,6 +90,25 @@ def page_records(page: dict, segment_bytes: int = SEGMENT_BYTES) -> Iterator[byt
                       WARC_Segment_Origin_ID=own, WARC_Segment_Total_Length=len(block) if number == len(parts) else None)
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS):
+            yield from batch.slice(at, ROWS).to_pylist()
+
+
+def _batches(rows: Iterator[dict], schema: pa.Schema, large: str) -> Iterator[pa.RecordBatch]:
+    """``rows`` in batches of bounded size; most of it is in the column ``large``."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[large] or b"") + 1000
+        if size >= BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema)
+
+
 def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> None:
     """Write ``pages`` to a new folder of archives, one for each partition.
 
@@ -97,10 +118,8 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
     and spaces in a URL are percent-encoded; a null one is left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):  # one page's records at a time, as pages can be large
-                records = list(page_records(batch.slice(i, 1).to_pylist()[0], segment_bytes))
-                yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
+        records = ({"record": record} for page in _rows(batches) for record in page_records(page, segment_bytes))
+        yield from _batches(records, pa.schema([("record", pa.binary())]), "record")
 
     rows = pages.select("id", "url", "payload", "sha1", "size", "refers_to").mapInArrow(run, "record binary")
     # Spark's strings hold any bytes, and its text files end each with the given mark.
@@ -129,28 +148,25 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             "complete": len(block) >= size, "block": block[:size],
         }
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("id", pa.string()), ("type", pa.string()), ("refers_to", pa.string()), ("digest", pa.string()),
-                            ("segment", pa.int32()), ("origin", pa.string()), ("total", pa.int64()), ("complete", pa.bool_()), ("block", pa.binary())])
-        out = lambda headers, blocks: pa.RecordBatch.from_pylist([row(headers, NEXT.encode().join(blocks))], schema)
+    def records(pieces: Iterator[dict]) -> Iterator[dict]:
         file, headers, blocks, missing = None, None, [], 0
-        for batch in batches:
-            for i in range(batch.num_rows):
-                name, piece = batch.column(0)[i].as_py(), batch.column(1)[i].as_py()
-                if headers is not None and name == file and missing > 0:
-                    blocks.append(piece)
-                    missing -= len(NEXT) + len(piece)
-                else:
-                    if headers is not None:
-                        yield out(headers, blocks)
-                    file = name
-                    headers, block = parse(piece)
-                    blocks, missing = [block], int(headers.get("content-length", 0)) - len(block)
+        for piece in pieces:
+            if headers is not None and piece["file_path"] == file and missing > 0:
+                blocks.append(piece["value"])
+                missing -= len(NEXT) + len(piece["value"])
+                continue
+            if headers is not None:
+                yield row(headers, NEXT.encode().join(blocks))
+            file = piece["file_path"]
+            headers, block = parse(piece["value"])
+            blocks, missing = [block], int(headers.get("content-length", 0)) - len(block)
         if headers is not None:
-            yield out(headers, blocks)
+            yield row(headers, NEXT.encode().join(blocks))
 
+    schema = pa.schema([("id", pa.string()), ("type", pa.string()), ("refers_to", pa.string()), ("digest", pa.string()),
+                        ("segment", pa.int32()), ("origin", pa.string()), ("total", pa.int64()), ("complete", pa.bool_()), ("block", pa.binary())])
     pieces = spark.read.option("lineSep", NEXT).text(path).select("_metadata.file_path", F.col("value").cast("binary"))
-    return pieces.mapInArrow(run, RECORD)
+    return pieces.mapInArrow(lambda batches: _batches(records(_rows(batches)), schema, "block"), RECORD)
 
 
 def read_pages(records: DataFrame) -> DataFrame:
@@ -184,20 +200,17 @@ def read_pages(records: DataFrame) -> DataFrame:
             return None, None, "framing"
         return body, len(body), None
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("id", pa.string()), ("type", pa.string()), ("refers_to", pa.string()), ("digest", pa.string()),
-                            ("payload", pa.binary()), ("payload_bytes", pa.int64()), ("fault", pa.string())])
-        for batch in batches:
-            for i in range(batch.num_rows):
-                page = batch.slice(i, 1).to_pylist()[0]
-                first = page["segments"][0]
-                # Records that repeat as a whole have every segment as often.
-                copies = max(1, sum(s["segment"] == 1 for s in page["segments"]))
-                found = dict(zip(("payload", "payload_bytes", "fault"), payload(page["segments"][::copies])))
-                row = {"id": page["id"], "type": first["type"], "refers_to": first["refers_to"], "digest": first["digest"], **found}
-                yield from [pa.RecordBatch.from_pylist([row], schema)] * copies
-
-    return whole.union(cut).mapInArrow(run, PAGE)
+    def pages(rows: Iterator[dict]) -> Iterator[dict]:
+        for page in rows:
+            first = page["segments"][0]
+            # Records that repeat as a whole have every segment as often.
+            copies = max(1, sum(s["segment"] == 1 for s in page["segments"]))
+            found = dict(zip(("payload", "payload_bytes", "fault"), payload(page["segments"][::copies])))
+            yield from [{"id": page["id"], "type": first["type"], "refers_to": first["refers_to"], "digest": first["digest"], **found}] * copies
+
+    schema = pa.schema([("id", pa.string()), ("type", pa.string()), ("refers_to", pa.string()), ("digest", pa.string()),
+                        ("payload", pa.binary()), ("payload_bytes", pa.int64()), ("fault", pa.string())])
+    return whole.union(cut).mapInArrow(lambda batches: _batches(pages(_rows(batches)), schema, "payload"), PAGE)
 
 
 def with_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
