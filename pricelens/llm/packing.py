@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -32,21 +34,36 @@ from pricelens.llm.common import map_documents, read_table, stage
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = {"<|endoftext|>": 50256}
 END_ID = 0
+#: The faster library fails on blank stretches of a million characters, so long ones go to the other.
+LONG_BLANK = re.compile(r"\s{100000}")
 
 
-def load_encoder(ranks: str):
-    """The vocabulary's ranks in the faster of two libraries with equal ids."""
+def load_encoder(ranks: str) -> Callable[[str], list[int]]:
+    """The vocabulary's encoder: the faster of two libraries with equal ids, and the
+    other one for texts with a very long blank stretch."""
     import tiktoken
 
     with open(ranks, "rb") as lines:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=END_OF_TEXT)
+    fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=END_OF_TEXT)
 
+    @cache
+    def thorough():
+        from tokenizers import Tokenizer
 
-def token_ids(text: str | None, encoder) -> np.ndarray:
+        return Tokenizer.from_file(ranks.removesuffix(".tiktoken") + ".json")
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= 100_000 and LONG_BLANK.search(text):
+            return thorough().encode(text, add_special_tokens=False).ids
+        return fast.encode(text, allowed_special="all")
+
+    return encode
+
+
+def token_ids(text: str | None, encode: Callable[[str], list[int]]) -> np.ndarray:
     """The text's ids and the end id; a null text is empty."""
-    found = encoder.encode(text or "", allowed_special="all")
-    return np.array([*found, END_ID], dtype="<u4")
+    return np.array([*encode(text or ""), END_ID], dtype="<u4")
 
 
 def _ranks(lengths: np.ndarray, seen: np.ndarray) -> np.ndarray:
@@ -68,11 +85,11 @@ def cut_documents(docs: DataFrame, ranks: str, window: int = 1024) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task, seen = TaskContext.get().partitionId(), np.zeros(window + 1, dtype=np.int64)
-        encoder = load_encoder(ranks)
+        encode = load_encoder(ranks)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = token_ids(text, encoder)
+                ids = token_ids(text, encode)
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window].tobytes()
                     rest = None if len(piece) == 4 * window else ids[start:].astype("<u2" if ids.max() < 65536 else "<u4").tobytes()
@@ -191,8 +208,8 @@ def pack(docs: DataFrame, ranks: str, window: int = 1024) -> DataFrame:
     ``doc_id``, ``start`` (ids of the document before the piece), ``length``,
     ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and ``offset`` in it.  ``docs``
     has ``doc_id`` and ``text``; other columns are ignored.  A null or empty text
-    is its end id alone.  ``ranks`` is the path of the vocabulary's rank file,
-    which every executor can read."""
+    is its end id alone.  ``ranks`` is the path of the vocabulary's rank file (``.tiktoken``),
+    which every executor can read; its ``.json`` form lies beside it."""
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     pieces = stage(cut_documents(docs, ranks, window), "token-pieces")
     counted = stage(pieces.groupBy("length", "task").agg(F.count("*").alias("n")), "piece-counts")
