@@ -100,15 +100,19 @@ def word_pairs(row, hot: np.ndarray, shards: int) -> tuple[np.ndarray, ...]:
     return first, second, counts, shard, own
 
 
-def _messages(batch: int, shard: np.ndarray, columns: dict[str, tuple[np.ndarray, str]]) -> pd.DataFrame:
-    """One row per shard with its part of the columns, in their order."""
+def _by_shard(shard: np.ndarray) -> dict[int, np.ndarray]:
+    """Places of each shard's values, in their order."""
     order = np.argsort(shard, kind="stable")
     targets, first = np.unique(shard[order], return_index=True)
-    ends = np.r_[first[1:], len(order)]
-    rows = {"batch": batch, "shard": targets}
+    return dict(zip(targets.tolist(), np.split(order, first[1:])))
+
+
+def _messages(batch: int, shard: np.ndarray, columns: dict[str, tuple[np.ndarray, str]]) -> pd.DataFrame:
+    """One row per shard with its part of the columns, in their order."""
+    places = _by_shard(shard) if len(shard) else {}
+    rows = {"batch": batch, "shard": list(places)}
     for name, (values, kind) in columns.items():
-        ordered = values[order]
-        rows[name] = [pack(ordered[a:b], kind) for a, b in zip(first, ends)]
+        rows[name] = [pack(values[at], kind) for at in places.values()]
     return pd.DataFrame(rows)
 
 
@@ -200,12 +204,12 @@ def score_texts(docs: DataFrame, strength: float = 500.0) -> DataFrame:
         tokens, words = unpack(row.tokens, "<u4"), unpack(row.words, "<u8")
         first, _, _, shard, own = word_pairs(row, hot, shards)
         counts, codes = np.zeros(len(words), dtype=np.int64), np.zeros((2, len(first)), dtype=np.uint8)
-        home = (words % np.uint64(shards)).astype(np.int64)
+        sent_words, sent_pairs = _by_shard((words % np.uint64(shards)).astype(np.int64)), _by_shard(shard)
         for answer in answers.itertuples():
             if answer.kind == "words":
-                counts[home == answer.shard] = unpack(answer.reply, "<u8")
+                counts[sent_words[answer.shard]] = unpack(answer.reply, "<u8")
             else:
-                codes[:, shard == answer.shard] = unpack(answer.reply, "u1").reshape(2, -1)
+                codes[:, sent_pairs[answer.shard]] = unpack(answer.reply, "u1").reshape(2, -1)
         single = (counts + ADDED)[tokens] / mass
         backoff = np.where(codes[1] > 0, VALUES[codes[1]], 1.0)
         # A shard may hold no trained pair of a word whose pairs are spread over all.
