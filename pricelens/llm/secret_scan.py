@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.llm.common import let, read_table
+from pricelens.llm.common import let, read_table, running_places
 
 ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = r"AKIA[A-Z0-9]{16,}"
@@ -26,12 +26,15 @@ HEX = r"[0-9a-f]{24,}+"
 #: Kinds of spans in the order in which ties are listed.
 KINDS = ("assign", "access", "hex", "entropy")
 
-#: Strings that the entropy scan looks at: 20 or more of these, with a digit.
+#: Strings that the entropy scan looks at: 20 or more of these.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=_-"
-CANDIDATE = r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/=_-]*[0-9])[A-Za-z0-9+/=_-]{20,}+"
+CANDIDATE = r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{20,}+"
 WINDOW = 20
-#: Entropy limits in bits by character class; the first class that fits counts.
-CLASSES = ((r"^[0-9]+$", 3.3), (r"^[0-9a-fA-F]+$", 3.0), (r"^[0-9a-z_-]+$|^[0-9A-Z_-]+$", 3.7), (r"", 3.9))
+#: Entropy limits in bits by character class; the first class that fits counts.  Without digits,
+#: strings of one case look like long words and pass; those of both cases need more than
+#: joined words reach.
+CLASSES = ((r"^[a-z+/=_-]+$|^[A-Z+/=_-]+$", 5.0), (r"^[^0-9]+$", 4.05), (r"^[0-9]+$", 3.3), (r"^[0-9a-fA-F]+$", 3.0),
+           (r"^[0-9a-z_-]+$|^[0-9A-Z_-]+$", 3.7), (r"", 3.9))
 #: Strings that look random but are no secrets: UUIDs, dates and numbers, placeholders.
 ALLOWED = (
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
@@ -40,31 +43,32 @@ ALLOWED = (
 )
 
 _SPAN = "struct<start:bigint,kind:int,end:bigint>"
-_NONE = f"array<{_SPAN}>"
+_MATCH = "struct<start:bigint,kind:int,end:bigint,string:string>"
 
 
 def _matches(text: Column, pattern: str, kind: int, group: int = 0, least: int = 0) -> Column:
-    """Spans of all matches from the left whose ``group`` has ``least`` characters.
+    """Spans of all matches from the left whose ``group`` has ``least`` characters, each
+    with its text (``string``).
 
     The texts between matches give the positions."""
-    found = F.struct(
+    found = F.arrays_zip(
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("whole"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("part"),
-        F.split(text, pattern, -1).alias("gaps"),
+        F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
     )
 
-    def place(f):
-        def step(acc, i):
-            start = acc.at + F.length(F.get(f.gaps, i))
-            end = start + F.length(F.get(f.whole, i))
-            span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end")).cast(_SPAN)
-            kept = F.length(F.get(f.part, i)) >= least
-            return F.struct(end.alias("at"), F.when(kept, F.array_append(acc.spans, span)).otherwise(acc.spans).alias("spans"))
+    def place(at, match):
+        start = at + match.gap
+        end = start + F.length(match.whole)
+        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), match.whole.alias("string"))
+        # After the last match there is a gap only.
+        return F.struct(F.coalesce(end, start).alias("at"), F.when(F.length(match.part) >= least, span.cast(_MATCH)).alias("found"))
+
+    return F.when(text.rlike(pattern), running_places(found, F.lit(0), place, _MATCH)).otherwise(F.array().cast(f"array<{_MATCH}>"))
 
-        zero = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_NONE).alias("spans"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(f.whole) - 1), zero, step).spans
 
-    return F.when(text.rlike(pattern), let(found, place)).otherwise(F.array().cast(_NONE))
+def _spans(matches: Column) -> Column:
+    return F.transform(matches, lambda m: F.struct(m.start.alias("start"), m.kind.alias("kind"), m.end.alias("end")))
 
 
 def _random_part(string: Column) -> Column:
@@ -116,7 +120,7 @@ def _entropy_spans(text: Column, allowed: tuple[str, ...]) -> Column:
                 (span.start + part.start).alias("start"), F.lit(kind).alias("kind"), (span.start + part.end).alias("end"),
             ).cast(_SPAN))))
 
-        return let(F.substring(text, (span.start + 1).cast("int"), (span.end - span.start).cast("int")), of_string)
+        return of_string(span.string)
 
     return F.filter(F.transform(_matches(text, CANDIDATE, kind), judge), lambda s: s.isNotNull())
 
@@ -126,8 +130,9 @@ def secret_spans(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
     ``kind`` indexes ``KINDS``.  An entropy span marks the random part alone, so
     it may lie inside a pattern's span.  A null or empty text has none."""
     text = F.coalesce(text, F.lit(""))
-    return F.array_sort(F.concat(_matches(text, ASSIGN, 0, 2, 6), _matches(text, ACCESS, 1), _matches(text, HEX, 2),
-                                 _entropy_spans(text, allowed)))
+    return F.array_sort(F.concat(
+        *[_spans(m) for m in (_matches(text, ASSIGN, 0, 2, 6), _matches(text, ACCESS, 1), _matches(text, HEX, 2))],
+        _entropy_spans(text, allowed)))
 
 
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
