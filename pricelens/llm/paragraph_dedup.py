@@ -61,12 +61,14 @@ def _shingle_hashes(words: np.ndarray) -> np.ndarray:
 
 def _band_keys(hashes: np.ndarray, factors: np.ndarray, offsets: np.ndarray, bands: int) -> tuple[np.ndarray, bytes]:
     """A key for each band, and one byte of each hash of the signature."""
-    least = np.full(len(factors), np.iinfo(np.uint64).max, dtype=np.uint64)
-    for i in range(0, len(hashes), 4096):  # a very long paragraph is hashed in pieces
-        part = hashes[i : i + 4096]
-        least = np.minimum(least, (part[:, None] * factors[None, :] + offsets[None, :]).min(axis=0))
+    hashes = (hashes >> np.uint64(32)).astype(np.uint32)  # half as wide, several at a time
+    least = np.full(len(factors), np.iinfo(np.uint32).max, dtype=np.uint32)
+    for i in range(0, len(hashes), 1024):  # a very long paragraph is hashed in pieces
+        made = factors[:, None] * hashes[None, i : i + 1024]
+        made += offsets[:, None]
+        np.minimum(least, made.min(axis=1), out=least)
     keys = np.array([xxhash.xxh64_intdigest(band.tobytes()) for band in least.reshape(bands, -1)], dtype=np.uint64)
-    return keys.view(np.int64), (least >> np.uint64(40)).astype(np.uint8).tobytes()
+    return keys.view(np.int64), (least >> np.uint32(8)).astype(np.uint8).tobytes()
 
 
 def paragraphs(docs: DataFrame, min_words: int, bands: int, rows: int) -> DataFrame:
@@ -74,8 +76,8 @@ def paragraphs(docs: DataFrame, min_words: int, bands: int, rows: int) -> DataFr
 
     Texts are compared in lower case with single spaces."""
     random = np.random.default_rng(7)
-    factors = random.integers(1, 1 << 63, bands * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    offsets = random.integers(0, 1 << 63, bands * rows, dtype=np.uint64)
+    factors = random.integers(1, 1 << 31, bands * rows, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    offsets = random.integers(0, 1 << 32, bands * rows, dtype=np.uint32)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
