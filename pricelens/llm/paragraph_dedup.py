@@ -31,6 +31,8 @@ from pricelens.llm.shared_runs import BASE, WordHashes, mixed, shared_runs
 SHINGLE = 5
 #: Members of a bucket in one block, and rows that one call of the search gets.
 BLOCK, CALL_ROWS = 1024, 4096
+#: Words whose MinHashes are computed at a time.
+CALL_WORDS = 1 << 17
 
 
 def tune_bands(likeness: float, recall: float = 0.999, most: int = 20) -> tuple[int, int]:
@@ -50,25 +52,26 @@ def shingles(text: str) -> set[str]:
     return {" ".join(words[i : i + SHINGLE]) for i in range(max(len(words) - SHINGLE, 0) + 1)}
 
 
-def _shingle_hashes(words: np.ndarray) -> np.ndarray:
-    """Hashes of all five-word shingles from the hashes of a paragraph's words."""
-    size = min(SHINGLE, len(words))
-    hashes = words[: len(words) - size + 1]
-    for i in range(1, size):
-        hashes = hashes * np.uint64(BASE) + words[i : len(words) - size + 1 + i]
-    return mixed(hashes)
+def _signatures(words: np.ndarray, lengths: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """One row of MinHashes for each paragraph, from the hashes of all their words.
 
+    ``lengths`` are the paragraphs' word counts, ``SHINGLE`` at least."""
+    hashes = words[: len(words) - SHINGLE + 1]
+    for i in range(1, SHINGLE):
+        hashes = hashes * np.uint64(BASE) + words[i : len(words) - SHINGLE + 1 + i]
+    inside = np.ones(len(words), dtype=bool)  # not reaching into the next paragraph
+    inside[(np.cumsum(lengths)[:, None] - np.arange(1, SHINGLE)).ravel()] = False
+    hashes = (mixed(hashes)[inside[: len(hashes)]] >> np.uint64(32)).astype(np.uint32)
+    sizes = lengths - SHINGLE + 1
+    starts = np.cumsum(sizes) - sizes
+    return np.stack([np.minimum.reduceat(hashes * factor + offset, starts) for factor, offset in zip(factors, offsets)], axis=1)
 
-def _band_keys(hashes: np.ndarray, factors: np.ndarray, offsets: np.ndarray, bands: int) -> tuple[np.ndarray, bytes]:
-    """A key for each band, and one byte of each hash of the signature."""
-    hashes = (hashes >> np.uint64(32)).astype(np.uint32)  # half as wide, several at a time
-    least = np.full(len(factors), np.iinfo(np.uint32).max, dtype=np.uint32)
-    for i in range(0, len(hashes), 1024):  # a very long paragraph is hashed in pieces
-        made = factors[:, None] * hashes[None, i : i + 1024]
-        made += offsets[:, None]
-        np.minimum(least, made.min(axis=1), out=least)
-    keys = np.array([xxhash.xxh64_intdigest(band.tobytes()) for band in least.reshape(bands, -1)], dtype=np.uint64)
-    return keys.view(np.int64), (least >> np.uint32(8)).astype(np.uint8).tobytes()
+
+def _band_keys(least: np.ndarray, bands: int) -> np.ndarray:
+    keys = np.zeros((len(least), bands), dtype=np.uint64)
+    for column in np.moveaxis(least.reshape(len(least), bands, -1), 2, 0):
+        keys = mixed(keys * np.uint64(BASE) + column)
+    return keys.view(np.int64)
 
 
 def paragraphs(docs: DataFrame, min_words: int, bands: int, rows: int) -> DataFrame:
@@ -79,20 +82,33 @@ def paragraphs(docs: DataFrame, min_words: int, bands: int, rows: int) -> DataFr
     factors = random.integers(1, 1 << 31, bands * rows, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     offsets = random.integers(0, 1 << 32, bands * rows, dtype=np.uint32)
 
+    def signed(found: list[tuple], hashes: list[np.ndarray]) -> pd.DataFrame:
+        out = pd.DataFrame(found, columns=["doc_id", "start", "end", "words", "digest", "plain"])
+        least = _signatures(np.concatenate(hashes), np.array([len(h) for h in hashes]), factors, offsets)
+        out["bands"] = list(_band_keys(least, bands))
+        out["signature"] = [row.tobytes() for row in (least >> np.uint32(8)).astype(np.uint8)]
+        return out
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out, known = [], WordHashes()
+            known, found, hashes, size = WordHashes(), [], [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 at = 0
                 for line in (text or "").split("\n"):
                     words = line.lower().split()
                     if len(words) >= min_words:
                         plain = " ".join(words).encode("utf-8", "replace")
-                        hashes = _shingle_hashes(np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words)))
-                        out.append((doc_id, at, at + len(line), len(words), xxhash.xxh3_64_intdigest(plain) - (1 << 63),
-                                    *_band_keys(hashes, factors, offsets, bands), plain.decode()))
+                        found.append((doc_id, at, at + len(line), len(words), xxhash.xxh3_64_intdigest(plain) - (1 << 63), plain.decode()))
+                        own = np.zeros(max(len(words), SHINGLE), dtype=np.uint64)  # short paragraphs are one shingle
+                        own[: len(words)] = [*map(known.__getitem__, words)]
+                        hashes.append(own)
+                        size += len(own)
                     at += len(line) + 1
-            yield pd.DataFrame(out, columns=["doc_id", "start", "end", "words", "digest", "bands", "signature", "plain"])
+                    if size >= CALL_WORDS:
+                        yield signed(found, hashes)
+                        found, hashes, size = [], [], 0
+            if found:
+                yield signed(found, hashes)
 
     return map_documents(
         docs.select("doc_id", "text"), run,
@@ -177,7 +193,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, likeness: float = 0.
     bands, rows = tune_bands(likeness)
     found = stage(paragraphs(docs, min_words, bands, rows), "paragraphs")
     banded = found.select("digest", "bands").dropDuplicates(["digest"]).select("digest", F.posexplode("bands").alias("band", "key"))
-    centre = F.min(F.struct(F.xxhash64("digest", "band"), F.col("digest").alias("digest"))).digest
+    centre = F.min_by("digest", F.xxhash64("digest", "band"))
     shared = banded.groupBy("band", "key").agg(centre.alias("centre"), F.min("digest").alias("x"), F.max("digest").alias("y"))
     shared = stage(shared.where("x < y").drop("x", "y"), "paragraph-buckets")
     members = stage(banded.join(shared, ["band", "key"]), "paragraph-collisions")
