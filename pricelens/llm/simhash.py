@@ -9,7 +9,7 @@ Correlated bits go into the same part, because they tell documents apart less
 well than independent ones.  The thresholds t_i are unequal: dynamic programming
 picks those with the least lookups plus expected candidates.  All fingerprints
 count towards these estimates; they only decide how fast the search is, never
-what it finds.  Candidates are verified in the join, which finds every link.
+what it finds.  Candidates are verified in the joins.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvw
 WORD_BYTES = re.compile(rb"[^\x20\x09-\x0D]+")
 #: Fingerprints that all others are compared with to estimate candidates.
 REFERENCES = 256
+#: Members of a bucket that all its others are compared with at first.
+CENTRES = 4
 
 
 def text_fingerprint(text: str | None, words: int = 4) -> int:
@@ -164,19 +166,58 @@ def _probes(own: Column, flips: list[int]) -> Column:
                        lambda flip: F.struct(own.part.alias("part"), own.key.bitwiseXOR(flip).alias("key")))
 
 
-def near_links(prints: DataFrame, distance: int = 4) -> DataFrame:
-    """Links (``a`` < ``b``) between all distinct ``fingerprint`` values of
-    ``prints`` that differ in at most ``distance`` bits.  A link can be listed
-    more than once."""
+def _lookups(prints: DataFrame, distance: int) -> tuple[Column, Column]:
+    """Arrays of (``part``, ``key``): where a fingerprint is filed, and where it is looked up."""
     filed, sought = [], []
     for part, (mask, most) in enumerate(plan_index(prints, distance)):
         own = F.struct(F.lit(part).alias("part"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("key"))
         filed.append(own)
         sought.append(_probes(own, _flips(mask, most)))
-    index = prints.select(F.col("fingerprint").alias("a"), F.inline(F.array(*filed)))
-    probes = prints.select(F.col("fingerprint").alias("b"), F.inline(F.concat(*sought)))
-    close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
-    return index.join(probes, ["part", "key"]).where((F.col("a") < F.col("b")) & close).select("a", "b")
+    return F.array(*filed), F.concat(*sought)
+
+
+def _close(distance: int) -> Column:
+    return F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
+
+
+def near_links(prints: DataFrame, distance: int = 4) -> DataFrame:
+    """Links (``a`` < ``b``) between all distinct ``fingerprint`` values of
+    ``prints`` that differ in at most ``distance`` bits.  A link can be listed
+    more than once.  ``near_groups`` finds the groups without listing all links."""
+    filed, sought = _lookups(prints, distance)
+    index = prints.select(F.col("fingerprint").alias("a"), F.inline(filed))
+    probes = prints.select(F.col("fingerprint").alias("b"), F.inline(sought))
+    return index.join(probes, ["part", "key"]).where((F.col("a") < F.col("b")) & _close(distance)).select("a", "b")
+
+
+def near_groups(prints: DataFrame, distance: int = 4) -> DataFrame:
+    """``node`` and ``component`` of every distinct ``fingerprint`` that links of up to
+    ``distance`` bits join with another one.
+
+    First each fingerprint is compared with a few centres of its buckets, which joins
+    most of a large group.  Then only fingerprints of different groups are compared: a bucket's
+    largest group is looked up by the others, never by itself."""
+    filed, sought = _lookups(prints, distance)
+    bucket = ["part", "key"]
+    index = prints.select(F.col("fingerprint").alias("a"), F.inline(filed))
+    centres = index.groupBy(bucket).agg(*[F.min_by("a", F.xxhash64("a", "part", F.lit(i))).alias(f"centre{i}") for i in range(CENTRES)])
+    centres = stage(centres, "fingerprint-centres")
+    near = index.join(centres, bucket).select("a", F.explode(F.array(*centres.columns[2:])).alias("b"))
+    groups = components(near.where((F.col("a") != F.col("b")) & _close(distance)), "fingerprint-links")
+    groups = prints.join(groups.toDF("fingerprint", "group"), "fingerprint", "left")
+    groups = stage(groups.select("fingerprint", F.coalesce("group", "fingerprint").alias("group")), "fingerprint-groups")
+
+    index = groups.select(F.col("fingerprint").alias("a"), F.col("group").alias("x"), F.inline(filed))
+    largest = index.groupBy(*bucket, "x").count().groupBy(bucket).agg(
+        F.max_by("x", "count").alias("largest"), (F.count("*") > 1).alias("mixed"))
+    largest = stage(largest, "fingerprint-buckets")
+    index = index.join(largest, bucket).withColumn("rest", F.col("x") != F.col("largest"))
+    probes = groups.select(F.col("fingerprint").alias("b"), F.col("group").alias("y"), F.inline(sought)).join(largest, bucket)
+    apart = F.when(F.col("y") != F.col("largest"), F.array(F.lit(False), F.lit(True))).when(F.col("mixed"), F.array(F.lit(True)))
+    probes = probes.select("b", "y", *bucket, F.explode(apart).alias("rest"))
+    more = index.join(probes, [*bucket, "rest"]).where((F.col("x") != F.col("y")) & _close(distance))
+    more = more.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    return components(groups.toDF("a", "b").union(more), "fingerprint-links")
 
 
 def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
@@ -189,7 +230,7 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataF
     fingerprints are one node, so copies are never compared with each other."""
     prints = stage(fingerprints(docs, words), "fingerprints")
     groups = stage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "fingerprint-groups")
-    linked = components(near_links(groups.select("fingerprint"), distance), "fingerprint-links")
+    linked = near_groups(groups.select("fingerprint"), distance)
     members = linked.withColumnRenamed("node", "fingerprint").join(groups, "fingerprint")
     first = members.groupBy("component").agg(F.min("first").alias("component_id"))
     named = stage(members.join(first, "component").select("fingerprint", "component_id"), "fingerprint-components")
