@@ -20,7 +20,8 @@ def write_tables(spark, folder, rows):
 
 def test_one_row_of_each_group_stays(spark):
     rows = documents()
-    again = rows + [rows[3], rows[6], (None, rows[6][1], None, None, None), (rows[3][0], " ".join(words(90, 8)), None, None, None)]
+    nameless = (None, " ".join(words(90, 9)), None, None, None)
+    again = rows + [nameless, nameless, rows[3], rows[6], (None, rows[6][1], None, None, None), (rows[3][0], " ".join(words(90, 8)), None, None, None)]
     found = corpus_pipeline.keep_one_of_each_group(spark, make(spark, again), "")
     assert found.columns == make(spark).columns
     kept = Counter(r.doc_id for r in found.collect())
