@@ -25,15 +25,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of SimHash near-duplicates, keep the smallest ``doc_id``.
+    """Of each group of SimHash near-duplicates, keep the row with the smallest ``doc_id``.
 
-    Rows without an id stay.  Of rows that repeat both id and text one stays; an
+    Rows without an id come after all others and go by their text, so one stays
+    only in a group that has no ids.  Of rows that repeat both id and text one stays; an
     id with several texts stays if one of them is the first of its group."""
-    groups = simhash.near_duplicates(docs, words=4, distance=4)
-    ids = groups.groupBy("doc_id").agg(F.min(F.col("doc_id") != F.col("component_id")).alias("extra"), (F.count("*") > 1).alias("repeated"))
-    ids = stage(ids.where("extra or repeated"), "near-duplicates")
-    once = docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-    repeated = docs.join(ids.where("not extra").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    by_text = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    keyed = docs.withColumn("row key", F.coalesce("doc_id", by_text))
+    groups = simhash.near_duplicates(keyed.select(F.col("row key").alias("doc_id"), "text"), words=4, distance=4)
+    keys = groups.groupBy(F.col("doc_id").alias("row key")).agg(
+        F.min(F.col("doc_id") != F.col("component_id")).alias("extra"), (F.count("*") > 1).alias("repeated"))
+    keys = stage(keys.where("extra or repeated"), "near-duplicates")
+    once = keyed.join(keys.select("row key"), "row key", "left_anti").select(docs.columns)
+    repeated = keyed.join(keys.where("not extra").select("row key"), "row key", "left_semi").select(docs.columns)
     return once.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
