@@ -203,8 +203,8 @@ def near_groups(prints: DataFrame, distance: int = 4) -> DataFrame:
     centres = index.groupBy(bucket).agg(*[F.min_by("a", F.xxhash64("a", "part", F.lit(i))).alias(f"centre{i}") for i in range(CENTRES)])
     centres = stage(centres, "fingerprint-centres")
     near = index.join(centres, bucket).select("a", F.explode(F.array(*centres.columns[2:])).alias("b"))
-    groups = components(near.where((F.col("a") != F.col("b")) & _close(distance)), "fingerprint-links")
-    groups = prints.join(groups.toDF("fingerprint", "group"), "fingerprint", "left")
+    joined = components(near.where((F.col("a") != F.col("b")) & _close(distance)), "fingerprint-links")
+    groups = prints.join(joined.toDF("fingerprint", "group"), "fingerprint", "left")
     groups = stage(groups.select("fingerprint", F.coalesce("group", "fingerprint").alias("group")), "fingerprint-groups")
 
     index = groups.select(F.col("fingerprint").alias("a"), F.col("group").alias("x"), F.inline(filed))
@@ -216,7 +216,9 @@ def near_groups(prints: DataFrame, distance: int = 4) -> DataFrame:
     apart = F.when(F.col("y") != F.col("largest"), F.array(F.lit(False), F.lit(True))).when(F.col("mixed"), F.array(F.lit(True)))
     probes = probes.select("b", "y", *bucket, F.explode(apart).alias("rest"))
     more = index.join(probes, [*bucket, "rest"]).where((F.col("x") != F.col("y")) & _close(distance))
-    more = more.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    more = stage(more.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "fingerprint-more-links")
+    if more.isEmpty():
+        return joined
     return components(groups.toDF("a", "b").union(more), "fingerprint-links")
 
 
