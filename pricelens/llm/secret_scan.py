@@ -135,21 +135,33 @@ def secret_spans(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
         _entropy_spans(text, allowed)))
 
 
+#: Code points in each of the pieces that ``redact`` cuts a text into.
+PIECE = 1024
+
+
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
-    """``text`` with every span replaced by ``mark``; overlapping spans share one."""
-
-    def step(acc, s):
-        gap = F.substring(text, (acc.at + 1).cast("int"), F.greatest(s.start - acc.at, F.lit(0)).cast("int"))
-        return F.struct(
-            F.greatest(acc.at, s.end).alias("at"),
-            F.when((s.start >= acc.at) & ((s.start > acc.at) | (acc.at == 0)), F.concat(acc.out, gap, F.lit(mark)))
-            .otherwise(acc.out).alias("out"),
-        )
-
-    zero = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-    return F.when(F.size(spans) > 0, F.aggregate(
-        spans, zero, step, lambda acc: F.concat(acc.out, F.substring(text, (acc.at + 1).cast("int"), F.length(text)))
-    )).otherwise(text)
+    """``text`` with every span replaced by ``mark``; overlapping spans share one.
+
+    Text between spans is taken from short pieces, because finding a place in a
+    long text means reading all before it."""
+
+    def cut(pieces):
+        def between(start, end):
+            first = F.floor(start / PIECE)
+            near = F.slice(pieces, (first + 1).cast("int"), (F.floor(end / PIECE) - first + 1).cast("int"))
+            return F.substring(F.array_join(near, ""), (start - first * PIECE + 1).cast("int"), (end - start).cast("int"))
+
+        def step(at, s):
+            begins = (s.start > at) | ((s.start == 0) & (at == 0))
+            return F.struct(F.greatest(at, s.end).alias("at"),
+                            F.when(begins, F.concat(between(at, s.start), F.lit(mark))).alias("found"))
+
+        end = F.array_max(F.transform(spans, lambda s: s.end))
+        rest = between(end, F.length(text).cast("long"))
+        return F.concat(F.array_join(running_places(spans, F.lit(0), step, "string"), ""), rest)
+
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, let(pieces, cut)).otherwise(text)
 
 
 def scan_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
