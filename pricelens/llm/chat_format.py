@@ -9,9 +9,8 @@ it are context and only that reply is trainable.  A turn is written as
 Control strings inside roles and texts are escaped reversibly: every ``<|``
 becomes ``<||``, and a line break in a role becomes ``<|n>``.
 
-A conversation is rendered once.  Its examples name a prefix of that rendering
-and the place of the reply, so a conversation of many turns costs space in
-proportion to its length; ``prompt`` and ``reply`` are cut from it when read.
+A conversation is rendered once, with the places of its replies.  Expanding them
+cuts each example's ``prompt`` and ``reply`` from it, one row at a time.
 
 Everything is a column expression; no Python runs on the executors.
 """
@@ -86,14 +85,13 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     )
 
 
-def expand_replies(conversations: DataFrame, all_prompts: bool = True) -> DataFrame:
+def expand_replies(conversations: DataFrame) -> DataFrame:
     """One example per assistant turn, in order from 0.
 
-    Columns: ``conv_id``, ``example``, ``reply`` (the only trainable part), ``chars`` (length
-    of prompt and reply), ``is_last`` and ``prompt`` (all text before the reply).  Turns
-    after the last reply, or a conversation without one, give a last row with a
-    null ``reply``, so that no turn is lost; it has nothing to train on.  Prompts
-    repeat earlier turns; without ``all_prompts`` only the last example has one."""
+    Columns: ``conv_id``, ``example``, ``reply`` (the only trainable part), ``is_last`` and
+    ``prompt`` (all text before the reply).  Turns after the last reply, or a
+    conversation without one, give a last row with a null ``reply``, so that no turn
+    is lost; it has nothing to train on.  Prompts repeat earlier turns."""
     whole = F.length("rendered").cast("long")
     last = F.element_at("targets", -1)
     covered = F.when(F.size("targets") == 0, F.lit(0)).otherwise(last.start + last.length + len(END))
@@ -106,16 +104,11 @@ def expand_replies(conversations: DataFrame, all_prompts: bool = True) -> DataFr
     def example(target, i):
         # A turn is its head up to the first line break, and its text.
         said = let(F.get("turns", target.turn), lambda t: F.substring(t, F.instr(t, "\n") + 1, F.length(t)))
-        return F.struct(i.alias("example"), said.alias("reply"), (target.start + F.coalesce(target.length, F.lit(0))).alias("chars"),
-                        (i == F.size("all") - 1).alias("is_last"), target.start.cast("int").alias("start"))
+        return F.struct(i.alias("example"), said.alias("reply"), (i == F.size("all") - 1).alias("is_last"),
+                        target.start.cast("int").alias("start"))
 
-    prompt = F.substring(F.col("rendered"), F.lit(1), F.col("start"))
-    if all_prompts:
-        return listed.select("conv_id", "rendered", F.inline(F.transform("all", example))).withColumn("prompt", prompt).drop("rendered", "start")
-    # Only the last example carries the conversation's text, not every one.
-    texts = F.transform("all", lambda t, i: F.when(i == F.size("all") - 1, F.col("rendered")))
-    rows = listed.select("conv_id", F.inline(F.arrays_zip(F.transform("all", example).alias("made"), texts.alias("rendered"))))
-    return rows.select("conv_id", "made.*", "rendered").withColumn("prompt", prompt).drop("rendered", "start")
+    examples = listed.select("conv_id", "rendered", F.inline(F.transform("all", example)))
+    return examples.withColumn("prompt", F.substring(F.col("rendered"), F.lit(1), F.col("start"))).drop("rendered", "start")
 
 
 def read_turns(formatted: Column) -> Column:
@@ -138,21 +131,26 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
     ``conv_id``, ``n_turns``, ``turns_sha256`` (role, line break, text, line
     break of every turn), ``loss_chars`` and ``loss_sha256`` (all trainable
-    text, unescaped, in order), ``formatted_chars`` (length of all examples)
-    and ``n_examples``."""
-    examples = expand_replies(format_conversations(turns), all_prompts=False).select(
-        "conv_id", "example", "reply", "chars",
-        # The last example holds all turns.
-        F.when(F.col("is_last"), F.concat("prompt", F.coalesce("reply", F.lit("")))).alias("whole"),
-    )
+    text, unescaped, in order), ``formatted_chars`` (length of all examples),
+    ``n_examples`` and ``examples_sha256`` (of the digests of all examples, prompt
+    and reply, in order).
+
+    Every example is made in full, but only its digest, length and reply are
+    gathered, so memory doesn't grow with the repeated prompts."""
+    text = F.concat("prompt", F.coalesce("reply", F.lit("")))
+    examples = expand_replies(format_conversations(turns)).select("conv_id", "example", "reply", "is_last", text.alias("text"))
     read = examples.groupBy("conv_id").agg(
         F.sort_array(F.collect_list(F.when(F.col("reply").isNotNull(), F.struct("example", "reply")))).alias("replies"),
-        F.sum("chars").alias("formatted_chars"), F.max("whole").alias("whole"),
+        F.sort_array(F.collect_list(F.struct("example", F.sha2("text", 256).alias("digest")))).alias("digests"),
+        F.sum(F.length("text").cast("long")).alias("formatted_chars"),
+        # The last example holds all turns.
+        F.max(F.when(F.col("is_last"), F.col("text"))).alias("whole"),
     )
     loss = F.array_join(F.transform("replies", lambda r: unescape(r.reply)), "")
     parsed = read.select(
         "conv_id", read_turns(F.col("whole")).alias("turns"),
         loss.alias("loss"), "formatted_chars", F.size("replies").cast("long").alias("n_examples"),
+        F.sha2(F.array_join("digests.digest", ""), 256).alias("examples_sha256"),
     )
     return parsed.select(
         "conv_id",
@@ -161,5 +159,5 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         .alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars", "n_examples",
+        "formatted_chars", "n_examples", "examples_sha256",
     )
