@@ -148,9 +148,16 @@ def is_marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return found
 
 
+def in_every_part(few: DataFrame, column: str) -> DataFrame:
+    """Each row of ``few`` once for every part, whose number ``column`` gets.
+
+    Spark counts the copies of a cross join, but not those of ``explode``, when it decides
+    whether a table is small enough to go through the driver to all executors."""
+    return few.crossJoin(few.sparkSession.range(PARTS).toDF(column))
+
+
 def join_in_parts(rows: DataFrame, few: DataFrame, key: str, *deal_by: str) -> DataFrame:
     """``rows.join(few, key)`` where one key may be in a third of ``rows``: these are dealt
     over parts by the columns ``deal_by``, and ``few`` goes to every part."""
     part = F.pmod(F.xxhash64(*deal_by), F.lit(PARTS))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long")))
-    return rows.withColumn("join part", part).join(few.withColumn("join part", every), [key, "join part"]).drop("join part")
+    return rows.withColumn("join part", part).join(in_every_part(few, "join part"), [key, "join part"]).drop("join part")

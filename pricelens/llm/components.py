@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.common import stage
+from pricelens.llm.common import join_in_parts, stage
 
 
 def spanning_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -37,17 +37,6 @@ def spanning_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"a": part, "b": [root(x) for x in part]}, dtype="int64")
 
 
-#: A centre's links are joined in so many parts, because one node can have a third of all links.
-PARTS = 16
-
-
-def _with_least(links: DataFrame, least: DataFrame) -> DataFrame:
-    """``links`` (``u``, ``v``) with ``m`` of ``least`` for each ``u``."""
-    dealt = links.withColumn("part", F.pmod(F.xxhash64("v"), F.lit(PARTS)))
-    every = least.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
-    return dealt.join(every, ["u", "part"]).drop("part")
-
-
 def components(links: DataFrame, name: str = "components") -> DataFrame:
     """``node`` and ``component``, the smallest node it is connected with, for
     every node of ``links`` (``a``, ``b``: longs) but those alone with themselves.
@@ -56,15 +45,15 @@ def components(links: DataFrame, name: str = "components") -> DataFrame:
     node's larger neighbours to its smallest one, and its smaller ones too,
     until each node has one link, to the smallest node of its component.  Rounds
     grow with the logarithm of the component's size, and no component is ever
-    gathered in one task."""
+    gathered in one task: one node can have a third of all links, so these are joined in parts."""
     edges = stage(links.select("a", "b").where("a <> b").mapInPandas(spanning_stars, "a long, b long"), name)
     while True:
         # a > b throughout.  A star forest is done: no node has two links, and no centre has any.
         both = edges.select("a", "b").union(edges.select(F.col("b"), F.col("a"))).toDF("u", "v")
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        large = _with_least(both, least).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v")
+        large = join_in_parts(both, least, "u", "v").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v")
         least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = _with_least(large, least)
+        small = join_in_parts(large, least, "u", "v")
         moved = small.where("v <> m").select(F.col("v").alias("a"), F.col("m").alias("b"))
         kept = least.select(F.col("u").alias("a"), F.col("m").alias("b"))
         edges = stage(moved.union(kept).distinct(), name)

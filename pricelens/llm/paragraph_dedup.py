@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.common import join_in_parts, map_documents, read_table, stage
 from pricelens.llm.components import components
-from pricelens.llm.shared_runs import BASE, WordHashes, mixed, shared_runs
+from pricelens.llm.shared_runs import BASE, mixed, shared_runs
 
 SHINGLE = 5
 #: Members of a bucket in one block, and rows that one call of the search gets.
@@ -35,6 +35,12 @@ BLOCK, CALL_ROWS = 1024, 4096
 CALL_WORDS = 1 << 17
 
 
+class WordHashes(dict):
+    def __missing__(self, word: str) -> int:
+        self[word] = value = xxhash.xxh3_64_intdigest(word.encode("utf-8", "replace"))
+        return value
+
+
 def tune_bands(likeness: float, recall: float = 0.999, most: int = 20) -> tuple[int, int]:
     """(bands, rows per band): the most selective bands, at most ``most`` of them,
     in which a pair of that likeness collides with probability ``recall``."""

@@ -14,13 +14,11 @@ copied from neighbouring places are then joined to the whole shared span.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,16 +27,14 @@ from pricelens.llm.common import draw_marks, is_marked, join_in_parts, pack, sta
 from pricelens.llm.lm_scoring import NO_ID
 
 BATCH_WORDS = 1_000_000
+#: Characters whose words are hashed at a time.
+CALL_CHARS = 1 << 20
 SHARD_RUNS = 500_000
 #: Base of the rolling hash and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
-
-
-class WordHashes(dict):
-    def __missing__(self, word: str) -> int:
-        self[word] = value = xxhash.xxh3_64_intdigest(word.encode("utf-8", "replace"))
-        return value
+#: White space by code point; there is none from the last entry on.
+SPACES = np.array([chr(code).isspace() for code in range(0x3002)])
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -50,15 +46,54 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(32)
 
 
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+
+
+def _places(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends."""
+    space = np.r_[True, SPACES[np.minimum(codes, len(SPACES) - 1)], True]
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    return edges[::2], edges[1::2]
+
+
+def hash_words(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each text: hashes of its words in lower case, and where they start and end."""
+    joined = "\n".join(texts)
+    codes = _codes(joined.lower())
+    start, end = _places(codes)
+    sums = np.r_[np.uint64(0), np.cumsum((codes + np.uint64(1)) * _powers(BASE, len(codes))[:-1], dtype=np.uint64)]
+    hashes = mixed((sums[end] - sums[start]) * _powers(INVERSE, len(codes))[start])
+    if len(codes) > len(joined):  # some capitals have two characters in lower case
+        start, end = _places(_codes(joined))
+    begins = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    first = np.searchsorted(start, begins)
+    return [(hashes[a:b], start[a:b] - at, end[a:b] - at) for a, b, at in zip(first, first[1:], begins)]
+
+
+def _read_words(parts: Iterator[pd.DataFrame]):
+    """The id of each text with what ``hash_words`` gives for it."""
+    ids, texts, size = [], [], 0
+    for part in parts:
+        for doc_id, text in zip(part["doc_id"], part["text"]):
+            ids.append(NO_ID if doc_id is None else int(doc_id))
+            texts.append(text or "")
+            size += len(texts[-1])
+            if size >= CALL_CHARS:
+                yield from zip(ids, hash_words(texts))
+                ids, texts, size = [], [], 0
+    yield from zip(ids, hash_words(texts))
+
+
 def read_runs(parts: Iterator[pd.DataFrame], min_words: int):
-    """Batches of whole texts in the order of their ids: (ids, texts, text of each
-    run, its first word there, its MinHash, its hash)."""
-    known, held, size = WordHashes(), [], 0
+    """Batches of whole texts in the order of their ids: (ids, text of each run, its first
+    word there, its MinHash, its hash, its start and end in code points)."""
+    held, size = [], 0
 
     def batch():
         held.sort(key=lambda text: text[0])
-        lengths = np.array([len(text[2]) for text in held])
-        words = np.concatenate([text[2] for text in held])
+        lengths = np.array([len(text[1][0]) for text in held])
+        words, start, end = map(np.concatenate, zip(*(text[1] for text in held)))
         back = _powers(INVERSE, len(words))
         sums = np.r_[np.uint64(0), np.cumsum(words * _powers(BASE, len(words))[:-1], dtype=np.uint64)]
         rolled = lambda n: mixed((sums[n:] - sums[:-n]) * back[: len(sums) - n])
@@ -71,20 +106,17 @@ def read_runs(parts: Iterator[pd.DataFrame], min_words: int):
         text = np.repeat(np.arange(len(held)), runs)
         at = np.arange(len(text)) - np.repeat(np.cumsum(runs) - runs, runs)
         place = at + np.repeat(np.cumsum(lengths) - lengths, runs)
-        return np.array([t[0] for t in held], dtype=np.int64), [t[1] for t in held], text, at, least[place], rolled(min_words)[place]
-
-    for part in parts:
-        for doc_id, text in zip(part["doc_id"], part["text"]):
-            words = (text or "").lower().split()
-            if len(words) >= min_words:
-                hashes = np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
-                held.append((NO_ID if doc_id is None else int(doc_id), text, hashes))
-                size += len(words)
-            if size >= BATCH_WORDS:
-                yield batch()
-                held.clear()
-                known.clear()
-                size = 0
+        ids = np.array([text[0] for text in held], dtype=np.int64)
+        return ids, text, at, least[place], rolled(min_words)[place], start[place], end[place + min_words - 1]
+
+    for doc_id, words in _read_words(parts):
+        if len(words[0]) >= min_words:
+            held.append((doc_id, words))
+            size += len(words[0])
+        if size >= BATCH_WORDS:
+            yield batch()
+            held.clear()
+            size = 0
     if held:
         yield batch()
 
@@ -94,7 +126,7 @@ def _marked(docs: DataFrame, min_words: int) -> tuple[np.ndarray, int]:
     most = min_words // 2 + 1  # neighbouring runs that one piece can be the least of
 
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, _, text, _, least, _ in read_runs(parts, min_words):
+        for _, text, _, least, *_ in read_runs(parts, min_words):
             first = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (text[1:] != text[:-1])])
             times = -(-np.diff(np.r_[first, len(least)]) // most)
             keys, own = np.unique(least[first], return_inverse=True)
@@ -109,25 +141,22 @@ def _marked(docs: DataFrame, min_words: int) -> tuple[np.ndarray, int]:
 def _spans(docs: DataFrame, min_words: int) -> DataFrame:
     """Spans of repeated runs: their text and place, and the place they copy."""
     marks, runs = _marked(docs, min_words)
+    shared = docs.sparkSession.sparkContext.broadcast(marks)  # as part of the function it would be copied several times
     shards = runs // SHARD_RUNS + 1
 
     def send(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names, base = count(TaskContext.get().partitionId() << 32), 0
-        for ids, texts, text, at, least, runs in read_runs(parts, min_words):
+        for ids, text, at, least, runs, start, end in read_runs(parts, min_words):
             name = next(names)
-            wanted = is_marked(marks, least)
-            text, at, runs = text[wanted], at[wanted], runs[wanted]
-            start, end = np.zeros(len(at), dtype=np.int64), np.zeros(len(at), dtype=np.int64)
-            for i, a, n in zip(*np.unique(text, return_index=True, return_counts=True)):
-                places = np.array([m.span() for m in re.finditer(r"\S+", texts[i])])
-                start[a : a + n], end[a : a + n] = places[at[a : a + n], 0], places[at[a : a + n] + min_words - 1, 1]
+            wanted = is_marked(shared.value, least)
+            text, at, runs, start, end = (values[wanted] for values in (text, at, runs, start, end))
             distinct, first, own, times = np.unique(runs, return_index=True, return_inverse=True, return_counts=True)
             shard = (distinct % np.uint64(shards)).astype(np.int64)
             order = np.lexsort((first, shard))
             rank = np.empty(len(order), dtype=np.int64)
             rank[order] = np.arange(len(order))
             numbers = (TaskContext.get().partitionId() << 40) + base + text
-            base += len(texts)
+            base += len(ids)
             # The batch's own places go past the shards, in a group of their own.
             rows = [(name, -1 - name, [pack(rank[own], "<u4"), pack(ids[text], "<i8"), pack(numbers, "<i8"), pack(at, "<u4"),
                                        pack(start, "<u4"), pack(end - start, "<u4")])]
