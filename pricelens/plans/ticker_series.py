@@ -12,7 +12,7 @@ from pricelens.plans.stocks import QUOTE_UPSERT_LATEST_SQL, latest_quotes
 from pricelens.plans.validation import valid_quotes
 
 #: Tickers whose returns one task compares with those of as many others.
-BLOCK_TICKERS = 512
+BLOCK_TICKERS = 1024
 
 
 def _by_day() -> WindowSpec:
@@ -69,23 +69,36 @@ def _correlations(x: np.ndarray, y: np.ndarray, least: int) -> tuple[np.ndarray,
         return np.where((n >= least) & ~flat, both / np.sqrt(var_x * var_y), np.nan), n
 
 
+def _meetings(series: DataFrame, blocks: int) -> tuple[DataFrame, DataFrame]:
+    """Two copies of ``series`` dealt so that any two blocks of tickers meet once (``block``
+    is at most ``other``)."""
+    own, last = F.pmod(F.xxhash64("ticker"), F.lit(blocks)).cast("int"), F.lit(blocks - 1).cast("int")
+    left = series.withColumn("block", own).withColumn("other", F.explode(F.sequence(F.col("block"), last)))
+    right = series.withColumn("other", own).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("other"))))
+    return left, right
+
+
 def ticker_peers(lines: DataFrame, k: int = 5, least: int = 60, header: str = QUOTE_HEADER) -> DataFrame:
     """The ``k`` tickers whose daily returns move most like each ticker's: ``ticker``, ``rank``,
     ``peer``, ``correlation`` and ``n_dates``, the days on which both have a return.
 
     Tickers with fewer than ``least`` common days, or without change on them, aren't
-    compared.  Ties go to the first name.  Every ticker is compared with all others, block
-    by block, and each block keeps only its own best."""
+    compared.  Ties go to the first name.  Every ticker is compared with all others: two
+    blocks of tickers meet in one task, which keeps only the best peers of each ticker."""
     closes = latest_quotes(valid_quotes(lines, header)).where("close > 0").select("ticker", "trade_date", "close")
     returns = closes.withColumn("change", F.col("close") / F.lag("close").over(_by_day()) - 1).where("change is not null")
     series = returns.groupBy("ticker").agg(F.collect_list(F.unix_date("trade_date")).alias("days"), F.collect_list("change").alias("changes"))
     blocks = series.count() // BLOCK_TICKERS + 1
-    own = F.pmod(F.xxhash64("ticker"), F.lit(blocks)).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("int")))
-    left = series.select("*", own.alias("block"), every.alias("other"))
-    right = series.select("*", own.alias("other"), every.alias("block"))
+    left, right = _meetings(series, blocks)
+
+    def best(names: np.ndarray, peers: np.ndarray, found: np.ndarray, n: np.ndarray) -> list[tuple]:
+        rows = []
+        for i, ticker in enumerate(names):
+            able = np.flatnonzero(~np.isnan(found[i]) & (peers != ticker))
+            rows += [(ticker, peers[j], found[i, j], int(n[i, j])) for j in sorted(able, key=lambda j: (-found[i, j], peers[j]))[:k]]
+        return rows
 
-    def compare(asked: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+    def compare(key: tuple[int, int], asked: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         columns = ["ticker", "peer", "correlation", "n_dates"]
         if not len(asked) or not len(others):
             return pd.DataFrame([], columns=columns)
@@ -98,11 +111,10 @@ def ticker_peers(lines: DataFrame, k: int = 5, least: int = 60, header: str = QU
             return out
 
         found, n = _correlations(matrix(asked), matrix(others), least)
-        names, rows = others["ticker"].to_numpy(), []
-        for i, ticker in enumerate(asked["ticker"]):
-            able = np.flatnonzero(~np.isnan(found[i]) & (names != ticker))
-            best = sorted(able, key=lambda j: (-found[i, j], names[j]))[:k]
-            rows += [(ticker, names[j], found[i, j], int(n[i, j])) for j in best]
+        names, peers = asked["ticker"].to_numpy(), others["ticker"].to_numpy()
+        rows = best(names, peers, found, n)
+        if key[0] != key[1]:
+            rows += best(peers, names, found.T, n.T)
         return pd.DataFrame(rows, columns=columns)
 
     found = left.groupBy("block", "other").cogroup(right.groupBy("block", "other")).applyInPandas(
