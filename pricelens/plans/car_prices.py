@@ -95,7 +95,9 @@ def update_price_sketches(lines: DataFrame, table_path: str, num_buckets: int =
     file's sketches; one that is older or already merged changes nothing.  Files that
     landed before are not read again.  ``num_buckets`` is fixed when the table is made."""
     bucket = F.pmod(F.xxhash64("file"), F.lit(num_buckets))
-    merge_into_table(price_sketches(lines), table_path, bucket, f"sketches-{num_buckets}", _latest_sketches)
+    sketches = price_sketches(lines).persist()  # the merge reads them twice
+    merge_into_table(sketches, table_path, bucket, f"sketches-{num_buckets}", _latest_sketches)
+    sketches.unpersist()
 
 
 def price_percentiles(sketches: DataFrame, shares: tuple[float, ...] = (0.05, 0.5, 0.95)) -> DataFrame:

@@ -199,3 +199,17 @@ def test_rejected_lines_are_logged(tmp_path):
     assert "[('', 'blank'), ('car,price,first', 'header'), ('car,price,second', 'header')]" in done.stdout and "Opel,1" in done.stdout
     for line in ("car,price,first", "car,price,second"):
         assert done.stderr.count(f"INFO pricelens.results: {line}\n") == 1
+
+
+def test_merging_sketches_reads_new_lines_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = [("ads/a.csv", i, "Ford,100", dt.datetime(2021, 1, 1), "a") for i in range(50)]
+    lines = spark.createDataFrame(rows, AD)
+    car_prices.update_price_sketches(lines.mapInPandas(count, lines.schema), str(tmp_path / "t"), 2)
+    assert read.value == 50
