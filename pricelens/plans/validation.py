@@ -39,7 +39,7 @@ def classify_ad_lines(
 
     ``car`` is field 0 as it is, ``price_text`` field 1 as it is (NULL when
     the line has no field 1) and ``price`` its value when it is a finite
-    decimal literal.  ``reason`` is ``blank``, ``header``, ``no_price``,
+    decimal literal; a header has none.  ``reason`` is ``blank``, ``header``, ``no_price``,
     ``bad_price`` or ``ok``.  ``columns`` keeps only those columns, so rows
     carried to later steps stay narrow (the raw line can be kilobytes).
     """
@@ -48,7 +48,7 @@ def classify_ad_lines(
     classified = (
         lines.withColumn("car", field(value, 0))
         .withColumn("price_text", price_text)
-        .withColumn("price", finite_decimal(F.col("price_text")))
+        .withColumn("price", F.when(~value.contains(header), finite_decimal(F.col("price_text"))))
         .withColumn(
             "reason",
             F.when(is_blank(value), F.lit("blank"))
@@ -144,7 +144,7 @@ def ad_classified_sql(source: str = "ad_lines") -> str:
 ad_fields AS (
   SELECT *, {field_sql('value', 0)} AS car, {field_sql('value', 1)} AS price_text FROM {source}
 ), ad_classified AS (
-  SELECT *, {finite_decimal_sql('price_text')} AS price,
+  SELECT *, CASE WHEN NOT contains(value, 'car,price') THEN {finite_decimal_sql('price_text')} END AS price,
     CASE WHEN value = '' THEN 'blank'
          WHEN contains(value, 'car,price') THEN 'header'
          WHEN price_text IS NULL THEN 'no_price'
