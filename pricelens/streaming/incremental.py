@@ -38,11 +38,10 @@ def ingest_ads_incrementally(
     table and its invalid data lines to the quarantine table."""
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Both writes read the batch's files: in memory its lines would take several times their size.
         listings, quarantine = ad_ingest(batch)
         listings.write.mode("overwrite").parquet(_batch_dir(listings_path, batch_id))
         quarantine.write.mode("overwrite").parquet(_batch_dir(quarantine_path, batch_id))
-        batch.unpersist()
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(ingest)
     return _trigger(writer, available_now, interval).start()

@@ -82,6 +82,17 @@ def test_incremental_ingest_equals_full_ingest(spark, tmp_path):
     assert read_ingested(spark, quarantine).count() == bad.count() == 1
 
 
+def test_incremental_ingest_keeps_no_batch_in_memory(spark, tmp_path, monkeypatch):
+    def refuse(*args):
+        raise MemoryError("a micro-batch can be larger than memory")
+
+    monkeypatch.setattr(type(spark.range(0)), "persist", refuse)
+    monkeypatch.setattr(type(spark.range(0)), "cache", refuse)
+    listings, quarantine = str(tmp_path / "listings"), str(tmp_path / "quarantine")
+    run_drops(spark, tmp_path, lambda s, cp: ingest_ads_incrementally(s, listings, quarantine, cp))
+    assert (read_ingested(spark, listings).count(), read_ingested(spark, quarantine).count()) == (6, 1)
+
+
 def test_counts_and_upsert_streams(spark, tmp_path):
     quote_rows = [
         ("quotes/ABC/2020.csv", 1, "2020-03-02,1,2,0.5,1.5,1.5,10", dt.datetime(2021, 1, 1)),
